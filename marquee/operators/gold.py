@@ -66,7 +66,7 @@ def winners(rows: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Equi-join on ``on`` where NULL matches NULL, keeping the left column names."""
-    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in right.columns])
+    r = right.select(*[F.col(c).alias(f"_r_{c}") if c in on else F.col(c) for c in right.columns])
     cond = None
     for c in on:
         term = F.col(c).eqNullSafe(F.col(f"_r_{c}"))
