@@ -19,6 +19,7 @@ from marquee.operators.reshape import explode_results, flatten_struct
 from marquee.plans.silver import clean_movies, read_bronze, write_silver
 from marquee.sources.files import read_table
 from marquee.workspace import fresh_folder
+from marquee.shipping import ship_by_value
 
 LOOKUP = ["crawl_date", "query"]
 LATEST_ORDER = ["fetched_at", "request_id"]
@@ -205,3 +206,6 @@ def gold_stale_movies(spark: SparkSession, root: str) -> DataFrame:
     return joined.where(votes_moved | popularity_moved).select(
         "id", "loaded_vote_count", "latest_vote_count", "loaded_popularity", "latest_popularity", "crawl_date"
     )
+
+
+ship_by_value(__name__)
