@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee import schemas
 from marquee.functions.dates import registry_date
@@ -93,7 +94,7 @@ def search_hit_rate(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-@F.pandas_udf("array<string>")
+@F.pandas_udf(T.ArrayType(T.StringType()))
 def _fold_titles(titles):
     return titles.map(
         lambda ts: None if ts is None else [t.casefold() if isinstance(t, str) else None for t in ts]
