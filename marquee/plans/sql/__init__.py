@@ -114,4 +114,12 @@ def reference_queries() -> dict[str, str]:
         "top_popular_per_year": _sql("ten_most_popular_per_year"),
         "new_movies_per_crawl": _sql("first_sightings_per_crawl"),
         "movie_change_log": _sql("vote_count_changes"),
+        "detail_stream_latest": _sql("latest_good_detail_votes"),
+        "detail_stream_status_counts": _sql("hourly_status_counts"),
+        "name_registry_stream_dedup": _sql("first_registrations"),
+        "search_stream_silver": (
+            f"WITH lookups AS ({_sql('latest_search_lookups')}),\n"
+            f"search_bronze AS ({_sql('answered_lookups_as_bronze')})\n"
+            f"SELECT * FROM (\n{_sql('clean_silver_rows')}\n)"
+        ),
     }

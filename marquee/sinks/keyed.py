@@ -54,9 +54,18 @@ class KeyedTable:
         if version is None:
             known = self.versions()
             version = known[-1] + 1 if known else 0
-        before = self.read(version - 1)
         batch = batch.select(*self.schema.fieldNames())
-        kept = before.join(batch.select(*self.keys).distinct(), self.keys, "left_anti")
+        earlier = [v for v in self.versions() if v < version]
+        if not earlier:
+            batch.write.mode("overwrite").parquet(self._version_path(version))
+            return version
+        before = self.read(earlier[-1])
+        keys = batch.select(*[F.col(k).alias(f"_k_{k}") for k in self.keys]).distinct()
+        match = None
+        for k in self.keys:
+            term = before[k].eqNullSafe(keys[f"_k_{k}"])
+            match = term if match is None else match & term
+        kept = before.join(keys, match, "left_anti")
         kept.unionByName(batch).write.mode("overwrite").parquet(self._version_path(version))
         return version
 

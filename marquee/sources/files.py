@@ -76,11 +76,21 @@ def scan_collection(spark: SparkSession, path: str, format: str = "parquet") ->
 
 
 def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Read a landed input table as a stream of its files, with its declared schema."""
+    """Read a landed input table as a stream of its files, with its declared schema.
+
+    A table stored as a folder streams its part files; a table stored as one
+    file streams from its parent folder, filtered to that file name.
+    """
     schema = schemas.TABLES[name]
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(root)
-    )
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    path = table_path(root, name)
+    if _is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
