@@ -63,6 +63,18 @@ def ingest_inferred(spark: SparkSession, bodies: DataFrame, folder: str, body: s
     return spark.read.option("mode", "PERMISSIVE").json(folder)
 
 
+def ingest_typed(df: DataFrame, schema: T.StructType, body: str = "body", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Turn JSON records into typed columns with a declared schema (fields read by name).
+
+    Missing keys and values of the wrong JSON type read as NULL; a record that
+    is not a JSON object gives all declared columns NULL.
+    """
+    from marquee.functions.json import json_object
+
+    fields, _ = json_object(body, schema)
+    return df.select(*keep, *[fields[f.name].alias(f.name) for f in schema.fields])
+
+
 def scan_collection(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
     """Read a whole document collection whose documents may differ in their fields.
 
