@@ -108,15 +108,17 @@ def column_rule_check(spark: SparkSession, root: str) -> DataFrame:
     return _gold_out(silver, "bigint").withColumn("violation", column_violation())
 
 
-def plan_movie_load(silver: DataFrame, target: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def plan_movie_load(
+    silver: DataFrame, target: DataFrame, vers: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Split a silver batch against the gold movies ``target``.
 
     Returns ``(accepted, rejected, winners)``: accepted winners (unique ids not
     in ``target``), every other silver occurrence with a reason, and the batch
     winners before the target check.  Accepted plus rejected rows are exactly
-    the silver rows.
+    the silver rows.  ``vers`` may pass the batch's versions already computed.
     """
-    vers = gold_versions(silver)
+    vers = gold_versions(silver) if vers is None else vers
     best = batch_winners(vers)
     loaded = target.select("id").distinct().withColumn("_loaded", F.lit(True))
     accepted = best.join(loaded, "id", "left_anti")
@@ -154,7 +156,10 @@ def load_movies(silver: DataFrame, gold: GoldTables) -> tuple[DataFrame, DataFra
     folder before the append so they keep describing this load afterwards.
     """
     spark = silver.sparkSession
-    accepted, rejected, best = plan_movie_load(silver, gold.movies(spark))
+    # Silver is reduced once to its distinct versions; winners, accepted and
+    # rejected rows all derive from that pinned, much smaller table.
+    vers = materialize(gold_versions(silver))
+    accepted, rejected, best = plan_movie_load(silver, gold.movies(spark), vers)
     best = materialize(best)
     accepted = materialize(_gold_out(accepted, "int"))
     gold.write_rejects(_rejected_out(rejected), "movie")

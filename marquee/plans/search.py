@@ -19,7 +19,7 @@ from marquee.operators.latest import latest_per_key
 from marquee.operators.reshape import explode_results, flatten_struct
 from marquee.plans.silver import clean_movies, read_bronze, write_silver
 from marquee.sources.files import read_table
-from marquee.workspace import fresh_folder
+from marquee.workspace import fresh_folder, materialize
 from marquee.shipping import ship_by_value
 
 LOOKUP = ["crawl_date", "query"]
@@ -59,7 +59,10 @@ def silver_from_search_responses(spark: SparkSession, root: str, silver: str | N
     report beside the silver layer.
     """
     folder = silver or fresh_folder(spark, "silver-responses")
-    lookups = with_results(latest_lookups(read_table(spark, root, "search_responses")))
+    # Parse each lookup's latest body once; the report and silver both read the result.
+    lookups = materialize(
+        with_results(latest_lookups(read_table(spark, root, "search_responses"))).drop("body")
+    )
     lookups.where(~F.col("answered")).select(*LOOKUP, "fetched_at", "request_id", "status").write.mode(
         "overwrite"
     ).parquet(f"{folder}/_unanswered")

@@ -19,10 +19,12 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "
     """Lay a layer out in Hive-style partition folders.
 
     NULL partition values land in ``__HIVE_DEFAULT_PARTITION__`` and read back as
-    NULL.  Rows are clustered by the partition columns first, so each task
-    writes few files instead of one per partition value it happens to meet.
+    NULL.  Rows are rebalanced by the partition columns first, so each task
+    writes few files instead of one per partition value it happens to meet;
+    adaptive execution splits a partition value too large for one task and
+    merges small ones.
     """
-    df.repartition(*by).write.mode(mode).partitionBy(*by).parquet(path)
+    df.hint("rebalance", *by).write.mode(mode).partitionBy(*by).parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:
