@@ -111,6 +111,12 @@ def test_expand_repeats_rows(spark):
     assert sorted(r.v for r in expand(df, "n").collect()) == ["a", "a", "a", "c"]
 
 
+def test_expand_splits_large_counts_into_chunks(spark):
+    df = spark.createDataFrame([("hot", 25), ("cold", 2), ("edge", 10)], "v string, n bigint")
+    got = expand(df, "n", chunk=10).groupBy("v").count().collect()
+    assert {r.v: r["count"] for r in got} == {"hot": 25, "cold": 2, "edge": 10}
+
+
 def test_find_documents_is_null_safe_and_checks_the_query(spark):
     df = spark.createDataFrame([("a", None), ("b", "2024"), ("c", "2024 ")], "name string, year string")
     assert [r.name for r in find_documents(df, {"year": None}).collect()] == ["a"]
