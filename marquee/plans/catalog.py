@@ -88,7 +88,7 @@ def movie_change_log(spark: SparkSession, root: str) -> DataFrame:
     Results are first reduced to one vote count per (movie, date), so the
     window per movie runs over its crawl dates, not over its raw occurrences.
     """
-    bronze = read_bronze(spark, root)
+    bronze = read_bronze(spark, root, fields=["id", "vote_count"])
     results = bronze.select("crawl_date", F.explode("movie_results").alias("m")).select(
         "crawl_date", "m.id", "m.vote_count"
     ).where(F.col("id").isNotNull() & F.col("vote_count").isNotNull())

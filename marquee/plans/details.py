@@ -41,15 +41,17 @@ def latest_responses(responses: DataFrame, where: Column | None = None) -> DataF
     return latest_per_key(responses, ["id"], LATEST_ORDER, ["status", "body"], where=where)
 
 
-def parsed(df: DataFrame) -> DataFrame:
-    """Add ``good`` (status 200 with a JSON-object body) and the typed detail fields."""
-    fields, is_object = json_object("body", schemas.DETAIL)
-    return df.withColumns({"good": (F.col("status") == 200) & is_object, "_d": fields})
+def parsed(df: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    """Add ``good`` (status 200 with a JSON-object body) and the typed detail fields (all, or ``fields``)."""
+    schema = schemas.DETAIL if fields is None else schemas.detail_with(fields)
+    values, is_object = json_object("body", schema)
+    return df.withColumns({"good": (F.col("status") == 200) & is_object, "_d": values})
 
 
-def typed_fields(df: DataFrame, keep: tuple[str, ...]) -> DataFrame:
-    """``keep`` columns followed by the declared detail fields of ``_d``."""
-    return df.select(*keep, *[F.col(f"_d.{c}").alias(c) for c in schemas.DETAIL_FIELDS])
+def typed_fields(df: DataFrame, keep: tuple[str, ...], fields: list[str] | None = None) -> DataFrame:
+    """``keep`` columns followed by the typed detail fields of ``_d`` (all, or ``fields``)."""
+    names = schemas.DETAIL_FIELDS if fields is None else [c for c in schemas.DETAIL_FIELDS if c in fields]
+    return df.select(*keep, *[F.col(f"_d.{c}").alias(c) for c in names])
 
 
 def clean_details(details: DataFrame) -> DataFrame:
@@ -150,7 +152,8 @@ def detail_records_inferred(spark: SparkSession, root: str, folder: str | None =
 def detail_refetch_ids(spark: SparkSession, root: str) -> DataFrame:
     """Registered ids whose latest lookup is missing, failed or unparseable."""
     landed = parsed(
-        land_details(read_table(spark, root, "id_registry"), read_table(spark, root, "detail_responses"))
+        land_details(read_table(spark, root, "id_registry"), read_table(spark, root, "detail_responses")),
+        fields=[],
     )
     return landed.where(~F.coalesce(F.col("good"), F.lit(False))).select(
         "id", F.col("status").alias("last_status"), F.col("fetched_at").alias("last_fetched_at")
@@ -178,7 +181,10 @@ def details_current(spark: SparkSession, root: str, table: str | None = None) ->
     return keyed.read()
 
 
-def latest_good_bodies(spark: SparkSession, root: str) -> DataFrame:
-    """Per distinct id, its latest response overall, kept only when it is a parseable 200; typed."""
-    latest = parsed(latest_responses(read_table(spark, root, "detail_responses")))
-    return typed_fields(latest.where("good"), ("id",))
+def latest_good_bodies(spark: SparkSession, root: str, fields: list[str] | None = None) -> DataFrame:
+    """Per distinct id, its latest response overall, kept only when it is a parseable 200; typed.
+
+    ``fields`` limits parsing to the detail fields the caller uses.
+    """
+    latest = parsed(latest_responses(read_table(spark, root, "detail_responses")), fields)
+    return typed_fields(latest.where("good"), ("id",), fields)

@@ -80,7 +80,7 @@ def train_genre_model(movies: DataFrame, folder: str) -> tuple[object, list[str]
 def genre_from_overview_model(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Predict the primary genre of movies whose latest details list none, from their overview."""
     folder = folder or fresh_folder(spark, "genre-model")
-    movies = latest_good_bodies(spark, root).select("id", "overview", "genres")
+    movies = latest_good_bodies(spark, root, ["overview", "genres"]).select("id", "overview", "genres")
     movies = movies.withColumn("genres", F.coalesce("genres", F.array().cast(schemas.DETAIL["genres"].dataType)))
     # Training passes over the data many times; parse the answers once.
     movies = materialize(movies)

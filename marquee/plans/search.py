@@ -148,7 +148,7 @@ VERSION_FIELDS = ["title", "release_date", "vote_count", "popularity", "vote_ave
 
 def movie_versions(spark: SparkSession, root: str) -> DataFrame:
     """Every crawled version of a movie: landed bronze results and latest answered lookups."""
-    bronze = read_bronze(spark, root)
+    bronze = read_bronze(spark, root, fields=["id", *VERSION_FIELDS])
     landed = explode_results(bronze.select("crawl_date", "movie_results"), "movie_results", alias="m")
     landed = landed.select("crawl_date", "m.id", *[f"m.{c}" for c in VERSION_FIELDS])
     raw = answered_movies(latest_lookups(read_table(spark, root, "search_responses")), keep=("crawl_date",))

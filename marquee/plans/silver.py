@@ -45,9 +45,15 @@ def silver_from_bronze(bronze: DataFrame) -> DataFrame:
     return clean_movies(flatten_struct(movies, "movie"))
 
 
-def read_bronze(spark: SparkSession, root: str) -> DataFrame:
-    """The landed search bronze, read with its declared schema."""
-    return scan_with_schema(spark, table_path(root, "search_bronze"), schemas.SEARCH_BRONZE, strict=True)
+def read_bronze(spark: SparkSession, root: str, fields: list[str] | None = None) -> DataFrame:
+    """The landed search bronze, read with its declared schema.
+
+    ``fields`` narrows the movie struct to the fields a job uses, so the scan
+    skips the others (Spark does not prune several fields of an exploded
+    array by itself).
+    """
+    schema = schemas.SEARCH_BRONZE if fields is None else schemas.bronze_with(fields)
+    return scan_with_schema(spark, table_path(root, "search_bronze"), schema, strict=True)
 
 
 def write_silver(silver: DataFrame, path: str) -> DataFrame:

@@ -46,6 +46,19 @@ SEARCH_BRONZE = T.StructType(
     ]
 )
 
+
+def bronze_with(fields: list[str]) -> T.StructType:
+    """The bronze schema with each movie narrowed to ``fields``."""
+    movie = T.StructType([f for f in MOVIE.fields if f.name in fields])
+    return T.StructType(
+        [
+            T.StructField("crawl_date", T.DateType()),
+            T.StructField("name", T.StringType()),
+            T.StructField("movie_results", T.ArrayType(movie)),
+        ]
+    )
+
+
 #: Silver: the movie fields, release date parsed, plus its partition columns.
 SILVER = T.StructType(
     [
@@ -147,6 +160,11 @@ DETAIL = T.StructType(
 )
 DETAIL_FIELDS = [f.name for f in DETAIL.fields]
 
+
+def detail_with(fields: list[str]) -> T.StructType:
+    """The detail schema narrowed to ``fields``: the parser then builds only those values."""
+    return T.StructType([f for f in DETAIL.fields if f.name in fields])
+
 # Fixed defaults for missing detail fields; these values are part of the
 # cleaned-details contract and must not change.
 DETAIL_TEXT_DEFAULTS = {
