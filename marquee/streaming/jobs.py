@@ -99,8 +99,12 @@ def detail_stream_status_counts(
 
 
 def first_registrations_stream(stream: DataFrame) -> DataFrame:
-    """Per (name, year), the earliest registration date and the smallest doc id of that date."""
-    first = F.min(F.struct(registry_date("execution_date").alias("first_date"), F.col("doc_id"))).alias("_f")
+    """Per (name, year), the earliest registration date and the smallest doc id of that date.
+
+    Rows whose date does not parse sort after every dated row.
+    """
+    day = registry_date("execution_date")
+    first = F.min(F.struct(day.isNull().alias("undated"), day.alias("first_date"), F.col("doc_id"))).alias("_f")
     return stream.groupBy("name", "year").agg(first).select("name", "year", "_f.first_date", "_f.doc_id")
 
 
