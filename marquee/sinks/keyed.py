@@ -1,10 +1,15 @@
-"""Tables kept current by key: each upsert writes a new version folder.
+"""Tables kept current by key, upserted one version at a time.
 
-Parquet files cannot be updated in place.  A keyed table is a folder of
-``version=N`` partitions; an upsert reads the newest version, replaces the rows
-whose key appears in the batch, adds the new keys and writes version ``N+1``.
-Writing a given version again (a retried micro-batch) recomputes it from the
-version before, so retries never apply a batch twice.
+Parquet files cannot be updated in place.  A keyed table spreads its rows over
+``buckets`` by a hash of the key and writes each upsert as a new version
+folder holding only the buckets the batch touches::
+
+    <path>/version=N/bucket=B/part-*.parquet
+
+A reader takes, for every bucket, its newest complete version.  An upsert
+therefore costs the size of the touched buckets, not of the table.  Writing a
+given version again (a retried micro-batch) recomputes it from the versions
+before it, so a retry never applies a batch twice.
 """
 
 from __future__ import annotations
@@ -19,59 +24,83 @@ from marquee.sinks.files import path_exists
 
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType, buckets: int = 64
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.schema = schema
+        self.buckets = buckets
 
-    def versions(self) -> list[int]:
-        if not path_exists(self.spark, self.path):
-            return []
+    def _fs(self):
         jvm = self.spark.sparkContext._jvm
         root = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        found = []
+        return jvm, root, root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def layout(self) -> dict[int, list[int]]:
+        """Complete versions and the buckets each one wrote."""
+        if not path_exists(self.spark, self.path):
+            return {}
+        jvm, root, fs = self._fs()
+        found: dict[int, list[int]] = {}
         for status in fs.listStatus(root):
             name = status.getPath().getName()
-            done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if name.startswith("version=") and fs.exists(done):
-                found.append(int(name.split("=", 1)[1]))
-        return sorted(found)
+            if not name.startswith("version="):
+                continue
+            if not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                continue
+            written = [
+                int(b.getPath().getName().split("=", 1)[1])
+                for b in fs.listStatus(status.getPath())
+                if b.getPath().getName().startswith("bucket=")
+            ]
+            found[int(name.split("=", 1)[1])] = written
+        return found
+
+    def versions(self) -> list[int]:
+        return sorted(self.layout())
+
+    def _current_paths(self, before: int | None, only: set[int] | None = None) -> list[str]:
+        newest: dict[int, int] = {}
+        for version, written in sorted(self.layout().items()):
+            if before is not None and version >= before:
+                continue
+            for bucket in written:
+                newest[bucket] = version
+        return [
+            f"{self.path}/version={v}/bucket={b}"
+            for b, v in sorted(newest.items())
+            if only is None or b in only
+        ]
 
-    def _version_path(self, version: int) -> str:
-        return f"{self.path}/version={version}"
+    def _read_paths(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of ``version`` (default: newest); empty before the first upsert."""
-        known = [v for v in self.versions() if version is None or v <= version]
-        if not known:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._version_path(known[-1]))
+        return self._read_paths(self._current_paths(None if version is None else version + 1))
+
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
     def upsert(self, batch: DataFrame, version: int | None = None) -> int:
         """Replace rows of the batch's keys and add new keys, as version ``version``."""
         if version is None:
             known = self.versions()
             version = known[-1] + 1 if known else 0
-        batch = batch.select(*self.schema.fieldNames())
-        earlier = [v for v in self.versions() if v < version]
-        if not earlier:
-            batch.write.mode("overwrite").parquet(self._version_path(version))
-            return version
-        before = self.read(earlier[-1])
+        batch = batch.select(*self.schema.fieldNames()).withColumn("bucket", self._bucket())
+        # The touched bucket numbers: at most ``buckets`` small integers.
+        touched = {r[0] for r in batch.select("bucket").distinct().collect()}
+        before = self._read_paths(self._current_paths(version, touched)).withColumn("bucket", self._bucket())
         keys = batch.select(*[F.col(k).alias(f"_k_{k}") for k in self.keys]).distinct()
         match = None
         for k in self.keys:
             term = before[k].eqNullSafe(keys[f"_k_{k}"])
             match = term if match is None else match & term
         kept = before.join(keys, match, "left_anti")
-        kept.unionByName(batch).write.mode("overwrite").parquet(self._version_path(version))
+        merged = kept.unionByName(batch)
+        merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/version={version}")
         return version
-
-
-def newest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep the row with the greatest ``order`` per key (partially aggregated)."""
-    others = [c for c in df.columns if c not in keys]
-    best = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in others if c not in order]))
-    return df.groupBy(*keys).agg(best.alias("_b")).select(*keys, *[F.col(f"_b.{c}").alias(c) for c in others])
