@@ -28,15 +28,19 @@ from marquee.workspace import fresh_folder
 REQUIRED = ["title", "release_date"]
 
 
-def clean_movies(movies: DataFrame) -> DataFrame:
-    """Flat movie rows (the 15 result fields) to silver rows, in the fixed step order."""
+def clean_movies(movies: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Flat movie rows (the 15 result fields) to silver rows, in the fixed step order.
+
+    ``keep`` names extra columns that depend only on the raw row (so they do
+    not change which rows are duplicates) and are carried through.
+    """
     movies = dedup_rows(movies)
     movies = normalize_column_names(movies)
     movies = drop_missing_required(movies, REQUIRED)
     movies = fill_by_type(movies)
     movies = parse_release_date(movies)
     movies = derive_year_month(movies)
-    return movies.select(*schemas.SILVER_FIELDS)
+    return movies.select(*schemas.SILVER_FIELDS, *keep)
 
 
 def silver_from_bronze(bronze: DataFrame) -> DataFrame:

@@ -83,6 +83,12 @@ class KeyedTable:
         """The table as of ``version`` (default: newest); empty before the first upsert."""
         return self._read_paths(self._current_paths(None if version is None else version + 1))
 
+    def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """Rows whose key is among ``keys`` (versions below ``before``), reading only their buckets."""
+        touched = {r[0] for r in keys.select(self._bucket()).distinct().collect()}
+        found = self._read_paths(self._current_paths(before, touched))
+        return found.join(keys.select(*self.keys).distinct(), self.keys, "left_semi")
+
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 

@@ -13,19 +13,19 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee import schemas
-from marquee.functions.dates import registry_date
+from marquee.functions.dates import parse_iso_date, registry_date
 from marquee.functions.json import json_object
 from marquee.plans.search import with_results
-from marquee.plans.silver import clean_movies, write_silver
-from marquee.operators.reshape import explode_results, flatten_struct
+from marquee.plans.silver import clean_movies
 from marquee.sinks.keyed import KeyedTable
+from marquee.sinks.versioned import PartitionVersions
 from marquee.sources.files import stream_table
-from marquee.workspace import fresh_folder
+from marquee.workspace import fresh_folder, materialize
 
 VOTES = T.StructType([T.StructField("vote_count", T.LongType()), T.StructField("popularity", T.DoubleType())])
 
@@ -125,28 +125,102 @@ def latest_lookups_stream(stream: DataFrame) -> DataFrame:
     return stream.groupBy("crawl_date", "query").agg(best).select("crawl_date", "query", "_b.*")
 
 
-def silver_of_lookups(lookups: DataFrame) -> DataFrame:
-    """Silver rows from the latest answers of a set of lookups."""
+LOOKUP_KEY = ["crawl_date", "query"]
+#: Sub-parts per release month for continuous silver: more spreads a busy month
+#: over more, smaller rewrites; fewer means fewer files for small tables.
+ROW_BUCKETS = 16
+
+
+def row_part(buckets: int = ROW_BUCKETS) -> Column:
+    """The silver part of a raw result row: its release month and a hash of the whole raw row.
+
+    Identical rows always share a part, so each part can be deduplicated and
+    cleaned on its own; the hash spreads one busy month over many parts.
+    """
+    day = parse_iso_date("release_date")
+    month = F.coalesce(F.year(day) * 100 + F.month(day), F.lit(-1))
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in schemas.MOVIE_FIELDS]), F.lit(buckets))
+    return (month * buckets + bucket).cast("int")
+
+
+def movie_rows(lookups: DataFrame, buckets: int = ROW_BUCKETS) -> DataFrame:
+    """Raw result rows of answered lookups, keyed by lookup, with their silver part.
+
+    Rows without title or release date never reach silver and are left out.
+    """
     answered = with_results(lookups).where("answered")
-    movies = explode_results(answered.select("results"), "results", alias="movie")
-    return clean_movies(flatten_struct(movies, "movie"))
+    rows = answered.select(*LOOKUP_KEY, F.explode("results").alias("m")).select(*LOOKUP_KEY, "m.*")
+    rows = rows.where(F.col("title").isNotNull() & F.col("release_date").isNotNull())
+    return rows.withColumn("part", row_part(buckets))
 
 
 def search_stream_silver(
-    spark: SparkSession, root: str, folder: str | None = None, files_per_batch: int = 1
+    spark: SparkSession,
+    root: str,
+    folder: str | None = None,
+    files_per_batch: int = 1,
+    row_buckets: int = ROW_BUCKETS,
 ) -> DataFrame:
-    """Keep silver current from the stream of raw search responses.
+    """Keep silver current from the stream of raw search responses, rewriting only touched parts.
+
+    Silver rows of one release month never interact with another month's
+    (deduplication is by whole row), so each micro-batch rebuilds just the
+    parts that the changed lookups' old and new results fall in:
 
-    Each micro-batch upserts the changed lookups' latest responses, then
-    rebuilds silver from the current lookups, since a later response replaces
-    every row an earlier one contributed.
+    1. the new latest answers are exploded into raw rows with their parts;
+    2. the parts the same lookups occupied before come from the lookup table;
+    3. those parts of the raw-row store are rewritten without the changed
+       lookups' old rows and with their new ones;
+    4. the same parts of silver are rebuilt from the store;
+    5. the lookup table records each changed lookup's new parts.
+
+    Every write is versioned by the micro-batch id, so a retried batch redoes
+    the same versions and a restarted stream resumes from its checkpoint.
     """
     folder = folder or fresh_folder(spark, "search-stream")
     changes = latest_lookups_stream(stream_table(spark, root, "search_responses", files_per_batch))
-    lookups = KeyedTable(spark, f"{folder}/lookups", ["crawl_date", "query"], _table_schema(changes))
-
-    def rebuild(epoch: int) -> None:
-        write_silver(silver_of_lookups(lookups.read(epoch)), f"{folder}/silver")
+    row_schema = T.StructType(
+        [T.StructField("crawl_date", T.DateType()), T.StructField("query", T.StringType())] + list(schemas.MOVIE.fields)
+    )
+    lookup_schema = T.StructType(
+        [
+            T.StructField("crawl_date", T.DateType()),
+            T.StructField("query", T.StringType()),
+            T.StructField("fetched_at", T.TimestampNTZType()),
+            T.StructField("request_id", T.LongType()),
+            T.StructField("status", T.IntegerType()),
+            T.StructField("parts", T.ArrayType(T.IntegerType())),
+        ]
+    )
+    lookups = KeyedTable(spark, f"{folder}/lookups", LOOKUP_KEY, lookup_schema)
+    store = PartitionVersions(spark, f"{folder}/rows", row_schema)
+    silver = PartitionVersions(spark, f"{folder}/silver", schemas.SILVER)
+
+    def apply(batch: DataFrame, epoch: int) -> None:
+        fresh = materialize(movie_rows(batch, row_buckets))
+        keys = batch.select(*LOOKUP_KEY).distinct()
+        before = lookups.lookup(keys, before=epoch)
+        # Part numbers are bounded by release months times ROW_BUCKETS.
+        old_parts = {r[0] for r in before.select(F.explode("parts")).distinct().collect()}
+        new_parts = {r[0] for r in fresh.select("part").distinct().collect()}
+        touched = old_parts | new_parts
+        if touched:
+            kept = store.read(parts=touched, before=epoch).join(keys, LOOKUP_KEY, "left_anti")
+            rows = materialize(kept.withColumn("part", row_part(row_buckets)).unionByName(fresh))
+            store.write(rows, F.col("part"), touched, epoch)
+            rebuilt = clean_movies(rows.drop(*LOOKUP_KEY), keep=("part",))
+            silver.write(rebuilt, F.col("part"), touched, epoch)
+        parts = fresh.groupBy(*LOOKUP_KEY).agg(F.collect_set("part").alias("parts"))
+        update = batch.select(*LOOKUP_KEY, "fetched_at", "request_id", "status").join(parts, LOOKUP_KEY, "left")
+        update = update.withColumn("parts", F.coalesce("parts", F.array().cast("array<int>")))
+        lookups.upsert(update, version=epoch)
 
-    run_into(changes, lookups, f"{folder}/_checkpoint", after_batch=rebuild)
-    return spark.read.schema(schemas.SILVER).parquet(f"{folder}/silver").select(*schemas.SILVER_FIELDS)
+    query = (
+        changes.writeStream.outputMode("update")
+        .foreachBatch(apply)
+        .option("checkpointLocation", f"{folder}/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return silver.read().select(*schemas.SILVER_FIELDS)
