@@ -68,11 +68,11 @@ class GoldTables:
     def genres(self, spark: SparkSession) -> DataFrame:
         return self._read(spark, self.base_genres, "movie_genres", schemas.GOLD_MOVIE_GENRES)
 
-    def append_movies(self, rows: DataFrame) -> int:
-        return append_collection(rows.select(*GOLD), f"{self.folder}/movies")
+    def append_movies(self, rows: DataFrame, pinned: bool = False) -> int:
+        return append_collection(rows.select(*GOLD), f"{self.folder}/movies", pinned)
 
-    def append_genres(self, rows: DataFrame) -> int:
-        return append_collection(rows.select("movie_id", "genre_id"), f"{self.folder}/movie_genres")
+    def append_genres(self, rows: DataFrame, pinned: bool = False) -> int:
+        return append_collection(rows.select("movie_id", "genre_id"), f"{self.folder}/movie_genres", pinned)
 
     def write_rejects(self, rows: DataFrame, name: str) -> None:
         rows.write.mode("append").parquet(f"{self.folder}/{name}_rejects")
@@ -152,18 +152,18 @@ def _rejected_out(rejected: DataFrame) -> DataFrame:
 def load_movies(silver: DataFrame, gold: GoldTables) -> tuple[DataFrame, DataFrame]:
     """Append the batch's accepted movies to gold and record the rejected rows.
 
-    Returns ``(accepted, winners)``, both pinned in the shared checkpoint
-    folder before the append so they keep describing this load afterwards.
+    Returns ``(accepted, winners)``.  Both keep describing this load after
+    the append: the winners derive from the pinned batch versions only, and
+    the accepted rows (which depend on gold) are pinned before the append.
     """
     spark = silver.sparkSession
     # Silver is reduced once to its distinct versions; winners, accepted and
     # rejected rows all derive from that pinned, much smaller table.
     vers = materialize(gold_versions(silver))
     accepted, rejected, best = plan_movie_load(silver, gold.movies(spark), vers)
-    best = materialize(best)
     accepted = materialize(_gold_out(accepted, "int"))
     gold.write_rejects(_rejected_out(rejected), "movie")
-    gold.append_movies(accepted)
+    gold.append_movies(accepted, pinned=True)
     return accepted, best
 
 
@@ -180,7 +180,7 @@ def load_genres(best: DataFrame, gold: GoldTables) -> DataFrame:
     gold.write_rejects(orphans.withColumn("reason", F.lit("orphan_movie")), "genre")
     new_pairs = valid.join(gold.genres(spark), ["movie_id", "genre_id"], "left_anti")
     new_pairs = materialize(new_pairs)
-    gold.append_genres(new_pairs)
+    gold.append_genres(new_pairs, pinned=True)
     return new_pairs
 
 

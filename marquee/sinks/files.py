@@ -52,16 +52,17 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return spark.createDataFrame([], schema)
 
 
-def append_collection(df: DataFrame, path: str) -> int:
+def append_collection(df: DataFrame, path: str, pinned: bool = False) -> int:
     """Append a batch to an append-only registry, creating it if absent.
 
     An empty batch adds nothing.  There is no uniqueness check; callers that
-    need one anti-join first.  Returns the number of rows appended.
+    need one anti-join first.  Returns the number of rows appended.  The batch
+    is usually an anti-join against this very registry, so its rows are first
+    pinned in the shared folder (unless the caller says they already are) and
+    the append cannot change what it reads.
     """
     spark = df.sparkSession
-    # The batch is usually an anti-join against this very registry; pin its rows
-    # in the shared checkpoint folder so the append cannot change what it reads.
-    batch = materialize(df)
+    batch = df if pinned else materialize(df)
     rows = batch.count()
     if rows or not path_exists(spark, path):
         batch.write.mode("append").parquet(path)

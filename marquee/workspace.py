@@ -31,13 +31,16 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/marquee-{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame, eager: bool = True) -> DataFrame:
-    """Cut a frame's lineage with a reliable checkpoint in the shared folder.
-
-    Used where a job reads a table and later writes to that same table: the
-    checkpoint pins the rows that were computed before the write.
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut a frame's lineage by writing it as a Parquet table in the shared folder and reading it back.
+
+    Used where a job reads a table and later writes to that same table, and
+    where an expensive result is read several times: the written table pins
+    the rows computed once, survives the loss of any executor, and later
+    reads get column pruning.  (An RDD checkpoint would compute the plan a
+    second time to write it.)
     """
     spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/checkpoints")
-    return df.checkpoint(eager=eager)
+    path = fresh_folder(spark, "pinned")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
