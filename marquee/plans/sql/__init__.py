@@ -1,8 +1,8 @@
-"""Reference SQL for the queries whose result SQL can state.
+"""Expected-result SQL for the queries whose result SQL can state.
 
 Each ``.sql`` file in this folder computes one named part of a query over the
 raw tables (registered as views under their table names) in DuckDB's dialect.
-``reference_queries()`` composes them into one statement per query, used by the
+``expected_queries()`` composes them into one statement per query, used by the
 tests as an independent statement of what the Spark jobs must return.
 """
 
@@ -50,7 +50,7 @@ _OK_200 = ("candidates", "SELECT * FROM detail_responses WHERE status = 200")
 _LATEST_OVERALL = ("candidates", "SELECT * FROM latest")
 
 
-def reference_queries() -> dict[str, str]:
+def expected_queries() -> dict[str, str]:
     """DuckDB SQL per query name, over the raw tables registered as views."""
     return {
         "silver_movies_build": _sql("clean_silver_rows"),

@@ -165,8 +165,8 @@ def detail_with(fields: list[str]) -> T.StructType:
     """The detail schema narrowed to ``fields``: the parser then builds only those values."""
     return T.StructType([f for f in DETAIL.fields if f.name in fields])
 
-# Fixed defaults for missing detail fields; these values are part of the
-# cleaned-details contract and must not change.
+# Fixed defaults for missing detail fields; readers of cleaned details rely
+# on exactly these values.
 DETAIL_TEXT_DEFAULTS = {
     "backdrop_path": "default_backdrop.jpg",
     "overview": "No overview available",
