@@ -17,7 +17,6 @@ from pyspark.ml.feature import (
     IndexToString,
     OneHotEncoder,
     RegexTokenizer,
-    StandardScaler,
     StopWordsRemover,
     StringIndexer,
     VectorAssembler,

@@ -1,7 +1,5 @@
 """Fetching through a caller's transport (offline), key anti-joins and batch stamps."""
 
-import datetime
-
 import pytest
 from pyspark.sql import functions as F
 

@@ -2,8 +2,6 @@
 
 import tempfile
 
-from pyspark.sql import functions as F
-
 from marquee.operators.gold import GOLD
 from marquee.plans.gold import (
     GoldTables,
