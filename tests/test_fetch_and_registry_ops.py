@@ -1,7 +1,6 @@
 """Fetching through a caller's transport (offline), key anti-joins and batch stamps."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from marquee import schemas
 from marquee.operators.registry import new_keys_anti_join, stamp_batch

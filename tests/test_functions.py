@@ -3,7 +3,6 @@
 import datetime
 import urllib.parse
 
-from pyspark.sql import functions as F
 
 from marquee import schemas
 from marquee.functions.dates import parse_iso_date, registry_date, stamp_date

@@ -3,7 +3,6 @@
 import itertools
 
 import pytest
-from pyspark.sql import functions as F
 
 from marquee.plans.similar import near_duplicate_pairs, title_near_duplicates
 from marquee.sources.files import read_table
