@@ -1,0 +1 @@
+"""DataFrame operators: reshaping, cleaning, latest-per-key, registry and gold checks."""
