@@ -168,7 +168,8 @@ def detail_request_urls(spark: SparkSession, root: str, base: str = "https://api
 
 def current_good_details(responses: DataFrame) -> DataFrame:
     """Per id, the latest response among parseable 200s, typed and cleaned, with its fetch time."""
-    good = parsed(responses.where(F.col("status") == 200)).where("good")
+    # Only "is it a JSON object" is needed to choose; the winner is parsed in full afterwards.
+    good = parsed(responses.where(F.col("status") == 200), fields=[]).where("good")
     latest = latest_per_key(good.drop("_d", "good"), ["id"], LATEST_ORDER, ["status", "body"])
     return clean_details(typed_fields(parsed(latest), ("id", "fetched_at")))
 
