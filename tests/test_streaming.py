@@ -49,3 +49,30 @@ def test_registry_stream_matches_single_pass(spark, sf001):
 def test_search_stream_silver_equals_batch_silver(spark, sf001):
     root = split_into_files(spark, sf001, "search_responses", 3)
     assert frame_rows(search_stream_silver(spark, root)) == frame_rows(silver_from_search_responses(spark, sf001))
+
+
+def test_restart_picks_up_new_files_without_double_counting(spark, sf001):
+    responses = read_table(spark, sf001, "detail_responses")
+    first, second = responses.randomSplit([0.5, 0.5], seed=3)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table = f"{root}/detail_responses.parquet"
+    first.write.parquet(table)
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/job"
+    detail_stream_status_counts(spark, root, folder=out)
+    # The second landing repeats some rows of the first (landed twice).
+    second.unionByName(first.limit(40)).write.mode("append").parquet(table)
+    resumed = frame_rows(detail_stream_status_counts(spark, root, folder=out))
+    assert resumed == frame_rows(detail_stream_status_counts(spark, sf001))
+
+
+def test_search_silver_restart_drops_rows_of_superseded_answers(spark, sf001):
+    responses = read_table(spark, sf001, "search_responses")
+    ordered = responses.withColumn("_late", F.col("fetched_at") > F.lit("2024-10-01").cast("timestamp_ntz"))
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table = f"{root}/search_responses.parquet"
+    ordered.where(~F.col("_late")).drop("_late").write.parquet(table)
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/job"
+    search_stream_silver(spark, root, folder=out)
+    ordered.where("_late").drop("_late").write.mode("append").parquet(table)
+    resumed = frame_rows(search_stream_silver(spark, root, folder=out))
+    assert resumed == frame_rows(silver_from_search_responses(spark, sf001))
