@@ -3,21 +3,32 @@
 Every job that lands, appends or rewrites a layer takes an explicit folder.  When
 the caller gives none, the job takes a fresh folder under the cluster's shared
 checkpoint location (``spark.checkpoint.dir``), which every executor can reach.
-Nothing is ever written to a machine-local temporary folder.
+On a cluster nothing is written to a machine-local temporary folder; only a
+local-master session without a configured location falls back to one.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and scratch tables."""
+    """The shared folder the cluster names for checkpoints and scratch tables.
+
+    On a cluster this must be configured (``spark.checkpoint.dir``).  Under a
+    local master one machine runs every task, so a fresh temporary folder is
+    shared by all of them and is taken when nothing is configured.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="run-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise ValueError(
             "no shared folder configured: set spark.checkpoint.dir "
