@@ -114,6 +114,7 @@ def expected_queries() -> dict[str, str]:
         "top_popular_per_year": _sql("ten_most_popular_per_year"),
         "new_movies_per_crawl": _sql("first_sightings_per_crawl"),
         "movie_change_log": _sql("vote_count_changes"),
+        "search_bronze_land": _over_lookups("day_bronze_rows"),
         "detail_stream_latest": _sql("latest_good_detail_votes"),
         "detail_stream_status_counts": _sql("hourly_status_counts"),
         "name_registry_stream_dedup": _sql("first_registrations"),
