@@ -33,10 +33,11 @@ def json_object(body: Column | str, schema: T.StructType) -> tuple[Column, Colum
     full = T.StructType(list(schema.fields) + [T.StructField(_CORRUPT, T.StringType())])
     parsed = F.from_json(body, full, _OPTIONS)
     probe = F.from_json(body, _PROBE, _OPTIONS)
+    # Empty or blank text parses to a NULL record rather than a corrupt one.
     is_object = (
-        F.when(body.isNull(), F.lit(False))
+        F.when(body.isNull() | parsed.isNull(), F.lit(False))
         .when(parsed[_CORRUPT].isNull(), F.lit(True))
-        .otherwise(probe[_CORRUPT].isNull())
+        .otherwise(probe.isNotNull() & probe[_CORRUPT].isNull())
     )
     fields = F.when(is_object, F.struct(*[parsed[f.name].alias(f.name) for f in schema.fields]))
     return fields, is_object

@@ -53,10 +53,14 @@ def test_json_object_tells_objects_from_other_text(spark):
         '{"results": [{"id": 1',
         "<html>error</html>",
         None,
+        "",
+        "   ",
+        "null",
+        '"text"',
     ]
     fields, is_object = json_object("v", schemas.SEARCH_BODY)
     rows = one_column(spark, bodies).select(is_object.alias("ok"), fields["results"].alias("r")).collect()
-    assert [r.ok for r in rows] == [True, True, True, False, False, False, False]
+    assert [r.ok for r in rows] == [True, True, True] + [False] * 8
     first = rows[0].r[0]
     assert first.id == 1 and first.title == "A" and first.popularity != first.popularity
     assert rows[1].r is None and rows[3].r is None
