@@ -171,13 +171,13 @@ def load_genres(best: DataFrame, gold: GoldTables) -> DataFrame:
     """Append the new genre pairs of the batch winners, after the movie key check.
 
     Pairs whose movie is not in gold movies are rejected as orphans; pairs
-    already in gold are skipped, so a rerun after a partial load adds only what
-    is missing.  Returns the appended pairs.
+    already in gold are skipped (and recorded as such), so a rerun after a
+    partial load adds only what is missing.  Returns the appended pairs.
     """
     spark = best.sparkSession
     pairs = bridge_movie_genres(best).withColumn("genre_id", F.col("genre_id").cast("int"))
-    valid, orphans = check_foreign_key(pairs, gold.movies(spark), "movie_id", "id")
-    gold.write_rejects(orphans.withColumn("reason", F.lit("orphan_movie")), "genre")
+    valid, _ = check_foreign_key(pairs, gold.movies(spark), "movie_id", "id")
+    gold.write_rejects(genre_rejects(best, gold.movies(spark), gold.genres(spark)), "genre")
     new_pairs = valid.join(gold.genres(spark), ["movie_id", "genre_id"], "left_anti")
     new_pairs = materialize(new_pairs)
     gold.append_genres(new_pairs, pinned=True)
@@ -198,6 +198,31 @@ def gold_genres_load(spark: SparkSession, root: str, gold: str | None = None) ->
     return load_genres(best, tables)
 
 
+def genre_rejects(best: DataFrame, movies: DataFrame, genres: DataFrame) -> DataFrame:
+    """Winner genre pairs the bridge load refuses, with the reason.
+
+    ``orphan_movie``: the movie is in neither gold movies nor the batch's
+    accepted winners; ``already_loaded``: gold already holds the pair.
+    """
+    pairs = bridge_movie_genres(best).withColumn("genre_id", F.col("genre_id").cast("int"))
+    known = movies.select(F.col("id").alias("movie_id")).distinct().withColumn("_movie", F.lit(True))
+    loaded = genres.select("movie_id", "genre_id").distinct().withColumn("_pair", F.lit(True))
+    marked = pairs.join(known, "movie_id", "left").join(loaded, ["movie_id", "genre_id"], "left")
+    reason = F.when(F.col("_movie").isNull(), F.lit("orphan_movie")).when(
+        F.col("_pair").isNotNull(), F.lit("already_loaded")
+    )
+    return marked.select("movie_id", "genre_id", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def gold_genre_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Genre pairs of the batch winners that the gold bridge load would refuse, with the reason."""
+    silver = silver_batch(spark, root)
+    target = read_table(spark, root, "loaded_movies")
+    accepted, _, best = plan_movie_load(silver, target)
+    movies = target.select("id").unionByName(accepted.select("id"))
+    return genre_rejects(best, movies, read_table(spark, root, "loaded_movie_genres"))
+
+
 def genre_bridge(spark: SparkSession, root: str) -> DataFrame:
     """Distinct movie-genre pairs from every silver row, not only winners."""
     return bridge_movie_genres(silver_batch(spark, root))

@@ -62,6 +62,7 @@ def expected_queries() -> dict[str, str]:
         "gold_movies_load": _over_silver("accepted_gold_movies", winners=True),
         "gold_movie_rejects": _over_silver("refused_gold_movies", winners=True),
         "gold_genres_load": _over_silver("new_winner_genre_pairs", winners=True),
+        "gold_genre_rejects": _over_silver("refused_genre_pairs", winners=True),
         "genre_bridge": _over_silver("silver_genre_pairs"),
         "foreign_key_orphans": _over_silver("orphan_genre_pairs"),
         "genre_movie_counts": _over_silver("genre_counts_after_load", winners=True),
