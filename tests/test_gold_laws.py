@@ -51,3 +51,16 @@ def test_merge_twice_gives_the_same_table(spark, sf001):
     assert frame_rows(once) == frame_rows(twice)
     loaded = read_table(spark, sf001, "loaded_movies")
     assert once.join(loaded, "id", "left_semi").count() == loaded.count()
+
+
+def test_appended_plus_refused_genre_pairs_are_all_winner_pairs(spark, sf001):
+    from marquee.operators.gold import bridge_movie_genres
+
+    gold = GoldTables.starting_from(spark, sf001, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/gold")
+    _, best = load_movies(silver_batch(spark, sf001), gold)
+    appended = load_genres(best, gold)
+    refused = spark.read.parquet(f"{gold.folder}/genre_rejects")
+    pairs = bridge_movie_genres(best).selectExpr("movie_id", "CAST(genre_id AS INT) AS genre_id")
+    together = appended.select("movie_id", "genre_id").unionByName(refused.select("movie_id", "genre_id"))
+    assert frame_rows(together) == frame_rows(pairs)
+    assert refused.where("reason = 'orphan_movie'").count() == 0
