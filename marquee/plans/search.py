@@ -31,12 +31,14 @@ def latest_lookups(responses: DataFrame) -> DataFrame:
     return latest_per_key(responses, LOOKUP, LATEST_ORDER, ["status", "body"])
 
 
-def with_results(lookups: DataFrame) -> DataFrame:
-    """Add ``parsed`` (the body's ``results``, NULL when absent) and ``answered``.
+def with_results(lookups: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    """Add ``results`` (the body's results, NULL when absent) and ``answered``.
 
-    ``answered`` means status 200 with a body that is a JSON object.
+    ``answered`` means status 200 with a body that is a JSON object.  With
+    ``fields`` each result holds only those fields, and only they are parsed.
     """
-    fields, is_object = json_object("body", schemas.SEARCH_BODY)
+    schema = schemas.SEARCH_BODY if fields is None else schemas.search_body_with(fields)
+    fields, is_object = json_object("body", schema)
     return lookups.withColumns(
         {
             "answered": (F.col("status") == 200) & is_object,
@@ -45,9 +47,11 @@ def with_results(lookups: DataFrame) -> DataFrame:
     )
 
 
-def answered_movies(lookups: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One flat movie row per result of every answered lookup."""
-    parsed = with_results(lookups).where("answered")
+def answered_movies(
+    lookups: DataFrame, keep: tuple[str, ...] = (), fields: list[str] | None = None
+) -> DataFrame:
+    """One flat movie row per result of every answered lookup (all fields, or ``fields``)."""
+    parsed = with_results(lookups, fields).where("answered")
     movies = explode_results(parsed.select(*keep, "results"), "results", alias="movie")
     return flatten_struct(movies, "movie", keep=keep)
 
@@ -87,7 +91,7 @@ def search_error_report(spark: SparkSession, root: str) -> DataFrame:
 
 def search_hit_rate(spark: SparkSession, root: str) -> DataFrame:
     """Per crawl date: lookups, answered lookups, lookups that found something, failed lookups."""
-    lookups = with_results(latest_lookups(read_table(spark, root, "search_responses")))
+    lookups = with_results(latest_lookups(read_table(spark, root, "search_responses")), fields=["id"])
     found = F.col("answered") & (F.coalesce(F.size("results"), F.lit(0)) > 0)
     return lookups.groupBy("crawl_date").agg(
         F.count(F.lit(1)).alias("lookups"),
@@ -110,7 +114,8 @@ def name_match_quality(spark: SparkSession, root: str) -> DataFrame:
     Titles and the name are compared after trimming edge white space and full
     Unicode case folding.
     """
-    lookups = with_results(latest_lookups(read_table(spark, root, "search_responses"))).where("answered")
+    lookups = with_results(latest_lookups(read_table(spark, root, "search_responses")), fields=["title"])
+    lookups = lookups.where("answered")
     titles = F.transform(F.coalesce(F.col("results"), F.array()), lambda r: strip_unicode(r["title"]))
     folded = lookups.select(
         *LOOKUP,
@@ -130,7 +135,7 @@ def search_refetch_names(spark: SparkSession, root: str, since: str = "2024-07-0
     registry = registry.where(F.col("registration_date") >= F.lit(since).cast("date")).distinct()
     keyed = registry.withColumn("_query", strip_unicode("name"))
     lookups = latest_lookups(read_table(spark, root, "search_responses"))
-    _, is_object = json_object("body", schemas.SEARCH_BODY)
+    _, is_object = json_object("body", schemas.search_body_with([]))
     lookups = lookups.select(
         F.col("crawl_date").alias("registration_date"),
         F.col("query").alias("_query"),
@@ -151,7 +156,9 @@ def movie_versions(spark: SparkSession, root: str) -> DataFrame:
     bronze = read_bronze(spark, root, fields=["id", *VERSION_FIELDS])
     landed = explode_results(bronze.select("crawl_date", "movie_results"), "movie_results", alias="m")
     landed = landed.select("crawl_date", "m.id", *[f"m.{c}" for c in VERSION_FIELDS])
-    raw = answered_movies(latest_lookups(read_table(spark, root, "search_responses")), keep=("crawl_date",))
+    raw = answered_movies(
+        latest_lookups(read_table(spark, root, "search_responses")), keep=("crawl_date",), fields=["id", *VERSION_FIELDS]
+    )
     raw = raw.select("crawl_date", "id", *VERSION_FIELDS)
     return landed.unionByName(raw).where(F.col("id").isNotNull())
 

@@ -37,6 +37,12 @@ MOVIE_FIELDS = [f.name for f in MOVIE.fields]
 #: A search answer body: the first page of results.
 SEARCH_BODY = T.StructType([T.StructField("results", T.ArrayType(MOVIE))])
 
+
+def search_body_with(fields: list[str]) -> T.StructType:
+    """The search body schema with each result narrowed to ``fields`` (the parser builds only those)."""
+    movie = T.StructType([f for f in MOVIE.fields if f.name in fields])
+    return T.StructType([T.StructField("results", T.ArrayType(movie))])
+
 #: Bronze: one row per looked-up name and crawl date, results kept nested.
 SEARCH_BRONZE = T.StructType(
     [
