@@ -120,7 +120,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m marquee", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("tables", help="folder holding the landed tables, one <name>.parquet each")
-    parser.add_argument("--output", help="write the result as Parquet here")
+    parser.add_argument("--output", help="write the result as Parquet to this new path")
     parser.add_argument("--show", type=int, default=20, help="rows to print when no output is given")
     parser.add_argument("--param", action="append", default=[], help="job parameter NAME=VALUE")
     args = parser.parse_args(argv)
@@ -128,7 +128,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"marquee-{args.job}").getOrCreate()
     result = JOBS[args.job](spark, args.tables, **parse_params(args.param))
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.parquet(args.output)
     else:
         print(f"{args.job}: {result.count()} rows")
         result.show(args.show, truncate=60)

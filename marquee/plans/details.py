@@ -25,7 +25,7 @@ from marquee.operators.clean import (
 from marquee.operators.gold import expand
 from marquee.operators.latest import latest_per_key
 from marquee.operators.reshape import map_entries_rows
-from marquee.sinks.files import read_or_empty
+from marquee.sinks.files import read_newest, write_version
 from marquee.sinks.keyed import KeyedTable
 from marquee.sources.files import ingest_inferred, read_table
 from marquee.workspace import fresh_folder
@@ -82,7 +82,8 @@ def land_details(registry: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
-    return read_or_empty(spark, path, _landed_schema(spark))
+    """The newest landed detail bronze at ``path``."""
+    return read_newest(spark, path, _landed_schema(spark))
 
 
 def _landed_schema(spark: SparkSession):
@@ -103,21 +104,18 @@ def cleaned_records(landed: DataFrame) -> DataFrame:
 def detail_bronze_land(spark: SparkSession, root: str, bronze: str | None = None) -> DataFrame:
     """Land every registered id's latest detail response, failures included, replacing detail bronze."""
     path = bronze or fresh_folder(spark, "detail-bronze")
-    land_details(read_table(spark, root, "id_registry"), read_table(spark, root, "detail_responses")).write.mode(
-        "overwrite"
-    ).parquet(path)
+    write_version(land_details(read_table(spark, root, "id_registry"), read_table(spark, root, "detail_responses")), path)
     return landed_rows(read_landed(spark, path))
 
 
 def details_silver_clean(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Land, then type and clean the detail records; one cleaned row per registry row."""
     folder = folder or fresh_folder(spark, "details")
-    land_details(read_table(spark, root, "id_registry"), read_table(spark, root, "detail_responses")).write.mode(
-        "overwrite"
-    ).parquet(f"{folder}/bronze")
+    landed = land_details(read_table(spark, root, "id_registry"), read_table(spark, root, "detail_responses"))
+    write_version(landed, f"{folder}/bronze")
     cleaned = cleaned_records(read_landed(spark, f"{folder}/bronze"))
-    cleaned.write.mode("overwrite").parquet(f"{folder}/silver")
-    return expand(spark.read.parquet(f"{folder}/silver"), "registry_rows").select(*DETAIL_COLUMNS)
+    write_version(cleaned, f"{folder}/silver")
+    return expand(read_newest(spark, f"{folder}/silver", cleaned.schema), "registry_rows").select(*DETAIL_COLUMNS)
 
 
 def clean_detail_rows(spark: SparkSession, root: str) -> DataFrame:

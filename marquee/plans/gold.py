@@ -27,7 +27,7 @@ from marquee.operators.gold import (
     winners,
 )
 from marquee.plans.silver import read_bronze, silver_from_bronze
-from marquee.sinks.files import append_collection, read_or_empty
+from marquee.sinks.files import append_collection, read_newest, read_or_empty, write_version
 from marquee.sinks.jdbc import run_statement
 from marquee.sources.files import read_table, table_path
 from marquee.workspace import fresh_folder, materialize
@@ -255,8 +255,8 @@ def gold_movies_merge(spark: SparkSession, root: str, gold: str | None = None) -
     folder = gold or fresh_folder(spark, "gold-merge")
     best = batch_winners(gold_versions(silver_batch(spark, root)))
     merged = merge_movies(read_table(spark, root, "loaded_movies"), best)
-    merged.write.mode("overwrite").parquet(f"{folder}/movies")
-    return spark.read.schema(schemas.GOLD_MOVIES).parquet(f"{folder}/movies").select(*GOLD)
+    write_version(merged, f"{folder}/movies")
+    return read_newest(spark, f"{folder}/movies", schemas.GOLD_MOVIES).select(*GOLD)
 
 
 #: Copy well-voted movies into a target table; ``:min_votes`` is bound, never pasted.

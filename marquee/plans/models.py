@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from marquee import schemas
 from marquee.plans.details import clean_details, latest_good_bodies
+from marquee.sinks.files import write_version
 from marquee.sources.files import read_table
 from marquee.workspace import fresh_folder, materialize
 
@@ -72,7 +73,7 @@ def train_genre_model(movies: DataFrame, folder: str) -> tuple[object, list[str]
         [(float(accuracy) if accuracy is not None else None, 1.0 / max(classes, 1), classes)],
         "heldout_accuracy double, chance_accuracy double, classes int",
     )
-    metrics.write.mode("overwrite").parquet(f"{folder}/metrics")
+    write_version(metrics, f"{folder}/metrics")
     return model, list(indexer.labels), metrics
 
 
@@ -158,7 +159,7 @@ def train_rating_model(features: DataFrame, folder: str) -> tuple[object, DataFr
     metrics = features.sparkSession.createDataFrame(
         [(rmse, baseline)], "heldout_rmse double, mean_baseline_rmse double"
     )
-    metrics.write.mode("overwrite").parquet(f"{folder}/metrics")
+    write_version(metrics, f"{folder}/metrics")
     return model, metrics
 
 

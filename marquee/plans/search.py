@@ -19,6 +19,7 @@ from marquee.operators.latest import latest_per_key
 from marquee.operators.reshape import explode_results, flatten_struct
 from marquee.plans.silver import clean_movies, read_bronze, write_silver
 from marquee.sources.files import read_table
+from marquee.sinks.files import write_version
 from marquee.workspace import fresh_folder, materialize
 from marquee.shipping import ship_by_value
 
@@ -67,9 +68,8 @@ def silver_from_search_responses(spark: SparkSession, root: str, silver: str | N
     lookups = materialize(
         with_results(latest_lookups(read_table(spark, root, "search_responses"))).drop("body")
     )
-    lookups.where(~F.col("answered")).select(*LOOKUP, "fetched_at", "request_id", "status").write.mode(
-        "overwrite"
-    ).parquet(f"{folder}/_unanswered")
+    unanswered = lookups.where(~F.col("answered")).select(*LOOKUP, "fetched_at", "request_id", "status")
+    write_version(unanswered, f"{folder}/_unanswered")
     movies = explode_results(lookups.where("answered").select("results"), "results", alias="movie")
     return write_silver(clean_movies(flatten_struct(movies, "movie")), f"{folder}/silver")
 

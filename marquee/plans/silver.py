@@ -21,7 +21,7 @@ from marquee.operators.clean import (
     parse_release_date,
 )
 from marquee.operators.reshape import explode_results, flatten_struct, normalize_column_names
-from marquee.sinks.files import read_or_empty, write_partitioned
+from marquee.sinks.files import read_newest, write_version
 from marquee.sources.files import scan_with_schema, table_path
 from marquee.workspace import fresh_folder
 
@@ -61,14 +61,18 @@ def read_bronze(spark: SparkSession, root: str, fields: list[str] | None = None)
 
 
 def write_silver(silver: DataFrame, path: str) -> DataFrame:
-    """Replace the silver layer at ``path``, partitioned by release year and month, and read it back."""
-    write_partitioned(silver, path, schemas.SILVER_PARTITIONS)
+    """Replace the silver layer at ``path`` and read it back.
+
+    The new silver is a new version of the layer, partitioned by release year
+    and month; readers take the newest version, so nothing is deleted.
+    """
+    write_version(silver, path, schemas.SILVER_PARTITIONS)
     return read_silver(silver.sparkSession, path)
 
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
-    """Read the silver layer with its declared schema (an empty layer reads as empty)."""
-    return read_or_empty(spark, path, schemas.SILVER).select(*schemas.SILVER_FIELDS)
+    """Read the newest silver version with its declared schema (a layer never written reads as empty)."""
+    return read_newest(spark, path, schemas.SILVER).select(*schemas.SILVER_FIELDS)
 
 
 def silver_movies_build(spark: SparkSession, root: str, silver: str | None = None) -> DataFrame:

@@ -4,16 +4,19 @@ Parquet files cannot be updated in place.  A keyed table spreads its rows over
 ``buckets`` by a hash of the key and writes each upsert as a new version
 folder holding only the buckets the batch touches::
 
-    <path>/version=N/bucket=B/part-*.parquet
+    <path>/version=N/attempt=A/bucket=B/part-*.parquet
 
 A reader takes, for every bucket, its newest complete version.  An upsert
-therefore costs the size of the touched buckets, not of the table.  Writing a
-given version again (a retried micro-batch) recomputes it from the versions
-before it, so a retry never applies a batch twice.
+therefore costs the size of the touched buckets, not of the table.  Each
+attempt at a version is written to its own folder and recomputed from the
+versions before it, so a retried micro-batch neither deletes anything nor
+applies a batch twice.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,41 +41,44 @@ class KeyedTable:
         root = jvm.org.apache.hadoop.fs.Path(self.path)
         return jvm, root, root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def layout(self) -> dict[int, list[int]]:
-        """Complete versions and the buckets each one wrote."""
+    def layout(self) -> dict[int, tuple[str, list[int]]]:
+        """Complete versions: the chosen attempt folder and the buckets it wrote."""
         if not path_exists(self.spark, self.path):
             return {}
         jvm, root, fs = self._fs()
-        found: dict[int, list[int]] = {}
+        found: dict[int, tuple[str, list[int]]] = {}
         for status in fs.listStatus(root):
             name = status.getPath().getName()
             if not name.startswith("version="):
                 continue
-            if not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            complete = [
+                a.getPath()
+                for a in fs.listStatus(status.getPath())
+                if a.getPath().getName().startswith("attempt=")
+                and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS"))
+            ]
+            if not complete:
                 continue
+            chosen = max(complete, key=lambda p: p.getName())
             written = [
                 int(b.getPath().getName().split("=", 1)[1])
-                for b in fs.listStatus(status.getPath())
+                for b in fs.listStatus(chosen)
                 if b.getPath().getName().startswith("bucket=")
             ]
-            found[int(name.split("=", 1)[1])] = written
+            found[int(name.split("=", 1)[1])] = (f"{self.path}/{name}/{chosen.getName()}", written)
         return found
 
     def versions(self) -> list[int]:
         return sorted(self.layout())
 
     def _current_paths(self, before: int | None, only: set[int] | None = None) -> list[str]:
-        newest: dict[int, int] = {}
-        for version, written in sorted(self.layout().items()):
+        newest: dict[int, str] = {}
+        for version, (attempt, written) in sorted(self.layout().items()):
             if before is not None and version >= before:
                 continue
             for bucket in written:
-                newest[bucket] = version
-        return [
-            f"{self.path}/version={v}/bucket={b}"
-            for b, v in sorted(newest.items())
-            if only is None or b in only
-        ]
+                newest[bucket] = attempt
+        return [f"{a}/bucket={b}" for b, a in sorted(newest.items()) if only is None or b in only]
 
     def _read_paths(self, paths: list[str]) -> DataFrame:
         if not paths:
@@ -108,5 +114,6 @@ class KeyedTable:
             match = term if match is None else match & term
         kept = before.join(keys, match, "left_anti")
         merged = kept.unionByName(batch)
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/version={version}")
+        attempt = f"{self.path}/version={version}/attempt={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        merged.write.partitionBy("bucket").parquet(attempt)
         return version

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee import schemas
+from marquee.sinks.files import new_version_path
 
 
 def scan_files(spark: SparkSession, path: str, format: str = "parquet", **options) -> DataFrame:
@@ -57,10 +58,9 @@ def ingest_inferred(spark: SparkSession, bodies: DataFrame, folder: str, body: s
     plan that produced them.  Records that are not JSON land in
     ``_corrupt_record``.
     """
-    bodies.select(F.col(body).alias("value")).where(F.col("value").isNotNull()).write.mode(
-        "overwrite"
-    ).text(folder)
-    return spark.read.option("mode", "PERMISSIVE").json(folder)
+    target = new_version_path(folder)
+    bodies.select(F.col(body).alias("value")).where(F.col("value").isNotNull()).write.text(target)
+    return spark.read.option("mode", "PERMISSIVE").json(target)
 
 
 def ingest_typed(df: DataFrame, schema: T.StructType, body: str = "body", keep: tuple[str, ...] = ()) -> DataFrame:

@@ -40,6 +40,6 @@ def test_only_touched_buckets_are_written(spark):
     t.upsert(many, version=0)
     t.upsert(spark.createDataFrame([("n7", "y", 700)], SCHEMA), version=1)
     layout = t.layout()
-    assert len(layout[0]) == 16 and len(layout[1]) == 1
+    assert len(layout[0][1]) == 16 and len(layout[1][1]) == 1
     got = dict((r.name, r.value) for r in t.read().collect())
     assert len(got) == 200 and got["n7"] == 700 and got["n8"] == 8

@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from marquee import schemas
+from marquee.sinks.files import newest_version
 from marquee.sources.files import read_table
 from marquee.plans.models import (
     genre_from_overview_model,
@@ -57,7 +58,7 @@ def test_rating_model_learns_a_real_signal(spark, tmp_path):
 
 def test_rating_model_on_the_tables_is_no_worse_than_the_mean(spark, sf001, tmp_path):
     out = vote_average_model(spark, sf001, folder=str(tmp_path))
-    metrics = spark.read.parquet(f"{tmp_path}/metrics").first()
+    metrics = spark.read.parquet(newest_version(spark, f"{tmp_path}/metrics")).first()
     assert metrics.heldout_rmse <= 1.05 * metrics.mean_baseline_rmse
     gold_few = read_table(spark, sf001, "loaded_movies").where(F.col("vote_count") < 50).select("id")
     unexpected = out.where(F.col("vote_count") >= 50).join(gold_few, "id", "left_anti")
