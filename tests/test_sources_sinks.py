@@ -54,3 +54,32 @@ def test_collections_merge_documents_with_different_fields(spark):
     got = sorted((r.name, r.year) for r in scan_collection(spark, path).collect())
     assert got == [("a", None), ("b", "2024")]
     assert scan_files(spark, path, "parquet", mergeSchema="true").count() == 2
+
+
+def test_replacing_a_layer_keeps_old_versions_and_reads_the_newest(spark, sf001):
+    from marquee.plans.silver import read_silver, write_silver
+
+    path = folder() + "/silver"
+    first = spark.createDataFrame([], schemas.SILVER)
+    write_silver(first, path)
+    rows = spark.createDataFrame(
+        [(None, "", None, 1, "en", "", "", 0.0, "", datetime.date(2023, 6, 1), "T", None, 0.0, 0, "", 2023, 6)],
+        schemas.SILVER,
+    )
+    write_silver(rows, path)
+    versions = [d for d in os.listdir(path) if d.startswith("version=")]
+    assert len(versions) == 2
+    assert [r.id for r in read_silver(spark, path).collect()] == [1]
+
+
+def test_a_failed_attempt_is_ignored_and_kept(spark):
+    from marquee.sinks.versioned import PartitionVersions
+
+    store = PartitionVersions(spark, folder() + "/parts", spark.createDataFrame([], "k int, v string").schema)
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    # A half-written attempt: data without its manifest, as a crash would leave it.
+    rows.withColumn("part", rows.k).write.partitionBy("part").parquet(f"{store.path}/version=0/attempt=0-crashed")
+    assert store.read().count() == 0
+    store.write(rows, rows.k, {1, 2}, version=0)
+    assert sorted(tuple(r) for r in store.read().collect()) == [(1, "a"), (2, "b")]
+    assert os.path.isdir(f"{store.path}/version=0/attempt=0-crashed")
