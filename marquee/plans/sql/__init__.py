@@ -89,6 +89,15 @@ def expected_queries() -> dict[str, str]:
         "collection_entries": _compose("collection_map_entries", _LATEST_DETAIL, _LANDED, _TYPED, _CLEANED),
         "detail_records_typed": _compose("typed_detail_records", _OK_200, _TYPED),
         "detail_refetch_ids": _compose("details_to_fetch_again", _LATEST_DETAIL),
+        "details_daily_run": _compose(
+            "cleaned_detail_rows",
+            ("counted", "counted_feed_pages"),
+            ("results", "counted_feed_results"),
+            ("titled", "titled_feed_ids"),
+            _LATEST_DETAIL,
+            ("candidates", "landed_enlarged_registry"),
+            _TYPED,
+        ),
         "detail_request_urls": _sql("detail_urls"),
         "details_current": _compose(
             "current_detail_rows", ("candidates", "latest_good_detail_per_id"), _TYPED, _CLEANED
