@@ -104,6 +104,7 @@ def expected_queries() -> dict[str, str]:
         ),
         "collection_summary": _compose("collection_stats", _LATEST_DETAIL, _LATEST_OVERALL, _TYPED),
         "company_movie_counts": _compose("company_stats", _LATEST_DETAIL, _LATEST_OVERALL, _TYPED),
+        "company_components": _compose("company_linked_components", _LATEST_DETAIL, _LATEST_OVERALL, _TYPED),
         "genre_dictionary": _compose("genre_names_by_id", _OK_200, _TYPED),
         "gold_genre_names": _compose(
             "movie_genre_names", _OK_200, _TYPED, ("dictionary", "genre_names_by_id")
