@@ -99,6 +99,7 @@ def expected_queries() -> dict[str, str]:
             _TYPED,
         ),
         "detail_request_urls": _sql("detail_urls"),
+        "search_request_urls": _sql("search_urls"),
         "details_current": _compose(
             "current_detail_rows", ("candidates", "latest_good_detail_per_id"), _TYPED, _CLEANED
         ),
