@@ -117,8 +117,12 @@ def parse_params(pairs: list[str]) -> dict[str, object]:
 
 
 def main(argv: list[str] | None = None) -> int:
-    parser = argparse.ArgumentParser(prog="python -m marquee", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=sorted(JOBS))
+    parser = argparse.ArgumentParser(
+        prog="python -m marquee",
+        description=__doc__.splitlines()[0],
+        epilog="jobs: " + ", ".join(sorted(JOBS)),
+    )
+    parser.add_argument("job", metavar="JOB", choices=sorted(JOBS), help="the job to run (listed below)")
     parser.add_argument("tables", help="folder holding the landed tables, one <name>.parquet each")
     parser.add_argument("--output", help="write the result as Parquet to this new path")
     parser.add_argument("--show", type=int, default=20, help="rows to print when no output is given")
