@@ -65,7 +65,7 @@ class WordEncoder:
         words = text.replace("\n", " ").split(" ")
         if len(self.known) > self.memory:
             self.known.clear()
-        for word in set(words) - self.known.keys():
+        for word in set(words).difference(self.known):
             self._word(word)
         return b"".join(map(self.known.__getitem__, words))
 
