@@ -88,6 +88,13 @@ def without_shared_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, mi
     ).select("doc", "lines.*")
 
 
+def deduplicated(docs: DataFrame) -> DataFrame:
+    """The documents with their own columns and without shared lines; ``n_chars``, if there, follows the text."""
+    text = F.when(F.col("n_dropped") > 0, F.col("kept_text")).otherwise(F.col("doc.text"))
+    changed = {"text": text.alias("text"), "n_chars": F.char_length(text).cast("long").alias("n_chars")}
+    return without_shared_lines(docs).select(*(changed.get(c, F.col(f"doc.`{c}`")) for c in docs.columns))
+
+
 def line_deduplication(spark: SparkSession, tables: str) -> DataFrame:
     """Per document, how many lines it has, how many it loses, and the hash of the text that stays."""
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")

@@ -185,10 +185,15 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENC
     return packed(workspace.materialize(tokenized_pieces(docs, tokenizer_file, capacity)), capacity)
 
 
+def default_tokenizer_file() -> str:
+    """The word tokenizer in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def packed_documents(spark: SparkSession, tables: str, tokenizer_file: str | None = None) -> DataFrame:
     """All documents in sequences of 2048 tokens; the tokenizer file defaults to one in ``TOKENIZER_DIR``."""
-    file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    out = pack_documents(spark.read.parquet(f"{tables}/documents.parquet"), file)
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    out = pack_documents(docs, tokenizer_file or default_tokenizer_file())
     return out.select(
         "doc_id", "piece", "start", F.col("length").cast("long"), "ids_crc32", "sequence_id", "offset"
     )

@@ -15,7 +15,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee import workspace
@@ -51,14 +51,17 @@ def fingerprint(text: str, words: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(2 * ones > len(last), bitorder="little").tobytes(), "little", signed=True)
 
 
-def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """``(doc_id, fingerprint)`` per document, the fingerprint as a signed 64-bit number."""
-
+def _fingerprint_of(words: int) -> Column:
     @F.pandas_udf("long")
     def of(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(text, words) for text in texts], dtype="int64")
 
-    return docs.select("doc_id", of(F.coalesce("text", F.lit(""))).alias("fingerprint"))
+    return of(F.coalesce("text", F.lit("")))
+
+
+def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
+    """``(doc_id, fingerprint)`` per document, the fingerprint as a signed 64-bit number."""
+    return docs.select("doc_id", _fingerprint_of(words).alias("fingerprint"))
 
 
 def ball_masks(max_bits: int, segments: int) -> list[tuple[int, int, int]]:
@@ -178,12 +181,13 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS, segments: int
 def near_duplicates(
     docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS, segments: int = SEGMENTS
 ) -> DataFrame:
-    """``(doc_id, fingerprint, component_id)`` for every row of ``docs``.
+    """``(doc_id, fingerprint, component_id, root)`` for every row of ``docs``.
 
     Documents are linked when their fingerprints differ in at most ``max_bits``
     bits; the component is the smallest ``doc_id`` that links lead to.  Texts
     without words (NULL included) have fingerprint zero and are linked like any
-    other.  A row without an id takes part, but never names a component.
+    other.  A row without an id takes part, but never names a component.  ``root``
+    is a fingerprint that stands for the component.
     """
     rows = workspace.materialize(fingerprints(docs, words))
     smallest = workspace.materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest")))
@@ -192,8 +196,22 @@ def near_duplicates(
         "fingerprint", "smallest", F.coalesce("component", "fingerprint").alias("root")
     )
     named = grouped.groupBy("root").agg(F.min("smallest").alias("component_id"))
-    components = grouped.join(named, "root").select("fingerprint", "component_id")
-    return rows.join(components, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    components = grouped.join(named, "root").select("fingerprint", "component_id", "root")
+    return rows.join(components, "fingerprint").select("doc_id", "fingerprint", "component_id", "root")
+
+
+def one_per_group(docs: DataFrame) -> DataFrame:
+    """One document of each near-duplicate group, the one with the smallest id, with its own columns.
+
+    Of rows that repeat that id one stays.  A group of rows without ids keeps one of them.
+    """
+    groups = workspace.materialize(near_duplicates(docs))
+    chosen = groups.where("doc_id = component_id").select("doc_id").distinct()
+    named = docs.where("doc_id IS NOT NULL").join(chosen, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    nameless = groups.where("component_id IS NULL").select(F.col("root").alias("fingerprint")).distinct()
+    rows = docs.where("doc_id IS NULL").select(_fingerprint_of(SHINGLE_WORDS).alias("fingerprint"), F.struct("*").alias("doc"))
+    unnamed = rows.join(nameless, "fingerprint", "left_semi").dropDuplicates(["fingerprint"]).select("doc.*")
+    return named.select(docs.columns).union(unnamed)
 
 
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
