@@ -95,14 +95,21 @@ def multikey_order(columns: list[np.ndarray], small: int = 1 << 15) -> np.ndarra
 
 
 def _suffix_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    hashed = xxhash.xxh3_64_intdigest
     for batch in batches:
-        for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+        keys, wholes, spans = [], [], []
+        for text in batch["text"]:
             data = text.encode()
             key, first, last = chosen_suffixes(data)
-            hashed = xxhash.xxh3_64_intdigest
-            whole = [hashed(data[a : b + WINDOW]) for a, b in zip(first.tolist(), last.tolist(), strict=True)]
-            whole = np.array(whole, dtype=np.uint64).view(np.int64)
-            yield pd.DataFrame({"key": key, "whole": whole, "doc_id": doc_id, "span": first << 32 | last})
+            keys.append(key)
+            wholes += [hashed(data[a:b]) for a, b in zip(first.tolist(), (last + WINDOW).tolist(), strict=True)]
+            spans.append(first << 32 | last)
+        yield pd.DataFrame({
+            "key": np.concatenate(keys),
+            "whole": np.array(wholes, dtype=np.uint64).view(np.int64),
+            "doc_id": np.repeat(batch["doc_id"].to_numpy(np.int64), [key.size for key in keys]),
+            "span": np.concatenate(spans),
+        })
 
 
 def _repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -125,12 +132,12 @@ def _repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
+        rows = []
         for doc_id, text, keys, spans in zip(*(batch[c] for c in ("doc_id", "text", "keys", "spans")), strict=True):
             data = text.encode()
-            bounds = [(int(s) >> 32, (int(s) & 0xFFFFFFFF) + WINDOW) for s in spans]
-            yield pd.DataFrame(
-                {"key": keys, "doc_id": doc_id, "first": [a for a, _ in bounds], "bytes": [data[a:b] for a, b in bounds]}
-            )
+            for key, span in zip(keys.tolist(), spans.tolist(), strict=True):
+                rows.append((key, doc_id, span >> 32, data[span >> 32 : (span & 0xFFFFFFFF) + WINDOW]))
+        yield pd.DataFrame(rows, columns=["key", "doc_id", "first", "bytes"])
 
 
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -164,9 +171,12 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     buckets = suffixes.repartitionByRange("key", "whole", "doc_id", "span")
     told = workspace.materialize(buckets.mapInPandas(_repeats, "key long, doc_id long, span long, sure boolean"))
     unsure = told.where("NOT sure").distinct()
-    wanted = unsure.groupBy("doc_id").agg(F.collect_list("key").alias("keys"), F.collect_list("span").alias("spans"))
+    wanted = unsure.groupBy("doc_id").agg(F.collect_list(F.struct("key", "span")).alias("own"))
+    holding = texts.join(wanted, "doc_id").select(
+        "doc_id", "text", F.col("own.key").alias("keys"), F.col("own.span").alias("spans")
+    )
     pieces = workspace.materialize(
-        texts.join(wanted, "doc_id").mapInPandas(_cut_out, "key long, doc_id long, first long, bytes binary")
+        holding.mapInPandas(_cut_out, "key long, doc_id long, first long, bytes binary")
     )
     crowded = unsure.groupBy("key").count().where(F.col("count") > _CROWD)
     shares = F.coalesce(F.ceil(F.col("count") / _CROWD), F.lit(1)).cast("long")
