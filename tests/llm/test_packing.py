@@ -4,7 +4,7 @@ from array import array
 from collections import defaultdict
 
 import pytest
-from rows import ODD_TEXTS, documents, prose, write_documents
+from made_up import ODD_TEXTS, documents, prose, write_documents
 from tokenizers import Tokenizer
 
 from marquee.llm import packing

@@ -1,7 +1,7 @@
 import hashlib
 import re
 
-from rows import ODD_TEXTS, write_documents
+from made_up import ODD_TEXTS, write_documents
 
 from marquee.llm import pii
 

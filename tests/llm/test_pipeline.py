@@ -1,5 +1,5 @@
 import pytest
-from rows import ODD_TEXTS, documents, prose, write_documents
+from made_up import ODD_TEXTS, documents, prose, write_documents
 
 corpus_pipeline = pytest.importorskip("corpus_pipeline")
 

@@ -1,7 +1,7 @@
 import zlib
 
 import pytest
-from rows import ODD_TEXTS, documents, prose, write_documents
+from made_up import ODD_TEXTS, documents, prose, write_documents
 
 from marquee.llm import sharding
 

@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 import xxhash
-from rows import ODD_TEXTS, documents, prose, write_documents
+from made_up import ODD_TEXTS, documents, prose, write_documents
 
 from marquee.llm import simhash
 

@@ -2,7 +2,7 @@ import hashlib
 import random
 
 import numpy as np
-from rows import ODD_TEXTS, documents, prose, write_documents
+from made_up import ODD_TEXTS, documents, prose, write_documents
 
 from marquee.llm import suffixes
 
