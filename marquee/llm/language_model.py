@@ -73,8 +73,8 @@ class Mixer:
 
     def __init__(self, counts: list[int]):
         self.places, self.bits, self.lengths = codes(counts)
-        self.seen = np.zeros((3, 2, _SLOTS), dtype=np.float32)
-        self.weights = np.full((3, _GATES), 0.4)
+        self.seen = np.zeros((3, _SLOTS, 2), dtype=np.float32)
+        self.weights = np.full((3, _GATES), 0.4, dtype=np.float32)
         self.outcomes = np.zeros((2, _GATES * _STEPS))
 
     def decisions(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -100,14 +100,15 @@ class Mixer:
 
     def predict(self, slots: np.ndarray) -> tuple[np.ndarray, ...]:
         """Chance of a one-bit, and what it was mixed from: inputs, gates, first chance and its step."""
-        zeros, ones = (np.stack([self.seen[k, side][slots[k]] for k in range(3)]) for side in (0, 1))
-        inputs = np.log((ones + 0.4) / (zeros + 0.4))
-        gates = np.minimum(np.log2(1 + zeros[2] + ones[2]).astype(np.int64), _GATES - 1)
-        mix = np.clip((self.weights[:, gates] * inputs).sum(axis=0), -8, 8)
+        pairs = [self.seen[k].take(slots[k], axis=0) + np.float32(0.4) for k in range(3)]
+        inputs = [np.log(pair[:, 1] / pair[:, 0]) for pair in pairs]
+        gates = np.minimum(np.log2(pairs[2][:, 0] + pairs[2][:, 1] + np.float32(0.2)).astype(np.int64), _GATES - 1)
+        mix = np.clip(sum(self.weights[k][gates] * inputs[k] for k in range(3)), -8, 8)
         first = 1 / (1 + np.exp(-mix))
         steps = gates * _STEPS + np.rint(2 * mix + 16).astype(np.int64)
         # The correction starts as the chance itself and gives way to what was observed.
-        corrected = (self.outcomes[1][steps] + 20 * first) / (self.outcomes.sum(axis=0)[steps] + 20)
+        ones, both = self.outcomes[1].astype(np.float32), self.outcomes.sum(axis=0, dtype=np.float32)
+        corrected = (ones[steps] + 20 * first) / (both[steps] + 20)
         return np.clip((first + corrected) / 2, 1e-6, 1 - 1e-6), inputs, gates, first, steps
 
     def learn(self, texts: list[np.ndarray]) -> None:
@@ -117,29 +118,28 @@ class Mixer:
         often = np.bincount(gates, minlength=_GATES) + 1000
         for k in range(3):
             self.weights[k] += _RATE * np.bincount(gates, (bit - first) * inputs[k], _GATES) / often
-        for side in (0, 1):
-            at = bit == side
-            self.outcomes[side] += np.bincount(steps[at], minlength=_GATES * _STEPS)
-            for k in range(3):
-                self.seen[k, side] += np.bincount(slots[k][at], minlength=_SLOTS).astype(np.float32)
+        for k in range(3):
+            np.add.at(self.seen[k].reshape(-1), 2 * slots[k] + bit, np.float32(1))
+        self.outcomes += np.bincount(2 * steps + bit, minlength=self.outcomes.size).reshape(-1, 2).T
 
     def parts(self, weight: int) -> pd.DataFrame:
         """What was learned as rows that can be added up across tasks."""
         rows = []
-        for part, (zeros, ones) in enumerate([*self.seen, self.outcomes, (self.weights.ravel() * weight, np.full(3 * _GATES, weight))]):
+        for part, (zeros, ones) in enumerate([*self.seen.transpose(0, 2, 1), self.outcomes, (self.weights.ravel() * weight, np.full(3 * _GATES, weight))]):
             slot = np.flatnonzero((zeros != 0) | (ones != 0))
             rows.append(pd.DataFrame({"part": part, "slot": slot, "zeros": zeros[slot], "ones": ones[slot]}))
         return pd.concat(rows).astype({"part": "int32", "slot": "int32", "zeros": "float64", "ones": "float64"})
 
-    def add_up(self, rows: pd.DataFrame) -> None:
+    def add_up(self, part: np.ndarray, slot: np.ndarray, zeros: np.ndarray, ones: np.ndarray) -> None:
         """Take over the sums of all tasks' rows."""
-        for part, own in rows.groupby("part"):
-            slot, zeros, ones = (own[c].to_numpy() for c in ("slot", "zeros", "ones"))
-            if part == 4:
-                self.weights.reshape(-1)[slot] = zeros / ones
+        for k in range(5):
+            at = part == k
+            if k == 4:
+                self.weights.reshape(-1)[slot[at]] = zeros[at] / ones[at]
+            elif k == 3:
+                self.outcomes[:, slot[at]] = zeros[at], ones[at]
             else:
-                side = self.outcomes if part == 3 else self.seen[part]
-                side[0][slot], side[1][slot] = zeros, ones
+                self.seen[k, slot[at]] = np.stack([zeros[at], ones[at]], axis=1)
 
 
 def _blocks(batches: Iterator[pd.DataFrame], code: dict[bytes, int]) -> Iterator[tuple[list, list[list[bytes]], list[np.ndarray]]]:
@@ -189,7 +189,8 @@ def scored(docs: DataFrame, trains: str) -> DataFrame:
     training = rows.where("trained_on")
     vocabulary = workspace.materialize(word_counts(training))
     total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    held = {bytes(r[0]): r[1] for r in vocabulary.orderBy(F.desc("n"), "word").limit(HELD_WORDS).collect()}
+    frequent = vocabulary.orderBy(F.desc("n"), "word").limit(HELD_WORDS).toArrow()
+    held = dict(zip(frequent["word"].to_pylist(), frequent["n"].to_pylist(), strict=True))
     coded = [word for word in list(held)[:CODED_WORDS] if word != _END]
     code = {_END: 1} | {word: i + 2 for i, word in enumerate(coded)}
     counts = [held.get(word, 0) + 1 for word in code]
@@ -207,7 +208,10 @@ def scored(docs: DataFrame, trains: str) -> DataFrame:
 
     learned = training.select("text").mapInPandas(learn, "part int, slot int, zeros double, ones double")
     model = Mixer([rest, *counts])
-    model.add_up(learned.groupBy("part", "slot").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones")).where("ones + zeros <> 0").toPandas())
+    sums = learned.groupBy("part", "slot").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones")).where("zeros + ones <> 0")
+    # Single precision holds the counts and halves what the driver receives.
+    sums = sums.select(F.col("part").cast("byte"), "slot", F.col("zeros").cast("float"), F.col("ones").cast("float")).toArrow()
+    model.add_up(*(column.to_numpy() for column in sums.columns))
     shared = context.broadcast((model, held))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
