@@ -15,6 +15,8 @@ from marquee import workspace
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
+#: Parts into which each host's documents are dealt when verdicts are joined to them.
+HOST_PARTS = 64
 #: Shrunk share of failing documents from which a host is rejected.
 MAX_HOST_FAILURES = 0.8
 _SPACE = r"[\x20\x09-\x0D]+"
@@ -123,12 +125,14 @@ def host_verdicts(rows: DataFrame, max_failures: float = MAX_HOST_FAILURES) -> D
 def judged(docs: DataFrame, *carry: str | Column, max_failures: float = MAX_HOST_FAILURES) -> DataFrame:
     """Carried columns, measures, ``base_failed`` and ``kept`` for every row.
 
-    The measures are computed once and pinned.  Only rejected hosts are joined back,
-    so most documents, those of a dominant host too, find no partner.
+    The measures are computed once and pinned.  Only rejected hosts are joined back, once
+    for each part of their documents, so no task gets all documents of a dominant host.
     """
     rows = workspace.materialize(measured(docs, *carry))
-    rejected = host_verdicts(rows, max_failures).where("host_rejected").select("host", "host_rejected")
-    return rows.join(rejected, "host", "left").withColumn(
+    parts = F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))).alias("host_part")
+    rejected = host_verdicts(rows, max_failures).where("host_rejected").select("host", "host_rejected", parts)
+    dealt = rows.withColumn("host_part", (F.monotonically_increasing_id() % HOST_PARTS).cast("int"))
+    return dealt.join(rejected, ["host", "host_part"], "left").withColumn(
         "kept", ~F.col("base_failed") & F.col("host_rejected").isNull()
     )
 
