@@ -19,6 +19,29 @@ _PROBE = T.StructType(
 _OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"}
 
 
+def _with_open_text(kind: T.DataType) -> T.DataType:
+    """The type with text read as VARIANT, which remembers what JSON type a value had."""
+    if isinstance(kind, T.StringType):
+        return T.VariantType()
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_with_open_text(kind.elementType), kind.containsNull)
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _with_open_text(f.dataType), f.nullable) for f in kind.fields])
+    return kind
+
+
+def _only_text(value: Column, kind: T.DataType) -> Column:
+    """A value read with open text, where what was no JSON string becomes NULL."""
+    if _with_open_text(kind) == kind:
+        return value
+    if isinstance(kind, T.StringType):
+        return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
+    if isinstance(kind, T.ArrayType):
+        return F.transform(value, lambda item: _only_text(item, kind.elementType))
+    fields = [_only_text(value[f.name], f.dataType).alias(f.name) for f in kind.fields]
+    return F.when(value.isNotNull(), F.struct(*fields))
+
+
 def json_object(body: Column | str, schema: T.StructType) -> tuple[Column, Column]:
     """Parse ``body`` with ``schema``.
 
@@ -30,7 +53,7 @@ def json_object(body: Column | str, schema: T.StructType) -> tuple[Column, Colum
     object from text that is not an object at all.
     """
     body = F.col(body) if isinstance(body, str) else body
-    full = T.StructType(list(schema.fields) + [T.StructField(_CORRUPT, T.StringType())])
+    full = T.StructType(list(_with_open_text(schema).fields) + [T.StructField(_CORRUPT, T.StringType())])
     parsed = F.from_json(body, full, _OPTIONS)
     probe = F.from_json(body, _PROBE, _OPTIONS)
     # Empty or blank text parses to a NULL record rather than a corrupt one.
@@ -39,7 +62,7 @@ def json_object(body: Column | str, schema: T.StructType) -> tuple[Column, Colum
         .when(parsed[_CORRUPT].isNull(), F.lit(True))
         .otherwise(probe.isNotNull() & probe[_CORRUPT].isNull())
     )
-    fields = F.when(is_object, F.struct(*[parsed[f.name].alias(f.name) for f in schema.fields]))
+    fields = F.when(is_object, F.struct(*[_only_text(parsed[f.name], f.dataType).alias(f.name) for f in schema.fields]))
     return fields, is_object
 
 

@@ -172,10 +172,13 @@ def vote_average_model(
     scored for movies with fewer votes in their details or in gold.
     """
     folder = folder or fresh_folder(spark, "rating-model")
-    details = clean_details(latest_good_bodies(spark, root))
+    bodies = materialize(latest_good_bodies(spark, root))
     # Training passes over the data many times; parse the answers once.
-    features = materialize(rating_features(details))
-    model, _ = train_rating_model(features.where(F.col("vote_count") >= min_votes), folder)
+    features = materialize(rating_features(clean_details(bodies)))
+    # Cleaning fills missing ratings with 0; only ratings that were there are learned from.
+    rated = bodies.where(F.col("vote_average").isNotNull()).select("id")
+    voted = features.where(F.col("vote_count") >= min_votes).join(rated, "id", "left_semi")
+    model, _ = train_rating_model(voted, folder)
 
     gold_few = read_table(spark, root, "loaded_movies").where(F.col("vote_count") < min_votes).select("id")
     detail_few = features.where(F.col("vote_count") < min_votes).select("id")

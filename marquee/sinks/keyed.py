@@ -34,7 +34,9 @@ class KeyedTable:
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.schema = schema
-        self.buckets = buckets
+        # A table keeps the number of buckets it began with; attempt folders name it.
+        known = [attempt for attempt, _ in self.layout().values()]
+        self.buckets = int(known[0].rpartition("-")[2]) if known else buckets
 
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
@@ -114,6 +116,6 @@ class KeyedTable:
             match = term if match is None else match & term
         kept = before.join(keys, match, "left_anti")
         merged = kept.unionByName(batch)
-        attempt = f"{self.path}/version={version}/attempt={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        merged.write.partitionBy("bucket").parquet(attempt)
+        attempt = f"{self.path}/version={version}/attempt={time.time_ns():020d}-{uuid.uuid4().hex[:8]}-{self.buckets}"
+        merged.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(attempt)
         return version

@@ -3,6 +3,7 @@
 import datetime
 import urllib.parse
 
+from pyspark.sql import types as T
 
 from marquee import schemas
 from marquee.functions.dates import parse_iso_date, registry_date, stamp_date
@@ -77,3 +78,18 @@ def test_status_message_only_when_it_is_text(spark):
     ]
     got = [r[0] for r in one_column(spark, bodies).select(status_message("v")).collect()]
     assert got == ["Invalid API key"] + ["Unknown error"] * 5
+
+
+def test_text_fields_hold_only_json_strings(spark):
+    schema = T.StructType.fromDDL("title string, budget bigint, genres array<struct<name: string>>, part struct<name: string>")
+    bodies = [
+        '{"title": "x", "budget": 5, "genres": [{"name": "a"}, {"name": 7}], "part": {"name": "p"}}',
+        '{"title": 123, "genres": [], "part": {"name": [1]}}',
+        '{"title": {"a": 1}, "part": null}',
+    ]
+    fields, good = json_object("body", schema)
+    table = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
+    rows = [r.f for r in table.select("i", fields.alias("f"), good.alias("good")).where("good").orderBy("i").collect()]
+    assert [r.title for r in rows] == ["x", None, None]
+    assert [g.name for g in rows[0].genres] == ["a", None]
+    assert (rows[0].budget, rows[0].part.name, rows[1].part.name, rows[2].part) == (5, "p", None, None)

@@ -43,3 +43,13 @@ def test_only_touched_buckets_are_written(spark):
     assert len(layout[0][1]) == 16 and len(layout[1][1]) == 1
     got = dict((r.name, r.value) for r in t.read().collect())
     assert len(got) == 200 and got["n7"] == 700 and got["n8"] == 8
+
+
+def test_a_table_keeps_its_number_of_buckets(spark):
+    t = table(spark, buckets=16)
+    many = spark.createDataFrame([(f"n{i}", "y", i) for i in range(200)], SCHEMA)
+    t.upsert(many, version=0)
+    reopened = KeyedTable(spark, t.path, ["name", "year"], t.schema, buckets=4)
+    reopened.upsert(many, version=1)
+    assert reopened.buckets == 16
+    assert len(rows(reopened)) == 200
