@@ -90,17 +90,12 @@ def check_foreign_key(child: DataFrame, parent: DataFrame, child_key: str, paren
 def expand(df: DataFrame, count: str, chunk: int = 10_000) -> DataFrame:
     """Repeat each row ``count`` times (rows with a count below 1 vanish).
 
-    Counts up to ``chunk`` expand in place.  Larger counts are first cut into
-    chunks that are spread over tasks by a round-robin shuffle of the chunk
-    descriptors, so one hot key never builds a huge array or fills one task.
+    Counts are cut into pieces of up to ``chunk``, which are spread over tasks
+    before they expand, so one hot key never builds a huge array or fills one task.
     """
-    rows = df.where(F.col(count) >= 1)
-    small = rows.where(F.col(count) <= chunk)
-    small = small.select("*", F.explode(F.sequence(F.lit(1), F.col(count).cast("int"))).alias("_rep"))
-    large = rows.where(F.col(count) > chunk)
-    pieces = F.sequence(F.lit(0), ((F.col(count) - 1) / F.lit(chunk)).cast("long"))
+    last = ((F.col(count) - 1) / F.lit(chunk)).cast("long")
+    pieces = df.where(F.col(count) >= 1).select("*", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("_piece"))
     key = next(c for c in df.columns if c != count)
-    large = large.select("*", F.explode(pieces).alias("_piece")).repartition("_piece", key)
     size = F.least(F.lit(chunk).cast("long"), F.col(count) - F.col("_piece") * F.lit(chunk))
-    large = large.select("*", F.explode(F.sequence(F.lit(1), size.cast("int"))).alias("_rep")).drop("_piece")
-    return small.unionByName(large).drop("_rep", count)
+    spread = pieces.repartition("_piece", key)
+    return spread.select("*", F.explode(F.sequence(F.lit(1), size.cast("int"))).alias("_rep")).drop("_piece", "_rep", count)

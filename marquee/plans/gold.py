@@ -2,7 +2,7 @@
 
 Gold starts from the tables already loaded and only ever grows by appends:
 loaded rows win over the batch, one row per movie id, and a rerun of the same
-batch appends nothing.  Movies are appended before genre pairs, and genre pairs
+batch appends nothing and refuses the same rows.  Movies are appended before genre pairs, and genre pairs
 are derived from the batch's winners before the movie anti-join, so a run that
 stopped between the two appends is repaired by running it again.
 """
@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee import schemas
 from marquee.operators.gold import (
@@ -27,12 +28,14 @@ from marquee.operators.gold import (
     winners,
 )
 from marquee.plans.silver import read_bronze, silver_from_bronze
-from marquee.sinks.files import append_collection, read_newest, read_or_empty, write_version
+from marquee.sinks.files import append_collection, newest_version, read_newest, read_or_empty, write_version
 from marquee.sinks.jdbc import run_statement
 from marquee.sources.files import read_table, table_path
 from marquee.workspace import fresh_folder, materialize
 
 GENRES = "genre_ids"
+#: Name of the batch when all of bronze is loaded at once.
+WHOLE_BRONZE = "all"
 
 
 @dataclass(frozen=True)
@@ -40,8 +43,8 @@ class GoldTables:
     """The gold tables: an initial loaded snapshot plus the rows appended since.
 
     ``base_movies`` and ``base_genres`` are the tables as first loaded (never
-    modified); ``folder`` holds everything appended afterwards and the
-    rejected rows of each load.
+    modified); ``folder`` holds everything appended afterwards, marked with the
+    name of its batch, and one set of rejected rows for each batch.
     """
 
     folder: str
@@ -57,25 +60,35 @@ class GoldTables:
         )
 
     def _read(self, spark: SparkSession, base: str | None, appended: str, schema) -> DataFrame:
-        parts = read_or_empty(spark, f"{self.folder}/{appended}", schema)
+        marked = T.StructType([*schema.fields, T.StructField("batch", T.StringType())])
+        parts = read_or_empty(spark, f"{self.folder}/{appended}", marked)
         if base is None:
             return parts
-        return spark.read.schema(schema).parquet(base).unionByName(parts)
+        return spark.read.schema(marked).parquet(base).unionByName(parts)
 
-    def movies(self, spark: SparkSession) -> DataFrame:
-        return self._read(spark, self.base_movies, "movies", schemas.GOLD_MOVIES).select(*GOLD)
+    def movies(self, spark: SparkSession, *extra: str) -> DataFrame:
+        """Gold movies; ``extra`` may ask for ``batch``, which is NULL for rows of the initial snapshot."""
+        return self._read(spark, self.base_movies, "movies", schemas.GOLD_MOVIES).select(*GOLD, *extra)
 
-    def genres(self, spark: SparkSession) -> DataFrame:
-        return self._read(spark, self.base_genres, "movie_genres", schemas.GOLD_MOVIE_GENRES)
+    def genres(self, spark: SparkSession, *extra: str) -> DataFrame:
+        """Gold genre pairs, with ``extra`` as for movies."""
+        rows = self._read(spark, self.base_genres, "movie_genres", schemas.GOLD_MOVIE_GENRES)
+        return rows.select(*schemas.GOLD_MOVIE_GENRES.fieldNames(), *extra)
 
-    def append_movies(self, rows: DataFrame, pinned: bool = False) -> int:
-        return append_collection(rows.select(*GOLD), f"{self.folder}/movies", pinned)
+    def append_movies(self, rows: DataFrame, batch: str, pinned: bool = False) -> int:
+        return append_collection(rows.select(*GOLD, F.lit(batch).alias("batch")), f"{self.folder}/movies", pinned)
 
-    def append_genres(self, rows: DataFrame, pinned: bool = False) -> int:
-        return append_collection(rows.select("movie_id", "genre_id"), f"{self.folder}/movie_genres", pinned)
+    def append_genres(self, rows: DataFrame, batch: str, pinned: bool = False) -> int:
+        pairs = rows.select("movie_id", "genre_id", F.lit(batch).alias("batch"))
+        return append_collection(pairs, f"{self.folder}/movie_genres", pinned)
 
-    def write_rejects(self, rows: DataFrame, name: str) -> None:
-        rows.write.mode("append").parquet(f"{self.folder}/{name}_rejects")
+    def write_rejects(self, rows: DataFrame, name: str, batch: str) -> None:
+        """Set the rejected rows of a batch, in place of those an earlier run of it left."""
+        write_version(rows, f"{self.folder}/{name}_rejects/batch={batch}")
+
+    def rejects(self, spark: SparkSession, name: str, batch: str) -> DataFrame:
+        """What the newest load of a batch refused; ``name`` is ``movie`` or ``genre``."""
+        return spark.read.parquet(newest_version(spark, f"{self.folder}/{name}_rejects/batch={batch}"))
 
 
 def gold_versions(silver: DataFrame) -> DataFrame:
@@ -140,8 +153,10 @@ def plan_movie_load(
 
 def gold_movie_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Every silver occurrence the gold movies load refuses, with the reason."""
-    target = read_table(spark, root, "loaded_movies")
-    _, rejected, _ = plan_movie_load(silver_batch(spark, root), target)
+    silver = silver_batch(spark, root)
+    # Winners and rejected rows both derive from the versions; pinned, bronze is read once.
+    vers = materialize(gold_versions(silver))
+    _, rejected, _ = plan_movie_load(silver, read_table(spark, root, "loaded_movies"), vers)
     return _rejected_out(rejected)
 
 
@@ -149,38 +164,46 @@ def _rejected_out(rejected: DataFrame) -> DataFrame:
     return _gold_out(rejected, "bigint", ("reason",))
 
 
-def load_movies(silver: DataFrame, gold: GoldTables) -> tuple[DataFrame, DataFrame]:
+def load_movies(silver: DataFrame, gold: GoldTables, batch: str = WHOLE_BRONZE) -> tuple[DataFrame, DataFrame]:
     """Append the batch's accepted movies to gold and record the rejected rows.
 
     Returns ``(accepted, winners)``.  Both keep describing this load after
     the append: the winners derive from the pinned batch versions only, and
     the accepted rows (which depend on gold) are pinned before the append.
+
+    A rerun under the same ``batch`` name refuses the same rows as the first run:
+    winners that the batch itself appended before count as accepted, not as loaded.
     """
     spark = silver.sparkSession
     # Silver is reduced once to its distinct versions; winners, accepted and
     # rejected rows all derive from that pinned, much smaller table.
     vers = materialize(gold_versions(silver))
-    accepted, rejected, best = plan_movie_load(silver, gold.movies(spark), vers)
+    accepted, _, best = plan_movie_load(silver, gold.movies(spark), vers)
     accepted = materialize(_gold_out(accepted, "int"))
-    gold.write_rejects(_rejected_out(rejected), "movie")
-    gold.append_movies(accepted, pinned=True)
+    own = gold.movies(spark, "batch").where(F.col("batch") == batch).select(*GOLD)
+    standing = null_safe_join(own, best.select(*GOLD), GOLD, "left_semi").select("id")
+    _, rejected, _ = plan_movie_load(silver, gold.movies(spark).join(standing, "id", "left_anti"), vers)
+    gold.write_rejects(_rejected_out(rejected), "movie", batch)
+    gold.append_movies(accepted, batch, pinned=True)
     return accepted, best
 
 
-def load_genres(best: DataFrame, gold: GoldTables) -> DataFrame:
+def load_genres(best: DataFrame, gold: GoldTables, batch: str = WHOLE_BRONZE) -> DataFrame:
     """Append the new genre pairs of the batch winners, after the movie key check.
 
     Pairs whose movie is not in gold movies are rejected as orphans; pairs
-    already in gold are skipped (and recorded as such), so a rerun after a
-    partial load adds only what is missing.  Returns the appended pairs.
+    already in gold are skipped (and recorded as such, unless this batch itself
+    appended them), so a rerun after a partial load adds only what is missing.
+    Returns the appended pairs.
     """
     spark = best.sparkSession
     pairs = bridge_movie_genres(best).withColumn("genre_id", F.col("genre_id").cast("int"))
     valid, _ = check_foreign_key(pairs, gold.movies(spark), "movie_id", "id")
-    gold.write_rejects(genre_rejects(best, gold.movies(spark), gold.genres(spark)), "genre")
+    others = gold.genres(spark, "batch").where(~F.col("batch").eqNullSafe(batch))
+    gold.write_rejects(genre_rejects(best, gold.movies(spark), others), "genre", batch)
     new_pairs = valid.join(gold.genres(spark), ["movie_id", "genre_id"], "left_anti")
     new_pairs = materialize(new_pairs)
-    gold.append_genres(new_pairs, pinned=True)
+    gold.append_genres(new_pairs, batch, pinned=True)
     return new_pairs
 
 
@@ -218,7 +241,8 @@ def gold_genre_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Genre pairs of the batch winners that the gold bridge load would refuse, with the reason."""
     silver = silver_batch(spark, root)
     target = read_table(spark, root, "loaded_movies")
-    accepted, _, best = plan_movie_load(silver, target)
+    vers = materialize(gold_versions(silver))
+    accepted, _, best = plan_movie_load(silver, target, vers)
     movies = target.select("id").unionByName(accepted.select("id"))
     return genre_rejects(best, movies, read_table(spark, root, "loaded_movie_genres"))
 

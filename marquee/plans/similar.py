@@ -2,16 +2,14 @@
 
 Names are compared on their normalised form (edge white space trimmed, fully
 case-folded) by the Jaccard similarity of their sets of 3-character
-substrings.  Comparing every pair is quadratic, so candidate pairs come from
-MinHash locality-sensitive hashing: ``bands`` signatures of ``rows`` minimum
-hashes each, computed with Spark's ``xxhash64`` inside array expressions.  Two
-forms become candidates when one band signature agrees; every candidate is
-then checked with the exact similarity, so no pair below the threshold is
-returned.  With 20 bands of 5 rows a pair of similarity 0.8 is missed with
-probability 3e-4, one of 0.9 with probability 2e-8.
+substrings.  Comparing every pair is quadratic, so only forms that share two of
+their rarest grams are compared: similar sets have so many grams in common that
+two of those must stand among the first few of either set, in any fixed order of
+grams.  No pair at the threshold is missed, and ordering by rarity keeps apart
+the many titles that only share common grams.
 
 Names sharing one normalised form are identical for this measure; they are
-paired directly, and the hashing works on distinct forms only.
+paired directly, and the search works on distinct forms only.
 """
 
 from __future__ import annotations
@@ -21,6 +19,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.text import casefold, strip_unicode
 from marquee.sources.files import read_table
+from marquee.workspace import materialize
 
 GRAM = 3
 
@@ -37,36 +36,51 @@ def jaccard(a, b) -> F.Column:
     return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
 
 
-def minhash_bands(grams, bands: int, rows: int) -> F.Column:
-    """``bands`` band signatures, each a hash of ``rows`` seeded minimum gram hashes."""
-    seeds = F.sequence(F.lit(0), F.lit(bands * rows - 1))
-    mins = F.transform(seeds, lambda s: F.array_min(F.transform(grams, lambda g: F.xxhash64(s, g))))
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(bands - 1)),
-        lambda b: F.xxhash64(b, F.slice(mins, b * rows + 1, rows)),
+def rare_gram_pairs(forms: DataFrame, threshold: float) -> DataFrame:
+    """``(id, size, pair)``: hashes of all pairs among the rarest grams of each form.
+
+    A set of n grams shares at least ``threshold * n`` with any similar one, so it
+    can lack at most the rest: that many grams and two more hold two common ones.
+    A single gram pairs with itself.
+    """
+    grams = forms.select("id", F.explode("grams").alias("gram"))
+    counts = grams.groupBy("gram").count()
+    by_rarity = F.array_sort(F.collect_list(F.struct("count", "gram")))["gram"]
+    ordered = grams.join(counts, "gram").groupBy("id").agg(by_rarity.alias("grams"))
+    n = F.size("grams")
+    # The small term keeps rounding from asking for one common gram too many.
+    first = F.slice("grams", F.lit(1), (n - F.ceil(n * F.lit(threshold) - F.lit(1e-6)) + 2).cast("int"))
+    pairs = F.flatten(
+        F.transform(first, lambda g, i: F.transform(F.slice(first, i + 2, F.size(first)), lambda h: F.xxhash64(g, h)))
     )
+    alone = F.array(F.xxhash64(F.get("grams", F.lit(0))))
+    return ordered.select("id", n.alias("size"), F.explode(F.when(n == 1, alone).otherwise(pairs)).alias("pair"))
 
 
-def near_duplicate_pairs(
-    names: DataFrame, threshold: float = 0.8, bands: int = 20, rows: int = 5
-) -> DataFrame:
-    """Pairs ``name_a < name_b`` of distinct names whose gram-set similarity is at least ``threshold``."""
+def near_duplicate_pairs(names: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """All pairs ``name_a < name_b`` of distinct names whose gram-set similarity is at least ``threshold``."""
+    if not 0.5 < threshold <= 1:
+        raise ValueError("the threshold must be above 0.5 and at most 1")
     named = names.where(F.col("name").isNotNull()).select("name").distinct()
     named = named.withColumn("form", casefold(strip_unicode("name")))
-    forms = named.select("form").distinct().withColumn("grams", gram_set(F.col("form")))
-
-    signatures = forms.select("form", "grams", F.posexplode(minhash_bands(F.col("grams"), bands, rows)).alias("band", "sig"))
-    left = signatures.select(F.col("form").alias("form_a"), F.col("grams").alias("grams_a"), "band", "sig")
-    right = signatures.select(F.col("form").alias("form_b"), F.col("grams").alias("grams_b"), "band", "sig")
+    # Pinned, so that the ids stay the same wherever the forms are read.
+    forms = materialize(
+        named.select("form").distinct().select(F.monotonically_increasing_id().alias("id"), "form", gram_set(F.col("form")).alias("grams"))
+    )
+    keys = materialize(rare_gram_pairs(forms, threshold))
+    left = keys.select(F.col("id").alias("id_a"), F.col("size").alias("size_a"), "pair")
+    right = keys.select(F.col("id").alias("id_b"), F.col("size").alias("size_b"), "pair")
+    close_sizes = F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * F.lit(threshold) - F.lit(1e-6)
     candidates = (
-        left.join(right, ["band", "sig"])
-        .where(F.col("form_a") < F.col("form_b"))
-        .select("form_a", "form_b", "grams_a", "grams_b")
-        .dropDuplicates(["form_a", "form_b"])
+        left.join(right, "pair").where((F.col("id_a") < F.col("id_b")) & close_sizes).select("id_a", "id_b").distinct()
+    )
+    form_a, form_b = (forms.select(*(F.col(c).alias(f"{c}_{side}") for c in forms.columns)) for side in "ab")
+    similar_forms = (
+        candidates.join(form_a, "id_a")
+        .join(form_b, "id_b")
+        .select("form_a", "form_b", jaccard(F.col("grams_a"), F.col("grams_b")).alias("similarity"))
+        .where(F.col("similarity") >= F.lit(threshold))
     )
-    similar_forms = candidates.select(
-        "form_a", "form_b", jaccard(F.col("grams_a"), F.col("grams_b")).alias("similarity")
-    ).where(F.col("similarity") >= F.lit(threshold))
 
     a = named.select(F.col("name").alias("name_a"), F.col("form").alias("form_a"))
     b = named.select(F.col("name").alias("name_b"), F.col("form").alias("form_b"))

@@ -4,6 +4,7 @@ import tempfile
 
 from marquee.operators.gold import GOLD
 from marquee.plans.gold import (
+    WHOLE_BRONZE,
     GoldTables,
     gold_movies_merge,
     load_genres,
@@ -59,7 +60,7 @@ def test_appended_plus_refused_genre_pairs_are_all_winner_pairs(spark, sf001):
     gold = GoldTables.starting_from(spark, sf001, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/gold")
     _, best = load_movies(silver_batch(spark, sf001), gold)
     appended = load_genres(best, gold)
-    refused = spark.read.parquet(f"{gold.folder}/genre_rejects")
+    refused = gold.rejects(spark, "genre", WHOLE_BRONZE)
     pairs = bridge_movie_genres(best).selectExpr("movie_id", "CAST(genre_id AS INT) AS genre_id")
     together = appended.select("movie_id", "genre_id").unionByName(refused.select("movie_id", "genre_id"))
     assert frame_rows(together) == frame_rows(pairs)

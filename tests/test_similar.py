@@ -28,14 +28,8 @@ def brute_force(names, threshold=0.8):
 
 def check(got_rows, expected):
     got = {(r.name_a, r.name_b): r.similarity for r in got_rows}
-    assert all(a < b for a, b in got)
-    assert all(s >= 0.8 for s in got.values())
-    for pair, sim in got.items():
-        assert pair in expected and sim == pytest.approx(expected[pair])
-    high = [p for p, s in expected.items() if s >= 0.9]
-    assert all(p in got for p in high)
-    mid = [p for p, s in expected.items() if s < 0.9]
-    assert sum(p in got for p in mid) >= 0.95 * len(mid)
+    assert len(got) == len(got_rows)
+    assert got == pytest.approx(expected)
 
 
 def test_hand_built_variants(spark):
@@ -46,6 +40,14 @@ def test_hand_built_variants(spark):
     check(near_duplicate_pairs(df).collect(), brute_force(names))
 
 
+def test_titles_that_share_most_grams(spark):
+    # Made-up series titles: all share their long beginning, some differ in one letter only.
+    names = [f"The Chronicles of the Northern Harbour {word}{n}" for n in range(40) for word in ("Part ", "Return of the King ", "")]
+    names += ["aaaa", "aaaaa", "aaab", "abcd", "abcde", "abcdefgh", "abcdefghi"]
+    df = spark.createDataFrame([(n,) for n in names], "name string")
+    check(near_duplicate_pairs(df).collect(), brute_force(names))
+
+
 def test_registry_names_match_brute_force(spark, sf001):
     names = [r.name for r in read_table(spark, sf001, "name_registry").select("name").distinct().collect()]
     check(title_near_duplicates(spark, sf001).collect(), brute_force(names))
