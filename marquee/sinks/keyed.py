@@ -1,16 +1,15 @@
 """Tables kept current by key, upserted one version at a time.
 
-Parquet files cannot be updated in place.  A keyed table spreads its rows over
-``buckets`` by a hash of the key and writes each upsert as a new version
-folder holding only the buckets the batch touches::
+Parquet files cannot be updated in place.  A keyed table writes each upsert as
+it comes, so an upsert costs the size of its batch and not of the table::
 
-    <path>/version=N/attempt=A/bucket=B/part-*.parquet
+    <path>/version=N/attempt=A/part-*.parquet        the rows of one upsert
+    <path>/version=N/attempt=A-whole/part-*.parquet  the whole table as of N
 
-A reader takes, for every bucket, its newest complete version.  An upsert
-therefore costs the size of the touched buckets, not of the table.  Each
-attempt at a version is written to its own folder and recomputed from the
-versions before it, so a retried micro-batch neither deletes anything nor
-applies a batch twice.
+A reader takes each key's row of the newest version, starting from the last
+whole table.  ``compact`` writes one, which keeps reads short.  Each attempt at
+a version has its own folder and the newest complete one counts, so a retried
+micro-batch neither deletes anything nor applies a batch twice.
 """
 
 from __future__ import annotations
@@ -25,97 +24,85 @@ from pyspark.sql import types as T
 
 from marquee.sinks.files import path_exists
 
+_WHOLE = "-whole"
+
 
 class KeyedTable:
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType, buckets: int = 64
-    ):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.schema = schema
-        # A table keeps the number of buckets it began with; attempt folders name it.
-        known = [attempt for attempt, _ in self.layout().values()]
-        self.buckets = int(known[0].rpartition("-")[2]) if known else buckets
 
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        return jvm, root, root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
-    def layout(self) -> dict[int, tuple[str, list[int]]]:
-        """Complete versions: the chosen attempt folder and the buckets it wrote."""
+    def attempts(self) -> dict[int, str]:
+        """Each version with a complete attempt, and the folder of its newest one."""
         if not path_exists(self.spark, self.path):
             return {}
-        jvm, root, fs = self._fs()
-        found: dict[int, tuple[str, list[int]]] = {}
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if not name.startswith("version="):
-                continue
-            complete = [
-                a.getPath()
-                for a in fs.listStatus(status.getPath())
-                if a.getPath().getName().startswith("attempt=")
-                and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS"))
-            ]
-            if not complete:
-                continue
-            chosen = max(complete, key=lambda p: p.getName())
-            written = [
-                int(b.getPath().getName().split("=", 1)[1])
-                for b in fs.listStatus(chosen)
-                if b.getPath().getName().startswith("bucket=")
-            ]
-            found[int(name.split("=", 1)[1])] = (f"{self.path}/{name}/{chosen.getName()}", written)
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        found: dict[int, str] = {}
+        for done in fs.globStatus(jvm.org.apache.hadoop.fs.Path(root, "version=*/attempt=*/_SUCCESS")):
+            attempt = done.getPath().getParent()
+            version = int(attempt.getParent().getName().split("=", 1)[1])
+            folder = f"{self.path}/{attempt.getParent().getName()}/{attempt.getName()}"
+            found[version] = max(folder, found.get(version, ""))
         return found
 
     def versions(self) -> list[int]:
-        return sorted(self.layout())
-
-    def _current_paths(self, before: int | None, only: set[int] | None = None) -> list[str]:
-        newest: dict[int, str] = {}
-        for version, (attempt, written) in sorted(self.layout().items()):
-            if before is not None and version >= before:
-                continue
-            for bucket in written:
-                newest[bucket] = attempt
-        return [f"{a}/bucket={b}" for b, a in sorted(newest.items()) if only is None or b in only]
-
-    def _read_paths(self, paths: list[str]) -> DataFrame:
-        if not paths:
+        return sorted(self.attempts())
+
+    def _changes(self, before: int | None) -> list[str]:
+        """Folders a reader needs, oldest first: the last whole table and the upserts since."""
+        folders = [a for v, a in sorted(self.attempts().items()) if before is None or v < before]
+        whole = [i for i, folder in enumerate(folders) if folder.endswith(_WHOLE)]
+        return folders[whole[-1] :] if whole else folders
+
+    def _current(self, folders: list[str], only: DataFrame | None = None) -> DataFrame:
+        if not folders:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        stored = T.StructType([*self.schema.fields, T.StructField("version", T.IntegerType())])
+        rows = self.spark.read.schema(stored).option("basePath", self.path).parquet(*folders)
+        if only is not None:
+            wanted = only.select(*[F.col(k).alias(f"_k_{k}") for k in self.keys]).distinct()
+            match = F.lit(True)
+            for k in self.keys:
+                match = match & F.col(k).eqNullSafe(F.col(f"_k_{k}"))
+            rows = rows.join(wanted, match, "left_semi")
+        names = self.schema.fieldNames()
+        if len(folders) == 1:
+            return rows.select(*names)
+        others = [F.col(c) for c in names if c not in self.keys]
+        newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*others), "version").alias("_row"))
+        return newest.select(*[c if c in self.keys else F.col("_row")[c].alias(c) for c in names])
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of ``version`` (default: newest); empty before the first upsert."""
-        return self._read_paths(self._current_paths(None if version is None else version + 1))
+        return self._current(self._changes(None if version is None else version + 1))
 
     def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """Rows whose key is among ``keys`` (versions below ``before``), reading only their buckets."""
-        touched = {r[0] for r in keys.select(self._bucket()).distinct().collect()}
-        found = self._read_paths(self._current_paths(before, touched))
-        return found.join(keys.select(*self.keys).distinct(), self.keys, "left_semi")
+        """Rows whose key is among ``keys``, as of the versions below ``before``."""
+        return self._current(self._changes(before), keys)
 
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+    def _write(self, rows: DataFrame, version: int, ending: str = "") -> None:
+        attempt = f"{self.path}/version={version}/attempt={time.time_ns():020d}-{uuid.uuid4().hex[:8]}{ending}"
+        rows.select(*self.schema.fieldNames()).hint("rebalance").write.parquet(attempt)
 
     def upsert(self, batch: DataFrame, version: int | None = None) -> int:
-        """Replace rows of the batch's keys and add new keys, as version ``version``."""
+        """Replace rows of the batch's keys and add new keys, as version ``version``.
+
+        The batch has one row per key; only its rows are written.
+        """
         if version is None:
-            known = self.versions()
-            version = known[-1] + 1 if known else 0
-        batch = batch.select(*self.schema.fieldNames()).withColumn("bucket", self._bucket())
-        # The touched bucket numbers: at most ``buckets`` small integers.
-        touched = {r[0] for r in batch.select("bucket").distinct().collect()}
-        before = self._read_paths(self._current_paths(version, touched)).withColumn("bucket", self._bucket())
-        keys = batch.select(*[F.col(k).alias(f"_k_{k}") for k in self.keys]).distinct()
-        match = None
-        for k in self.keys:
-            term = before[k].eqNullSafe(keys[f"_k_{k}"])
-            match = term if match is None else match & term
-        kept = before.join(keys, match, "left_anti")
-        merged = kept.unionByName(batch)
-        attempt = f"{self.path}/version={version}/attempt={time.time_ns():020d}-{uuid.uuid4().hex[:8]}-{self.buckets}"
-        merged.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(attempt)
+            version = max(self.versions(), default=-1) + 1
+        self._write(batch, version)
         return version
+
+    def compact(self, after: int = 1) -> bool:
+        """Write the whole table as of its newest version, if ``after`` upserts or more came since the last time."""
+        folders = self._changes(None)
+        since = sum(not folder.endswith(_WHOLE) for folder in folders)
+        if since < max(after, 1):
+            return False
+        self._write(self._current(folders), max(self.versions()), _WHOLE)
+        return True

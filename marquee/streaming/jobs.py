@@ -22,11 +22,14 @@ from marquee.functions.dates import parse_iso_date, registry_date
 from marquee.functions.json import json_object
 from marquee.plans.search import with_results
 from marquee.plans.silver import clean_movies
+from marquee.sinks.files import read_newest, write_version
 from marquee.sinks.keyed import KeyedTable
 from marquee.sinks.versioned import PartitionVersions
 from marquee.sources.files import stream_table
 from marquee.workspace import fresh_folder, materialize
 
+#: Upserts after which a finished run writes a keyed table out whole.
+COMPACT_AFTER = 20
 VOTES = T.StructType([T.StructField("vote_count", T.LongType()), T.StructField("popularity", T.DoubleType())])
 
 
@@ -51,6 +54,7 @@ def run_into(
         .start()
     )
     query.awaitTermination()
+    table.compact(COMPACT_AFTER)
 
 
 def _table_schema(df: DataFrame) -> T.StructType:
@@ -129,6 +133,7 @@ LOOKUP_KEY = ["crawl_date", "query"]
 #: Sub-parts per release month for continuous silver: more spreads a busy month
 #: over more, smaller rewrites; fewer means fewer files for small tables.
 ROW_BUCKETS = 16
+BUCKETS = T.StructType([T.StructField("row_buckets", T.IntegerType())])
 
 
 def row_part(buckets: int = ROW_BUCKETS) -> Column:
@@ -192,11 +197,19 @@ def search_stream_silver(
             T.StructField("parts", T.ArrayType(T.IntegerType())),
         ]
     )
+    # Stored rows stay in the parts they were dealt to, so a folder keeps the number it began with.
+    known = read_newest(spark, f"{folder}/row_buckets", BUCKETS).first()
+    if known is None:
+        write_version(spark.createDataFrame([(row_buckets,)], BUCKETS), f"{folder}/row_buckets")
+    else:
+        row_buckets = known.row_buckets
     lookups = KeyedTable(spark, f"{folder}/lookups", LOOKUP_KEY, lookup_schema)
     store = PartitionVersions(spark, f"{folder}/rows", row_schema)
     silver = PartitionVersions(spark, f"{folder}/silver", schemas.SILVER)
 
     def apply(batch: DataFrame, epoch: int) -> None:
+        # Pinned, so that the steps below do not run the stateful part again.
+        batch = materialize(batch)
         fresh = materialize(movie_rows(batch, row_buckets))
         keys = batch.select(*LOOKUP_KEY).distinct()
         before = lookups.lookup(keys, before=epoch)
@@ -223,4 +236,5 @@ def search_stream_silver(
         .start()
     )
     query.awaitTermination()
+    lookups.compact(COMPACT_AFTER)
     return silver.read().select(*schemas.SILVER_FIELDS)

@@ -74,5 +74,6 @@ def test_search_silver_restart_drops_rows_of_superseded_answers(spark, sf001):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/job"
     search_stream_silver(spark, root, folder=out)
     ordered.where("_late").drop("_late").write.mode("append").parquet(table)
-    resumed = frame_rows(search_stream_silver(spark, root, folder=out))
+    # Another number of parts than the folder began with must not lose or repeat rows.
+    resumed = frame_rows(search_stream_silver(spark, root, folder=out, row_buckets=5))
     assert resumed == frame_rows(silver_from_search_responses(spark, sf001))
