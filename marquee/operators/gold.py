@@ -39,8 +39,8 @@ def versions(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("n"))
 
 
-def winners(rows: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """One row per id: highest vote count, then highest popularity, then smallest remaining columns.
+def winners(rows: DataFrame, extra: Sequence[str] = (), per: Sequence[str] = ()) -> DataFrame:
+    """One row per id (and value of the ``per`` columns): highest vote count, then highest popularity, then smallest remaining columns.
 
     NULL sorts lowest among the remaining columns and text compares by code
     point.  ``extra`` columns (such as ``genre_ids``) break any tie left after
@@ -54,14 +54,15 @@ def winners(rows: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
         *[F.col(c) for c in extra],
     )
     carried = F.struct(F.col("vote_count"), F.col("popularity"))
-    best = rows.groupBy("id").agg(F.min(F.struct(key.alias("k"), carried.alias("c"))).alias("w"))
+    best = rows.groupBy("id", *per).agg(F.min(F.struct(key.alias("k"), carried.alias("c"))).alias("w"))
     return best.select(
         "id",
+        *per,
         *[F.col(f"w.k.{c}").alias(c) for c in TIE_BREAK],
         *[F.col(f"w.k.{c}").alias(c) for c in extra],
         F.col("w.c.vote_count").alias("vote_count"),
         F.col("w.c.popularity").alias("popularity"),
-    ).select(*GOLD, *extra)
+    ).select(*GOLD, *extra, *per)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
