@@ -23,6 +23,8 @@ from marquee.plans import (
     details,
     feed,
     gold,
+    history,
+    incremental,
     listing,
     models,
     registry,
@@ -95,6 +97,13 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         catalog.movie_change_log,
         models.genre_from_overview_model,
         models.vote_average_model,
+        history.movie_layer_trace,
+        history.movie_history,
+        history.movie_master_build,
+        history.response_field_profile,
+        history.chart_movie_links,
+        incremental.silver_incremental_build,
+        listing.chart_stays,
         daily.medallion_daily_run,
         daily.search_bronze_land,
         daily.daily_run_resume,
