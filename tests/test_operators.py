@@ -9,12 +9,15 @@ from marquee.operators.clean import (
     dedup_rows,
     drop_incomplete_rows,
     drop_missing_required,
+    fill_boolean_false,
     fill_by_type,
+    fill_date_sentinel,
     fill_default_map,
     fill_empty_arrays,
     fill_numeric_zero,
+    fill_text_defaults,
 )
-from marquee.operators.gold import bridge_movie_genres, expand, winners
+from marquee.operators.gold import bridge_movie_genres, check_foreign_key, column_violation, expand, winners
 from marquee.operators.latest import latest_per_key
 from marquee.operators.reshape import explode_results, normalize_column_names
 from marquee.plans.registry import find_documents
@@ -125,3 +128,23 @@ def test_find_documents_is_null_safe_and_checks_the_query(spark):
         find_documents(df, [("year", "2024")])
     with pytest.raises(KeyError):
         find_documents(df, {"Year": "2024"})
+
+
+def test_only_null_text_booleans_and_dates_take_their_defaults(spark):
+    df = spark.createDataFrame([(None, None, None), ("", True, "soon"), ("x", False, "")], "t string, b boolean, d string")
+    out = fill_date_sentinel(fill_boolean_false(fill_text_defaults(df, {"t": "none"}), ["b"]), "d", "1900-01-01")
+    assert [tuple(r) for r in out.collect()] == [("none", False, "1900-01-01"), ("", True, "soon"), ("x", False, "")]
+
+
+def test_column_rules_allow_ten_characters_of_language(spark):
+    rows = [("a", "é" * 10), ("a", "é" * 11), ("a", None), (None, "x" * 11)]
+    df = spark.createDataFrame(rows, "title string, original_language string")
+    assert [r[0] for r in df.select(column_violation()).collect()] == [None, "language_too_long", None, "title_null"]
+
+
+def test_foreign_key_check_splits_off_orphans(spark):
+    pairs = spark.createDataFrame([(1, 7), (1, 7), (2, 7), (None, 8)], "movie_id bigint, genre_id int")
+    movies = spark.createDataFrame([(1,), (1,), (3,)], "id bigint")
+    valid, orphans = check_foreign_key(pairs, movies, "movie_id", "id")
+    assert [tuple(r) for r in valid.collect()] == [(1, 7), (1, 7)]
+    assert sorted((tuple(r) for r in orphans.collect()), key=str) == [(2, 7), (None, 8)]
