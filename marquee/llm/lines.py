@@ -14,10 +14,15 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee import workspace
 from marquee.shipping import ship_by_value
 
 MIN_CHARS = 20
 MIN_DOCUMENTS = 3
+#: A line is crowded if it has more than one in so many of the places where shared lines stand.
+CROWDED_ONE_IN = 1000
+#: Parts into which the documents of a crowded line are dealt.
+LINE_PARTS = 64
 _SPACE = b" \t\n\x0b\x0c\r"
 
 
@@ -46,16 +51,26 @@ def shared_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_chars:
 
     A line found in ``min_documents`` documents stays only in the one with the
     largest id.  The distinct count is spread by line and document before it is
-    summed by line, so a line that every document holds loads no single task.
+    summed by line, and the documents of a crowded line are dealt into parts before
+    its verdict is joined to them, so a line that every document holds loads no
+    single task.
     """
     keys = line_keys(docs, min_chars)
-    shared = (
+    shared = workspace.materialize(
         keys.groupBy("line_key")
         .agg(F.count_distinct("doc_id").alias("n"), F.max("doc_id").alias("keeper"))
         .where(F.col("n") >= min_documents)
-        .drop("n")
     )
-    losing = keys.join(shared, "line_key").where(F.col("doc_id") < F.col("keeper"))
+    places = shared.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    is_crowded = F.col("n") * CROWDED_ONE_IN > places
+    # Fewer than CROWDED_ONE_IN lines can be crowded, however large the corpus.
+    crowded = F.broadcast(shared.where(is_crowded).select("line_key", F.lit(LINE_PARTS).alias("parts")))
+    dealt = keys.join(crowded, "line_key", "left").withColumn(
+        "part", F.coalesce(F.pmod(F.xxhash64("doc_id"), "parts"), F.lit(0)).cast("int")
+    )
+    parts = F.when(is_crowded, F.sequence(F.lit(0), F.lit(LINE_PARTS - 1))).otherwise(F.array(F.lit(0)))
+    verdicts = shared.select("line_key", "keeper", F.explode(parts).alias("part"))
+    losing = dealt.join(verdicts, ["line_key", "part"]).where(F.col("doc_id") < F.col("keeper"))
     return losing.groupBy("doc_id").agg(F.collect_set("line_key").alias("dropped"))
 
 

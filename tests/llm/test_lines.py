@@ -1,6 +1,7 @@
 import hashlib
 from collections import defaultdict
 
+import pytest
 from made_up import ODD_TEXTS, documents, prose, write_documents
 
 from marquee.llm import lines
@@ -27,7 +28,10 @@ def expected(texts):
     return out
 
 
-def test_matches_plain_python(spark, tmp_path):
+@pytest.mark.parametrize("crowded_one_in", [1000, 4, 1])
+def test_matches_plain_python(spark, tmp_path, monkeypatch, crowded_one_in):
+    """Whether all, some or none of the shared lines count as crowded."""
+    monkeypatch.setattr(lines, "CROWDED_ONE_IN", crowded_one_in)
     shared = ["All rights reserved by nobody.", "  all RIGHTS reserved by nobody.\t", "äöüäöüäöüäöüäöüäöüä", "äöüäöüäöüäöüäöüäöüäöÜ"]
     texts = [*ODD_TEXTS]
     for i in range(12):
