@@ -13,12 +13,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _CORRUPT = "_corrupt_record"
-_PROBE = T.StructType(
-    [T.StructField("__never_a_key__", T.StringType()), T.StructField(_CORRUPT, T.StringType())]
-)
 _OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"}
 
 
+
+def _alone(body: Column, fields: list[T.StructField]) -> tuple[Column, Column]:
+    """``(object, clean)``: the body as the only item of a list, and whether all of it parsed.
+
+    Inside a list, text before or after the object is an error; on its own the
+    parser would stop at the end of the object and ignore the rest.
+    """
+    listed = T.StructType([T.StructField("items", T.ArrayType(T.StructType(fields))), T.StructField(_CORRUPT, T.StringType())])
+    parsed = F.from_json(F.concat(F.lit('{"items":['), body, F.lit("]}")), listed, _OPTIONS)
+    only = F.when(F.size(parsed["items"]) == 1, F.get(parsed["items"], F.lit(0)))
+    return only, parsed[_CORRUPT].isNull()
+
 def _with_open_text(kind: T.DataType) -> T.DataType:
     """The type with text read as VARIANT, which remembers what JSON type a value had."""
     if isinstance(kind, T.StringType):
@@ -53,14 +62,10 @@ def json_object(body: Column | str, schema: T.StructType) -> tuple[Column, Colum
     object from text that is not an object at all.
     """
     body = F.col(body) if isinstance(body, str) else body
-    full = T.StructType(list(_with_open_text(schema).fields) + [T.StructField(_CORRUPT, T.StringType())])
-    parsed = F.from_json(body, full, _OPTIONS)
-    probe = F.from_json(body, _PROBE, _OPTIONS)
-    # Empty or blank text parses to a NULL record rather than a corrupt one.
+    parsed, clean = _alone(body, list(_with_open_text(schema).fields))
+    probed, well_formed = _alone(body, [T.StructField("__never_a_key__", T.StringType())])
     is_object = (
-        F.when(body.isNull() | parsed.isNull(), F.lit(False))
-        .when(parsed[_CORRUPT].isNull(), F.lit(True))
-        .otherwise(probe.isNotNull() & probe[_CORRUPT].isNull())
+        F.when(body.isNull(), F.lit(False)).when(clean, parsed.isNotNull()).otherwise(probed.isNotNull() & well_formed)
     )
     fields = F.when(is_object, F.struct(*[_only_text(parsed[f.name], f.dataType).alias(f.name) for f in schema.fields]))
     return fields, is_object

@@ -58,10 +58,14 @@ def test_json_object_tells_objects_from_other_text(spark):
         "   ",
         "null",
         '"text"',
+        '{"results": []} trailing',
+        '{"results": []} {"results": []}',
+        '{"results": []}, {"results": []}',
+        '{"results": []}, "page": 1',
     ]
     fields, is_object = json_object("v", schemas.SEARCH_BODY)
     rows = one_column(spark, bodies).select(is_object.alias("ok"), fields["results"].alias("r")).collect()
-    assert [r.ok for r in rows] == [True, True, True] + [False] * 8
+    assert [r.ok for r in rows] == [True, True, True] + [False] * 12
     first = rows[0].r[0]
     assert first.id == 1 and first.title == "A" and first.popularity != first.popularity
     assert rows[1].r is None and rows[3].r is None
