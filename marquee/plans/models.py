@@ -8,13 +8,12 @@ metrics are written beside the predictions.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
+from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import (
     HashingTF,
     IDF,
-    IndexToString,
     OneHotEncoder,
     RegexTokenizer,
     StopWordsRemover,
@@ -34,6 +33,8 @@ from marquee.sources.files import read_table
 from marquee.workspace import fresh_folder, materialize
 
 HOLDOUT_BUCKETS = 5
+#: Share of a movie from which a genre is predicted for it beside the likeliest one.
+MIN_GENRE_SHARE = 0.2
 
 
 def held_out(id_col: str = "id") -> F.Column:
@@ -41,44 +42,64 @@ def held_out(id_col: str = "id") -> F.Column:
     return F.pmod(F.xxhash64(id_col), F.lit(HOLDOUT_BUCKETS)) == 0
 
 
-def overview_genre_pipeline(features: int = 1 << 15) -> Pipeline:
-    """Overview text -> TF-IDF -> multinomial logistic regression over the primary genre."""
+def overview_features(features: int = 1 << 15) -> Pipeline:
+    """Overview text -> TF-IDF over all its terms."""
     return Pipeline(
         stages=[
             RegexTokenizer(inputCol="overview", outputCol="words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
             StopWordsRemover(inputCol="words", outputCol="terms"),
             HashingTF(inputCol="terms", outputCol="tf", numFeatures=features),
-            IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-            LogisticRegression(family="multinomial", maxIter=25, regParam=0.01, elasticNetParam=0.0),
+            IDF(inputCol="tf", outputCol="features"),
         ]
     )
 
 
-def train_genre_model(movies: DataFrame, folder: str) -> tuple[object, list[str], DataFrame]:
+def predicted_genres(scored: DataFrame, classes: list[int], min_share: float = MIN_GENRE_SHARE) -> DataFrame:
+    """``(id, genre_id, share)``: the likeliest genre of each movie and all others of at least ``min_share``."""
+    shares = F.arrays_zip(F.lit(classes).alias("genre_id"), vector_to_array("probability").alias("share"))
+    best = F.array_max(vector_to_array("probability"))
+    listed = scored.select("id", F.filter(shares, lambda g: g["share"] >= F.least(best, F.lit(min_share))).alias("genres"))
+    return listed.select("id", F.inline("genres"))
+
+
+def train_genre_model(movies: DataFrame, folder: str) -> tuple[PipelineModel, list[int], DataFrame]:
     """Fit on movies with genres and an overview.
 
-    Returns the fitted text model, the genre id of each class index, and the
-    held-out metrics.
+    A movie counts once for all its genres together, so the model predicts how a
+    movie divides among genres: two equally likely genres have half each.  Returns
+    the fitted model, the genre id of each class, and the held-out metrics: how many
+    of the predicted genres are right, and how many of a movie's genres are found.
     """
-    labeled = movies.where((F.size("genres") > 0) & (F.length(F.coalesce("overview", F.lit(""))) > 0))
-    labeled = labeled.withColumn("genre", F.try_element_at("genres", F.lit(1))["id"].cast("string"))
-    indexer = StringIndexer(inputCol="genre", outputCol="label", handleInvalid="skip").fit(labeled)
-    labeled = indexer.transform(labeled)
-    train, test = labeled.where(~held_out()), labeled.where(held_out())
-    model = overview_genre_pipeline().fit(train)
-    scored = model.transform(test)
-    accuracy = MulticlassClassificationEvaluator(metricName="accuracy").evaluate(scored) if scored.take(1) else None
-    classes = len(indexer.labels)
-    metrics = movies.sparkSession.createDataFrame(
-        [(float(accuracy) if accuracy is not None else None, 1.0 / max(classes, 1), classes)],
-        "heldout_accuracy double, chance_accuracy double, classes int",
+    known = movies.where(F.length(F.coalesce("overview", F.lit(""))) > 0).select(
+        "id", "overview", F.array_distinct(F.filter("genres.id", lambda g: g.isNotNull())).alias("genre_ids")
+    ).where(F.size("genre_ids") > 0)
+    train, test = known.where(~held_out()), known.where(held_out())
+    text_model = overview_features().fit(train)
+    parts = text_model.transform(train).select(
+        "features", F.explode(F.col("genre_ids").cast("array<string>")).alias("genre"), (1 / F.size("genre_ids")).alias("weight")
+    )
+    indexer = StringIndexer(inputCol="genre", outputCol="label").fit(parts)
+    classifier = LogisticRegression(family="multinomial", weightCol="weight", maxIter=25, regParam=0.01)
+    model = PipelineModel([text_model, classifier.fit(indexer.transform(parts))])
+    classes = [int(label) for label in indexer.labels]
+
+    right = F.count_if(F.array_contains("genre_ids", F.col("genre_id")))
+    listed = predicted_genres(model.transform(test), classes).join(test.select("id", "genre_ids"), "id")
+    wanted = test.agg(F.sum(F.size("genre_ids")).alias("wanted"))
+    metrics = listed.agg(right.alias("right"), F.count("*").alias("listed")).select(
+        F.try_divide("right", "listed").alias("heldout_precision"),
+        F.try_divide("right", wanted.scalar()).alias("heldout_recall"),
+        F.lit(len(classes)).alias("classes"),
     )
     write_version(metrics, f"{folder}/metrics")
-    return model, list(indexer.labels), metrics
+    return model, classes, metrics
 
 
 def genre_from_overview_model(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Predict the primary genre of movies whose latest details list none, from their overview."""
+    """Predict the genres of movies whose latest details list none, from their overview.
+
+    One row per movie and predicted genre, with the genre's share of the movie.
+    """
     folder = folder or fresh_folder(spark, "genre-model")
     movies = latest_good_bodies(spark, root, ["overview", "genres"]).select("id", "overview", "genres")
     movies = movies.withColumn("genres", F.coalesce("genres", F.array().cast(schemas.DETAIL["genres"].dataType)))
@@ -86,18 +107,12 @@ def genre_from_overview_model(spark: SparkSession, root: str, folder: str | None
     movies = materialize(movies)
     model, classes, _ = train_genre_model(movies, folder)
     lacking = movies.where(F.size("genres") == 0).withColumn("overview", F.coalesce("overview", F.lit("")))
-    names = movies.select(F.explode("genres").alias("g")).select(
-        F.col("g.id").cast("string").alias("predicted"), F.col("g.name").alias("predicted_genre")
-    ).groupBy("predicted").agg(F.min("predicted_genre").alias("predicted_genre"))
-    labels = IndexToString(inputCol="prediction", outputCol="predicted", labels=classes)
-    scored = labels.transform(model.transform(lacking))
-    out = scored.select(
-        "id",
-        F.col("predicted").cast("int").alias("predicted_genre_id"),
-        F.array_max(vector_to_array("probability")).alias("confidence"),
-        "predicted",
-    ).join(names, "predicted", "left")
-    return out.select("id", "predicted_genre_id", "predicted_genre", "confidence")
+    names = movies.select(F.explode("genres").alias("g")).groupBy(F.col("g.id").alias("genre_id")).agg(
+        F.min("g.name").alias("genre")
+    )
+    return predicted_genres(model.transform(lacking), classes).join(names, "genre_id", "left").select(
+        "id", "genre_id", "genre", "share"
+    )
 
 
 def rating_features(details: DataFrame) -> DataFrame:

@@ -22,22 +22,22 @@ def test_genre_model_learns_genre_words(spark, tmp_path):
     filler = ["the", "city", "night", "river", "friend", "story", "journey"]
     rows = []
     for i in range(600):
-        genre = 101 + i % 3
-        words = rng.choices(vocab[genre], k=4) + rng.choices(filler, k=8)
+        # Every other movie has two genres.
+        genres = [101 + i % 3, 101 + (i + 1) % 3][: 1 + i % 2]
+        words = [word for genre in genres for word in rng.choices(vocab[genre], k=4)] + rng.choices(filler, k=8)
         rng.shuffle(words)
-        rows.append((i, " ".join(words), [(genre, f"g{genre}")]))
+        rows.append((i, " ".join(words), [(genre, f"g{genre}") for genre in genres]))
     movies = spark.createDataFrame(rows, f"id bigint, overview string, genres {schemas.DETAIL['genres'].dataType.simpleString()}")
     _, classes, metrics = train_genre_model(movies, str(tmp_path))
     m = metrics.first()
-    assert sorted(classes) == ["101", "102", "103"]
-    assert m.heldout_accuracy > 0.9 > m.chance_accuracy
+    assert sorted(classes) == [101, 102, 103]
+    assert m.heldout_precision > 0.9 and m.heldout_recall > 0.9
 
 
 def test_genre_predictions_cover_movies_without_genres(spark, sf001):
-    out = genre_from_overview_model(spark, sf001)
-    rows = out.collect()
-    assert len({r.id for r in rows}) == len(rows)
-    assert all(0.0 <= r.confidence <= 1.0 and r.predicted_genre_id is not None for r in rows)
+    rows = genre_from_overview_model(spark, sf001).collect()
+    assert len({(r.id, r.genre_id) for r in rows}) == len(rows) > 0
+    assert all(0.0 <= r.share <= 1.0 and r.genre for r in rows)
 
 
 def test_rating_model_learns_a_real_signal(spark, tmp_path):
