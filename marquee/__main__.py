@@ -27,6 +27,7 @@ from marquee.plans import (
     incremental,
     listing,
     models,
+    recommend,
     registry,
     search,
     silver,
@@ -97,6 +98,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         catalog.movie_change_log,
         models.genre_from_overview_model,
         models.vote_average_model,
+        recommend.similar_movies,
         history.movie_layer_trace,
         history.movie_history,
         history.movie_master_build,

@@ -103,6 +103,9 @@ def expected_queries() -> dict[str, str]:
         "details_current": _compose(
             "current_detail_rows", ("candidates", "latest_good_detail_per_id"), _TYPED, _CLEANED
         ),
+        "similar_movies": _compose(
+            "most_similar_movies", ("candidates", "latest_good_detail_per_id"), _TYPED, _CLEANED
+        ),
         "collection_summary": _compose("collection_stats", _LATEST_DETAIL, _LATEST_OVERALL, _TYPED),
         "company_movie_counts": _compose("company_stats", _LATEST_DETAIL, _LATEST_OVERALL, _TYPED),
         "company_components": _compose("company_linked_components", _LATEST_DETAIL, _LATEST_OVERALL, _TYPED),
