@@ -64,9 +64,8 @@ def json_object(body: Column | str, schema: T.StructType) -> tuple[Column, Colum
     body = F.col(body) if isinstance(body, str) else body
     parsed, clean = _alone(body, list(_with_open_text(schema).fields))
     probed, well_formed = _alone(body, [T.StructField("__never_a_key__", T.StringType())])
-    is_object = (
-        F.when(body.isNull(), F.lit(False)).when(clean, parsed.isNotNull()).otherwise(probed.isNotNull() & well_formed)
-    )
+    # Asked first and for every body, so that Spark parses once for this and for all fields.
+    is_object = F.when(parsed.isNotNull() & clean, F.lit(True)).otherwise(probed.isNotNull() & well_formed)
     fields = F.when(is_object, F.struct(*[_only_text(parsed[f.name], f.dataType).alias(f.name) for f in schema.fields]))
     return fields, is_object
 
