@@ -55,3 +55,19 @@ def test_matches_plain_python_and_adds_kinds(spark, tmp_path):
     assert rows[at].spans == "iban:6:33"
     assert rows[at + 1].spans.startswith("local_phone:6:20")
     assert "7777" not in [TEXTS[at + 1][int(s.split(":")[1]) :][:14] for s in rows[at + 1].spans.split(",")]
+
+
+def test_account_numbers_end_where_their_country_says(spark, tmp_path):
+    # Published example numbers of 16, 20, 22, 24, 27 and 28 characters.
+    numbers = [
+        "BE68 5390 0754 7034", "AT61 1904 3002 3457 3201", "DE89 3704 0044 0532 0130 00",
+        "ES91 2100 0418 4502 0005 1332", "FR14 2004 1010 0505 0001 3M02 606", "PL61 1090 1014 0000 0712 1981 2874",
+    ]
+    after = [" Please pay", " EUR 20", " BANK", " A", ".", " DE89 3704 0044 0532 0130 00"]
+    cases = [(form, end) for n in numbers for form in (n, n.replace(" ", "")) for end in after]
+    folder = write_documents(spark, tmp_path, [f"to {number}{end}" for number, end in cases])
+    rows = {r.doc_id: r.spans.split(",") for r in pii.document_personal_data(spark, folder).collect()}
+    for doc_id, (number, end) in enumerate(cases):
+        stop = 3 + len(number)
+        second = [f"iban:{stop + 1}:{stop + len(end)}"] if end.startswith(" DE") else []
+        assert [s for s in rows[doc_id] if s.startswith("iban")] == [f"iban:3:{stop}", *second]
