@@ -34,8 +34,8 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, tables: str)
 
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Say which training sequence each piece of a document goes to."""
-    return packing.pack_documents(docs, packing.default_tokenizer_file())
+    """The token ids of each piece of a document, and its place in the training sequences."""
+    return packing.pack_documents(docs, packing.default_tokenizer_file(), with_ids=True)
 
 
 STAGES = [

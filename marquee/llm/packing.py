@@ -180,9 +180,14 @@ def packed(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     return _ranked(pieces).withColumn("at", place("length", "rank")).select("*", "at.*").drop("at", "rank")
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Tokenize, cut and pack documents; repeated rows are packed each for itself."""
-    return packed(workspace.materialize(tokenized_pieces(docs, tokenizer_file, capacity)), capacity)
+def pack_documents(
+    docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS, with_ids: bool = False
+) -> DataFrame:
+    """Tokenize, cut and pack documents, with each piece's token ids on request.
+
+    Repeated rows are packed each for itself.
+    """
+    return packed(workspace.materialize(tokenized_pieces(docs, tokenizer_file, capacity, with_ids)), capacity)
 
 
 def default_tokenizer_file() -> str:

@@ -1,5 +1,10 @@
+from array import array
+
 import pytest
 from made_up import ODD_TEXTS, documents, prose, write_documents
+from tokenizers import Tokenizer
+
+from marquee.llm import packing
 
 corpus_pipeline = pytest.importorskip("corpus_pipeline")
 
@@ -25,7 +30,14 @@ def test_each_stage_does_its_part(spark, tmp_path):
     assert ids["line_deduplication"] == ids["quality_rules"]
     assert ids["near_deduplication"] == {*range(6), 8, 17}
     assert ids["benchmark_decontamination"] == {*range(6), 17}
-    assert {r.doc_id for r in corpus_pipeline.run(spark, folder).collect()} == {*range(6), 17}
+    tokenizer = Tokenizer.from_file(packing.default_tokenizer_file())
+    texts = {r.doc_id: tokenizer.encode(r.text, add_special_tokens=False).ids for r in docs.collect()}
+    found = {doc_id: [] for doc_id in {*range(6), 17}}
+    for r in sorted(corpus_pipeline.run(spark, folder).collect(), key=lambda r: (r.doc_id, r.piece)):
+        ids = array("I", bytes(r.ids)).tolist()
+        assert (r.start, r.length) == (len(found[r.doc_id]), len(ids))
+        found[r.doc_id] += ids
+    assert found == {doc_id: [*ids, packing.END_ID] for doc_id, ids in texts.items()}
 
 
 def test_stages_take_empty_tables_and_missing_ids(spark, tmp_path):
