@@ -1,19 +1,21 @@
 """Score documents with an online logistic mix of context models.
 
-Frequent words have binary codes.  Each bit of a code is predicted from several
-contexts, whose counts sit in hashed tables: the place in the code alone, with the
-last frequent word, and with the last two.  The predictions are mixed in the
-logistic domain with weights that depend on how often the longest context was
-seen, and a last table corrects the result by what came of earlier predictions like
-it.  Other words cost an escape code and their share of the rare words.
-
-Every task learns online from its own documents, predicting before it counts; the
-counts of all tasks add up to the model.  Scoring changes nothing in it, so a
-score depends on the document alone.
+Every word has a binary code: frequent words one by their counts, all others the
+code of the rest and then bits of their hash, more of them the more words there are.
+Each bit of a code is predicted from the place in the code alone, from what followed
+the last word, and from what followed the last two.  The predictions are mixed in the
+logistic domain with weights that depend on how often the longest context was seen,
+and a table corrects the result by what came of earlier predictions like it.
+
+Tokens are dealt by the word before them, so one task has all that ever followed its
+contexts, and counts and scores them there.  What it holds does not grow with the
+corpus; the number of such parts does.  Very frequent words are dealt in slices by
+the words before them, and a slice is part of the context.
 """
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 from collections import Counter
 from collections.abc import Iterator
@@ -26,15 +28,16 @@ from pyspark.sql import functions as F
 from marquee import workspace
 from marquee.shipping import ship_by_value
 
-#: Words with a code of their own, the end of a text among them.
-CODED_WORDS = 1000
-#: Words whose counts every task holds; the counts of all others are joined.
+#: Words whose counts and codes every task holds; those of all others are joined or hashed.
 HELD_WORDS = 1 << 17
+#: Bytes of text whose tokens make up one part, and tokens after one word that make up a slice.
+PART_BYTES, SLICE_TOKENS = 3_000_000, 100_000
 _END = b""
-_SLOTS = 1 << 20
+#: Words that are not held are numbered from here, by 60 bits of their hash.
+_HASHED = 1 << 60
 _GATES, _STEPS = 12, 33
-#: Tokens that are predicted together, before any of them is learned.
-_BLOCK = 50_000
+#: Tokens that are dealt together, and decisions predicted together before any of them is learned.
+_DEALT, _BLOCK = 300_000, 50_000
 _RATE = 0.5
 
 
@@ -43,119 +46,134 @@ def tokens_of(text: str) -> list[bytes]:
     return [*text.encode().lower().split(), _END]
 
 
-def codes(counts: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Huffman codes ``(places, bits, lengths)``: the inner nodes passed and the turns taken, per symbol."""
-    heap = [(count, symbol) for symbol, count in enumerate(counts)]
-    heapq.heapify(heap)
-    parent, node = {}, len(counts)
-    while len(heap) > 1:
-        (a, left), (b, right) = heapq.heappop(heap), heapq.heappop(heap)
-        parent[left], parent[right] = (node, 0), (node, 1)
-        heapq.heappush(heap, (a + b, node))
-        node += 1
-    paths = []
-    for symbol in range(len(counts)):
-        path = []
-        while symbol in parent:
-            symbol, bit = parent[symbol]
-            path.append((symbol - len(counts), bit))
-        paths.append(path[::-1])
-    lengths = np.array([len(path) for path in paths])
-    places, bits = np.zeros((2, len(counts), max(1, lengths.max())), dtype=np.int64)
-    for symbol, path in enumerate(paths):
-        for i, (place, bit) in enumerate(path):
-            places[symbol, i], bits[symbol, i] = place, bit
-    return places, bits, lengths
+def hashed(word: bytes) -> int:
+    """Number of a word that is not held."""
+    return _HASHED + int(hashlib.md5(word).hexdigest()[:15], 16)
+
+
+def mixed(*columns: np.ndarray) -> np.ndarray:
+    """One hash of several columns of whole numbers."""
+    out = np.zeros(len(columns[0]), dtype=np.uint64)
+    for column in columns:
+        out = (out ^ column.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        out ^= out >> np.uint64(29)
+    return out
+
+
+class Codes:
+    """Huffman codes of the held words; symbol 0 is the rest, followed by ``rest_bits`` bits of a word's hash."""
+
+    def __init__(self, counts: list[int], rest_bits: int):
+        heap = [(count, symbol) for symbol, count in enumerate(counts)]
+        heapq.heapify(heap)
+        weight, children = list(counts), {}
+        while len(heap) > 1:
+            (a, left), (b, right) = heapq.heappop(heap), heapq.heappop(heap)
+            children[len(weight)] = left, right
+            heapq.heappush(heap, (a + b, len(weight)))
+            weight.append(a + b)
+        self.bits, self.lengths = np.zeros((2, len(weight)), dtype=np.int64)
+        for node in range(len(weight) - 1, len(counts) - 1, -1):
+            for bit, child in enumerate(children[node]):
+                self.lengths[child] = self.lengths[node] + 1
+                self.bits[child] = self.bits[node] | bit << int(self.lengths[node])
+        # Counts under each node that a code passes, from all words down to the word itself.
+        self.under = np.repeat(np.array(weight, dtype=np.float32)[:, None], self.lengths.max() + 1, axis=1)
+        for node in range(len(weight) - 1, len(counts) - 1, -1):
+            for child in children[node]:
+                self.under[child, : self.lengths[child]] = self.under[node, : self.lengths[child]]
+        self.bits, self.lengths, self.under = (x[: len(counts)].copy() for x in (self.bits, self.lengths, self.under))
+        # What the place alone says for a one-bit; after the end of a code nothing, as bits of a hash are even.
+        self.alone = np.zeros_like(self.under)
+        for depth in range(self.under.shape[1] - 1):
+            on = np.flatnonzero(self.lengths > depth)
+            here, below = self.under[on, depth], self.under[on, depth + 1]
+            self.alone[on, depth] = np.log(below / np.maximum(here - below, 1e-3)) * (2 * (self.bits[on] >> depth & 1) - 1)
+        self.rest_bits = rest_bits
+
+    def of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``(symbol, bits, length)`` per word number; the first bit is the lowest."""
+        symbol = np.where(words < _HASHED, words, 0)
+        own = words & ((1 << self.rest_bits) - 1)
+        rest = symbol == 0
+        return symbol, self.bits[symbol] | np.where(rest, own << self.lengths[0], 0), self.lengths[symbol] + rest * self.rest_bits
 
 
 class Mixer:
-    """Counts, mixing weights and corrections; code 0 is the escape, 1 the end of a text."""
+    """Mixing weights and corrections, learned from decisions in order."""
 
-    def __init__(self, counts: list[int]):
-        self.places, self.bits, self.lengths = codes(counts)
-        self.seen = np.zeros((3, _SLOTS, 2), dtype=np.float32)
+    def __init__(self):
         self.weights = np.full((3, _GATES), 0.4, dtype=np.float32)
         self.outcomes = np.zeros((2, _GATES * _STEPS))
 
-    def decisions(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """``(text, bit, slots)`` of every binary decision that codes the texts."""
-        # Two ends before each text stand for the frequent words it has not had yet.
-        symbols = np.concatenate([part for text in texts for part in (np.array([1, 1]), text)])
-        sizes = np.array([text.size + 2 for text in texts])
-        owner = np.repeat(np.arange(len(texts)), sizes)
-        scored = np.ones(symbols.size, dtype=bool)
-        starts = np.cumsum(sizes) - sizes
-        scored[starts] = scored[starts + 1] = False
-        frequent = np.flatnonzero(symbols)
-        last = (np.cumsum(symbols > 0) - (symbols > 0))[scored] - 1
-        one, two = symbols[frequent[last]], symbols[frequent[last - 1]]
-        symbols, owner = symbols[scored], owner[scored]
-        lengths = self.lengths[symbols]
-        token = np.repeat(np.arange(symbols.size), lengths)
-        step = np.arange(token.size) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        place, bit = self.places[symbols[token], step], self.bits[symbols[token], step]
-        one, two = one[token], two[token]
-        mixed = (place + (one << 10) + (two << 20)) * 0x2545F4914F6CDD1D >> 40
-        return owner[token], bit, np.stack([place, place | one << 10, mixed & (_SLOTS - 1)])
-
-    def predict(self, slots: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Chance of a one-bit, and what it was mixed from: inputs, gates, first chance and its step."""
-        pairs = [self.seen[k].take(slots[k], axis=0) + np.float32(0.4) for k in range(3)]
-        inputs = [np.log(pair[:, 1] / pair[:, 0]) for pair in pairs]
-        gates = np.minimum(np.log2(pairs[2][:, 0] + pairs[2][:, 1] + np.float32(0.2)).astype(np.int64), _GATES - 1)
-        mix = np.clip(sum(self.weights[k][gates] * inputs[k] for k in range(3)), -8, 8)
-        first = 1 / (1 + np.exp(-mix))
-        steps = gates * _STEPS + np.rint(2 * mix + 16).astype(np.int64)
+    def mix(self, inputs: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """First chance of a one-bit, the gates used and the place in the corrections."""
+        gates = np.clip(np.log2(seen + np.float32(0.2)), 0, _GATES - 1).astype(np.int64)
+        mix = np.clip((self.weights[:, gates] * inputs).sum(axis=0), -8, 8)
+        return 1 / (1 + np.exp(-mix)), gates, gates * _STEPS + np.rint(2 * mix + 16).astype(np.int64)
+
+    def learn(self, inputs: np.ndarray, seen: np.ndarray, bit: np.ndarray) -> None:
+        """Move weights and corrections towards what the bits were, block by block."""
+        for at in range(0, bit.size, _BLOCK):
+            part, ones = inputs[:, at : at + _BLOCK], bit[at : at + _BLOCK]
+            first, gates, steps = self.mix(part, seen[at : at + _BLOCK])
+            often = np.bincount(gates, minlength=_GATES) + 1000
+            for k in range(3):
+                self.weights[k] += _RATE * np.bincount(gates, (ones - first) * part[k], _GATES) / often
+            self.outcomes += np.bincount(2 * steps + ones, minlength=self.outcomes.size).reshape(-1, 2).T
+
+    def predict(self, inputs: np.ndarray, seen: np.ndarray) -> np.ndarray:
+        """Chance of a one-bit."""
+        first, _, steps = self.mix(inputs, seen)
         # The correction starts as the chance itself and gives way to what was observed.
-        ones, both = self.outcomes[1].astype(np.float32), self.outcomes.sum(axis=0, dtype=np.float32)
-        corrected = (ones[steps] + 20 * first) / (both[steps] + 20)
-        return np.clip((first + corrected) / 2, 1e-6, 1 - 1e-6), inputs, gates, first, steps
-
-    def learn(self, texts: list[np.ndarray]) -> None:
-        """Predict some texts, then move weights, corrections and counts towards what they were."""
-        _, bit, slots = self.decisions(texts)
-        _, inputs, gates, first, steps = self.predict(slots)
-        often = np.bincount(gates, minlength=_GATES) + 1000
-        for k in range(3):
-            self.weights[k] += _RATE * np.bincount(gates, (bit - first) * inputs[k], _GATES) / often
-        for k in range(3):
-            np.add.at(self.seen[k].reshape(-1), 2 * slots[k] + bit, np.float32(1))
-        self.outcomes += np.bincount(2 * steps + bit, minlength=self.outcomes.size).reshape(-1, 2).T
-
-    def parts(self, weight: int) -> pd.DataFrame:
-        """What was learned as rows that can be added up across tasks."""
-        rows = []
-        for part, (zeros, ones) in enumerate([*self.seen.transpose(0, 2, 1), self.outcomes, (self.weights.ravel() * weight, np.full(3 * _GATES, weight))]):
-            slot = np.flatnonzero((zeros != 0) | (ones != 0))
-            rows.append(pd.DataFrame({"part": part, "slot": slot, "zeros": zeros[slot], "ones": ones[slot]}))
-        return pd.concat(rows).astype({"part": "int32", "slot": "int32", "zeros": "float64", "ones": "float64"})
-
-    def add_up(self, part: np.ndarray, slot: np.ndarray, zeros: np.ndarray, ones: np.ndarray) -> None:
-        """Take over the sums of all tasks' rows."""
-        for k in range(5):
-            at = part == k
-            if k == 4:
-                self.weights.reshape(-1)[slot[at]] = zeros[at] / ones[at]
-            elif k == 3:
-                self.outcomes[:, slot[at]] = zeros[at], ones[at]
-            else:
-                self.seen[k, slot[at]] = np.stack([zeros[at], ones[at]], axis=1)
-
-
-def _blocks(batches: Iterator[pd.DataFrame], code: dict[bytes, int]) -> Iterator[tuple[list, list[list[bytes]], list[np.ndarray]]]:
-    """Documents in groups of about ``_BLOCK`` tokens: their other columns, tokens and code numbers."""
-    heads, tokens, symbols, size = [], [], [], 0
-    for batch in batches:
-        for *head, text in batch.itertuples(index=False):
-            heads.append(head)
-            tokens.append(tokens_of(text))
-            symbols.append(np.array([code.get(word, 0) for word in tokens[-1]]))
-            size += len(tokens[-1])
-            if size >= _BLOCK:
-                yield heads, tokens, symbols
-                heads, tokens, symbols, size = [], [], [], 0
-    if heads:
-        yield heads, tokens, symbols
+        corrected = (self.outcomes[1][steps] + 20 * first) / (self.outcomes.sum(axis=0)[steps] + 20)
+        return np.clip((first + corrected) / 2, 1e-6, 1 - 1e-6)
+
+
+def context_scores(codes: Codes, words: np.ndarray, contexts: list[np.ndarray], trained: np.ndarray) -> np.ndarray:
+    """Log10 chance of each token's code after its contexts, the shorter context first.
+
+    ``trained`` marks the tokens to learn from.  While learning, a token's own count
+    is left out of what it is predicted from.
+    """
+    symbol, bits, length = codes.of(words)
+    spent, mixer = np.zeros(words.size), Mixer()
+    groups = [np.unique(context, return_inverse=True)[1] for context in contexts]
+    at, depth = np.arange(words.size), 0
+    while at.size:
+        bit = bits[at] >> depth & 1
+        alone = codes.alone[symbol[at], min(depth, codes.alone.shape[1] - 1)]
+        learning = trained[at]
+        pairs, nexts = [], []
+        for k, group in enumerate(groups):
+            key = 2 * group + bit
+            count = np.bincount(key, learning, 2 * int(group.max()) + 2).astype(np.float32)
+            pairs.append((count[key], count[key ^ 1]))
+            # Branches that nothing was learned from share one number after all others.
+            number = np.cumsum(count > 0) - 1
+            nexts.append(np.where(count > 0, number, number[-1] + 1)[key])
+
+        def inputs(rows: np.ndarray | slice, less: int) -> tuple[np.ndarray, np.ndarray]:
+            side = (2 * bit[rows] - 1).astype(np.float32)
+            found = [np.log((own[rows] - less + np.float32(0.4)) / (other[rows] + np.float32(0.4))) * side for own, other in pairs]
+            return np.stack([alone[rows], *found]), pairs[1][0][rows] + pairs[1][1][rows] - less
+
+        rows = np.flatnonzero(learning)
+        mixer.learn(*inputs(rows, 1), bit[rows])
+        chance = mixer.predict(*inputs(slice(None), 0))
+        spent[at] += np.log10(np.where(bit == 1, chance, 1 - chance))
+        depth += 1
+        # Where the last word's context ends, the rest of the code costs its share of all words.
+        more = length[at] > depth
+        ends = more & (pairs[0][0] == 0)
+        left = at[ends]
+        node = np.minimum(depth, codes.lengths[symbol[left]])
+        share = codes.under[symbol[left], codes.lengths[symbol[left]]] / codes.under[symbol[left], node]
+        hash_bits = length[left] - np.maximum(depth, codes.lengths[symbol[left]])
+        spent[left] += np.log10(share) - hash_bits * np.log10(2)
+        stay = more & ~ends
+        at, groups = at[stay], [group[stay] for group in nexts]
+    return spent
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -171,6 +189,17 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _packed(columns: list[np.ndarray]) -> bytes:
+    """Columns of whole numbers in planes of 16 bits, which compress well as most numbers are small."""
+    table = np.stack(columns).astype(np.int64)
+    return table.view(np.uint16).reshape(len(columns), -1, 4).transpose(0, 2, 1).tobytes()
+
+
+def _unpacked(data: bytes, columns: int) -> np.ndarray:
+    planes = np.frombuffer(data, dtype=np.uint16).reshape(columns, 4, -1)
+    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.int64)[:, :, 0]
+
+
 def scored(docs: DataFrame, trains: str) -> DataFrame:
     """``(doc_id, n_bytes, trained_on, n_tokens, n_known, train_tokens, base_score, score)`` per document.
 
@@ -179,82 +208,118 @@ def scored(docs: DataFrame, trains: str) -> DataFrame:
     ``score`` by the mixed model.  A NULL text has only its end.  Without anything
     to learn from, all words are unseen.
 
-    The driver sees the ``HELD_WORDS`` most frequent words and the model's tables,
-    whose sizes are fixed.  Word counts and learning cover all documents given.
+    The driver sees the ``HELD_WORDS`` most frequent words.  Word counts, codes and
+    contexts cover all documents given.
     """
     rows = docs.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", F.coalesce(F.expr(trains), F.lit(False)).alias("trained_on"),
-        F.coalesce("text", F.lit("")).alias("text"),
-    )
-    training = rows.where("trained_on")
-    vocabulary = workspace.materialize(word_counts(training))
+        F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"),
+        F.coalesce(F.expr(trains), F.lit(False)).alias("trained_on"), F.coalesce("text", F.lit("")).alias("text"),
+    ).withColumn("n_bytes", F.octet_length("text").cast("long"))
+    vocabulary = workspace.materialize(word_counts(rows.where("trained_on")))
     total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = vocabulary.orderBy(F.desc("n"), "word").limit(HELD_WORDS).toArrow()
+    size, learned, ends = rows.agg(
+        F.sum("n_bytes"), F.sum(F.when(F.col("trained_on"), F.col("n_bytes"))), F.count_if("trained_on")
+    ).first()
+    words = vocabulary.where(F.col("word") != F.lit(_END))
+    frequent = words.orderBy(F.desc("n"), "word").limit(HELD_WORDS).toArrow()
     held = dict(zip(frequent["word"].to_pylist(), frequent["n"].to_pylist(), strict=True))
-    coded = [word for word in list(held)[:CODED_WORDS] if word != _END]
-    code = {_END: 1} | {word: i + 2 for i, word in enumerate(coded)}
-    counts = [held.get(word, 0) + 1 for word in code]
+    number = {_END: 1} | {word: i + 2 for i, word in enumerate(held)}
+    known = np.array([0, ends, *held.values()])
     mass = total + distinct + 1
-    rest = max(mass - sum(counts), 1)
-    log_mass, log_rest = np.log10(mass), np.log10(rest)
-    context = docs.sparkSession.sparkContext
-
-    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        mixer, size = Mixer([rest, *counts]), 0
-        for _, _, symbols in _blocks(batches, code):
-            mixer.learn(symbols)
-            size += sum(s.size for s in symbols)
-        yield mixer.parts(size)
-
-    learned = training.select("text").mapInPandas(learn, "part int, slot int, zeros double, ones double")
-    model = Mixer([rest, *counts])
-    sums = learned.groupBy("part", "slot").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones")).where("zeros + ones <> 0")
-    # Single precision holds the counts and halves what the driver receives.
-    sums = sums.select(F.col("part").cast("byte"), "slot", F.col("zeros").cast("float"), F.col("ones").cast("float")).toArrow()
-    model.add_up(*(column.to_numpy() for column in sums.columns))
-    shared = context.broadcast((model, held))
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        mixer, known = shared.value
-        logs = {word: float(np.log10(n + 1)) for word, n in known.items()}
-        for heads, tokens, symbols in _blocks(batches, code):
-            owner, bit, slots = mixer.decisions(symbols)
-            chance = mixer.predict(slots)[0]
-            spent = np.bincount(owner, np.log10(np.where(bit == 1, chance, 1 - chance)), len(heads))
-            out = []
-            for (row, doc_id, trained_on, n_bytes), words, own, bits in zip(heads, tokens, symbols, spent, strict=True):
-                found = [logs.get(word) for word in words]
-                here = np.array([-1.0 if x is None else x for x in found])
-                # Words whose counts are not held, to be joined with them.
-                others = Counter(word for word, x in zip(words, found, strict=True) if x is None)
-                rare = own == 0
-                out.append((
-                    row, doc_id, trained_on, n_bytes, len(words), int((here >= 0).sum()), float(here[here >= 0].sum()),
-                    float(bits) + float(here[rare & (here >= 0)].sum()) - int(rare.sum()) * log_rest,
-                    list(others), list(others.values()),
-                ))
-            yield pd.DataFrame(out, columns=names).astype({"doc_id": "Int64"})
-
-    fields = (
-        "row long, doc_id long, trained_on boolean, n_bytes long, n_tokens long, held_known long, held_logs double, "
-        "held_score double, words array<binary>, times array<long>"
-    )
+    rest_bits = max(distinct - len(held), 0).bit_length()
+    codes = Codes([max(mass - int((known[1:] + 1).sum()), 1), *(known[1:] + 1).tolist()], rest_bits)
+    parts = (size or 0) // PART_BYTES + 1
+    slices = 1 + (known * ((size or 0) / max(learned or 0, 1)) / SLICE_TOKENS).astype(np.int64)
+    shared = docs.sparkSession.sparkContext.broadcast((number, known, codes, slices))
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        numbers, _, _, sliced = shared.value
+
+        def dealt(heads: list[tuple], words: list[int], sizes: list[int]) -> pd.DataFrame:
+            # Three ends before each text stand for the words it has not had yet.
+            flat = np.array(words, dtype=np.int64)
+            own = np.ones(flat.size, dtype=bool)
+            starts = np.cumsum(sizes) - sizes
+            for k in range(3):
+                own[starts + k] = False
+            at = np.flatnonzero(own)
+            word, one, two, three = (flat[at - k] for k in range(4))
+            often, before = (sliced[np.where(w < _HASHED, w, 0)] for w in (one, two))
+            # Only a pair of two very frequent words is dealt by the word before it as well.
+            pair = (mixed(three) % np.minimum(often, before).astype(np.uint64)).astype(np.int64)
+            piece = (mixed(two, pair) % often.astype(np.uint64)).astype(np.int64)
+            part = (mixed(one, piece) % np.uint64(parts)).astype(np.int64)
+            row = np.repeat([2 * head[0] + head[2] for head in heads], sizes)[at]
+            order = np.argsort(part, kind="stable")
+            found, first = np.unique(part[order], return_index=True)
+            cuts = np.split(order, first[1:])
+            blobs = [_packed([c[cut] for c in (word, one, two, pair << 32 | piece, row)]) for cut in cuts]
+            about = _packed([np.array(c) for c in zip(*((r, d or 0, d is None, t, n) for r, d, t, n in heads), strict=True)])
+            return pd.DataFrame({"part": found, "tokens": blobs, "heads": [about, *[b""] * (len(found) - 1)]})
+
+        heads, words, sizes = [], [], []
+        for batch in batches:
+            ids = [None if pd.isna(d) else int(d) for d in batch["doc_id"]]
+            for row, doc_id, trained_on, n_bytes, text in zip(batch["row"], ids, batch["trained_on"], batch["n_bytes"], batch["text"], strict=True):
+                heads.append((row, doc_id, bool(trained_on), n_bytes))
+                found = [numbers.get(word) or hashed(word) for word in tokens_of(text)]
+                words += [1, 1, 1, *found]
+                sizes.append(len(found) + 3)
+                if len(words) >= _DEALT:
+                    yield dealt(heads, words, sizes)
+                    heads, words, sizes = [], [], []
+        if heads:
+            yield dealt(heads, words, sizes)
+
+    def score(part: pd.DataFrame) -> pd.DataFrame:
+        _, counts, coded, _ = shared.value
+        word, one, two, piece, row = np.concatenate([_unpacked(data, 5) for data in part["tokens"]], axis=1)
+        # An order that does not depend on how the tokens arrived.
+        order = np.argsort(mixed(word, one, two, piece))
+        word, one, two, piece, row = (c[order] for c in (word, one, two, piece, row))
+        contexts = [mixed(one, piece & 0xFFFFFFFF), mixed(one, two, piece)]
+        spent = context_scores(coded, word, contexts, row & 1 == 1)
+        own, owner = np.unique(row >> 1, return_inverse=True)
+        rare = word >= _HASHED
+        seen = np.where(rare, 0, counts[np.where(rare, 0, word)])
+        sums = pd.DataFrame({
+            "row": own, "word": -1 - own, "n_tokens": np.bincount(owner), "known": np.bincount(owner, seen > 0).astype(np.int64),
+            "logs": np.bincount(owner, np.log10(seen + 1)), "spent": np.bincount(owner, spent),
+        })
+        about = [_unpacked(data, 5) for data in part["heads"] if data]
+        heads = pd.DataFrame(np.concatenate(about, axis=1).T if about else np.zeros((0, 5), dtype=np.int64), columns=["row", "doc_id", "no_id", "trained_on", "n_bytes"])
+        heads["doc_id"] = heads["doc_id"].astype("Int64").mask(heads.pop("no_id") == 1)
+        out = pd.concat([sums, pd.DataFrame({"row": row[rare] >> 1, "word": word[rare]}), heads.assign(word=-1 - heads["row"])])
+        return out.reindex(columns=names).astype({c: "Int64" for c in names if c not in ("logs", "spent")})
+
+    fields = "row long, word long, n_tokens long, known long, logs double, spent double, doc_id long, trained_on long, n_bytes long"
     names = [field.split()[0] for field in fields.split(", ")]
-    sized = rows.select("row", F.col("doc_id").cast("long"), "trained_on", F.octet_length("text").cast("long").alias("n_bytes"), "text")
-    partly = workspace.materialize(sized.mapInPandas(score, fields))
-    others = partly.select("row", F.explode(F.arrays_zip("words", "times")).alias("w")).select("row", "w.words", "w.times")
-    joined = others.join(vocabulary, others["words"] == vocabulary["word"], "left")
-    tails = joined.groupBy("row").agg(
-        F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("known"),
-        F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("logs"),
+    dealt = rows.select("row", "doc_id", "trained_on", "n_bytes", "text").mapInPandas(deal, "part long, tokens binary, heads binary")
+    found = dealt.groupBy("part").applyInPandas(score, fields)
+
+    # Words that are not held share the last place of their code with those of equal hash bits.
+    last_word, last_held = next(reversed(held.items()), (_END, 0))
+    others = words.where((F.col("n") < last_held) | ((F.col("n") == last_held) & (F.col("word") > F.lit(last_word))))
+    others = others.select(
+        (F.conv(F.substring(F.md5("word"), 1, 15), 16, 10).cast("long") + _HASHED).alias("number"), "n"
+    )
+    low = (1 << rest_bits) - 1
+    places = others.groupBy(F.col("number").bitwiseAND(F.lit(low)).alias("place")).agg(
+        F.map_from_entries(F.collect_list(F.struct("number", "n"))).alias("counts"), F.sum(F.col("n") + 1).alias("mass")
+    )
+    place = F.when(F.col("word") < 0, F.col("word")).otherwise(F.col("word").bitwiseAND(F.lit(low)))
+    joined = found.withColumn("place", place).join(places, "place", "left")
+    n = F.coalesce(F.try_element_at("counts", "word"), F.lit(0))
+    log = F.log10(n + 1)
+    sums = joined.groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.max("n_bytes").alias("n_bytes"), (F.max("trained_on") == 1).alias("trained_on"),
+        F.sum("n_tokens").alias("n_tokens"), F.sum(F.coalesce("known", (n > 0).cast("long"))).alias("n_known"),
+        F.sum(F.coalesce("logs", F.lit(0.0)) + log).alias("logs"),
+        F.sum(F.coalesce("spent", F.lit(0.0)) + log - F.when(F.col("word") >= 0, F.log10(F.coalesce("mass", F.lit(0)) + 1)).otherwise(0)).alias("score"),
     )
-    logs = F.coalesce("logs", F.lit(0.0))
-    return partly.join(tails, "row", "left").select(
-        "doc_id", "n_bytes", "trained_on", "n_tokens",
-        (F.col("held_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
-        F.lit(int(total)).cast("long").alias("train_tokens"),
-        (F.col("held_logs") + logs - F.col("n_tokens") * float(log_mass)).alias("base_score"),
-        (F.col("held_score") + logs).alias("score"),
+    return sums.select(
+        "doc_id", "n_bytes", "trained_on", "n_tokens", "n_known", F.lit(int(total)).cast("long").alias("train_tokens"),
+        (F.col("logs") - F.col("n_tokens") * float(np.log10(mass))).alias("base_score"), "score",
     )
 
 
