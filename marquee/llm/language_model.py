@@ -10,34 +10,42 @@ and a table corrects the result by what came of earlier predictions like it.
 Tokens are dealt by the word before them, so one task has all that ever followed its
 contexts, and counts and scores them there.  What it holds does not grow with the
 corpus; the number of such parts does.  Very frequent words are dealt in slices by
-the words before them, and a slice is part of the context.
+the words before them, and very frequent phrases by their document as well; a slice is
+part of the context.  Words too rare to be counted in advance are dealt by themselves
+and counted where they meet.
+
+Tokens travel packed: one row holds all that a stretch of documents has for a part, and
+one row brings back the sums for those documents.
 """
 
 from __future__ import annotations
 
-import hashlib
 import heapq
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee import workspace
 from marquee.shipping import ship_by_value
 
-#: Words whose counts and codes every task holds; those of all others are joined or hashed.
+#: Words whose counts and codes every task holds; all others are counted in parts and coded by their hash.
 HELD_WORDS = 1 << 17
 #: Bytes of text whose tokens make up one part, and tokens after one word that make up a slice.
 PART_BYTES, SLICE_TOKENS = 3_000_000, 100_000
 _END = b""
-#: Words that are not held are numbered from here, by 60 bits of their hash.
-_HASHED = 1 << 60
+#: Words that are not held are numbered from here, in contexts by 31 bits of their hash.
+_HASHED = 1 << 31
 _GATES, _STEPS = 12, 33
-#: Tokens that are dealt together, and decisions predicted together before any of them is learned.
-_DEALT, _BLOCK = 300_000, 50_000
+#: Tokens and documents that are dealt together, and tokens of one text that are dealt as one piece.
+_DEALT, _DEALT_DOCS, _STRETCH = 1_000_000, 50_000, 100_000
+#: Decisions predicted together before any of them is learned.
+_BLOCK = 50_000
 _RATE = 0.5
 
 
@@ -46,9 +54,16 @@ def tokens_of(text: str) -> list[bytes]:
     return [*text.encode().lower().split(), _END]
 
 
-def hashed(word: bytes) -> int:
-    """Number of a word that is not held."""
-    return _HASHED + int(hashlib.md5(word).hexdigest()[:15], 16)
+class Numbers(dict):
+    """Numbers of the held words; any other word gets one from its hash."""
+
+    def __missing__(self, word: bytes) -> int:
+        return _HASHED | xxhash.xxh3_64_intdigest(word) >> 1
+
+
+def narrow(words: np.ndarray) -> np.ndarray:
+    """Word numbers in 32 bits."""
+    return np.where(words < _HASHED, words, words & (_HASHED - 1) | _HASHED)
 
 
 def mixed(*columns: np.ndarray) -> np.ndarray:
@@ -189,15 +204,36 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _packed(columns: list[np.ndarray]) -> bytes:
-    """Columns of whole numbers in planes of 16 bits, which compress well as most numbers are small."""
-    table = np.stack(columns).astype(np.int64)
-    return table.view(np.uint16).reshape(len(columns), -1, 4).transpose(0, 2, 1).tobytes()
+def _packed(*columns: np.ndarray) -> bytes:
+    """Columns of equal length, compressed in planes of bytes, as most numbers are small."""
+    planes = [np.ascontiguousarray(c).view(np.uint8).reshape(c.size, -1).T.tobytes() for c in columns]
+    return pa.compress(b"".join(planes), codec="zstd", asbytes=True)
+
+
+def _unpacked(blobs: Iterable[bytes], sizes: Iterable[int], *types: type) -> list[np.ndarray]:
+    """The columns of several packed blobs, one blob after the other."""
+    found: list[list[np.ndarray]] = [[] for _ in types]
+    widths = [np.dtype(t).itemsize for t in types]
+    for blob, size in zip(blobs, sizes, strict=True):
+        planes = np.frombuffer(pa.decompress(blob, size * sum(widths), codec="zstd"), dtype=np.uint8)
+        for column, width, part in zip(found, widths, np.split(planes, np.cumsum(widths)[:-1] * size), strict=True):
+            column.append(part.reshape(width, size).T)
+    return [np.concatenate(column).copy().view(t).ravel() for column, t in zip(found, types, strict=True)]
 
 
-def _unpacked(data: bytes, columns: int) -> np.ndarray:
-    planes = np.frombuffer(data, dtype=np.uint16).reshape(columns, 4, -1)
-    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.int64)[:, :, 0]
+def _cut(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each key and where it stands, in order."""
+    order = np.argsort(keys, kind="stable")
+    found, first = np.unique(keys[order], return_index=True)
+    yield from zip(found.tolist(), np.split(order, first[1:]) if found.size else [], strict=True)
+
+
+#: What a packed row holds: documents, tokens after a context, tokens of rare words, sums of either.
+_ABOUT, _CONTEXTS, _RARE, _SUMS = range(4)
+_TOKENS = np.uint32, np.uint32, np.uint32, np.uint32, np.uint32
+_RARE_TOKENS = np.int64, np.uint32
+_HEAD = np.int64, np.int64, np.int64, np.int64, np.float64, np.int8
+_SENT = "part long, stretch long, kind int, size int, blob binary"
 
 
 def scored(docs: DataFrame, trains: str) -> DataFrame:
@@ -222,102 +258,126 @@ def scored(docs: DataFrame, trains: str) -> DataFrame:
     ).first()
     words = vocabulary.where(F.col("word") != F.lit(_END))
     frequent = words.orderBy(F.desc("n"), "word").limit(HELD_WORDS).toArrow()
-    held = dict(zip(frequent["word"].to_pylist(), frequent["n"].to_pylist(), strict=True))
-    number = {_END: 1} | {word: i + 2 for i, word in enumerate(held)}
-    known = np.array([0, ends, *held.values()])
+    number = Numbers({_END: 1} | {word: i + 2 for i, word in enumerate(frequent["word"].to_pylist())})
+    known = np.array([0, ends, *frequent["n"].to_pylist()])
     mass = total + distinct + 1
-    rest_bits = max(distinct - len(held), 0).bit_length()
+    rest_bits = min(max(distinct - len(frequent), 0).bit_length(), 31)
+    places = (1 << rest_bits) - 1
     codes = Codes([max(mass - int((known[1:] + 1).sum()), 1), *(known[1:] + 1).tolist()], rest_bits)
     parts = (size or 0) // PART_BYTES + 1
     slices = 1 + (known * ((size or 0) / max(learned or 0, 1)) / SLICE_TOKENS).astype(np.int64)
     shared = docs.sparkSession.sparkContext.broadcast((number, known, codes, slices))
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        numbers, _, _, sliced = shared.value
+        numbers, counts, _, sliced = shared.value
 
-        def dealt(heads: list[tuple], words: list[int], sizes: list[int]) -> pd.DataFrame:
+        def dealt(heads: list[tuple], texts: list[np.ndarray]) -> pd.DataFrame:
+            sizes = np.array([text.size for text in texts])
             # Three ends before each text stand for the words it has not had yet.
-            flat = np.array(words, dtype=np.int64)
-            own = np.ones(flat.size, dtype=bool)
-            starts = np.cumsum(sizes) - sizes
-            for k in range(3):
-                own[starts + k] = False
-            at = np.flatnonzero(own)
-            word, one, two, three = (flat[at - k] for k in range(4))
-            often, before = (sliced[np.where(w < _HASHED, w, 0)] for w in (one, two))
-            # Only a pair of two very frequent words is dealt by the word before it as well.
-            pair = (mixed(three) % np.minimum(often, before).astype(np.uint64)).astype(np.int64)
-            piece = (mixed(two, pair) % often.astype(np.uint64)).astype(np.int64)
+            flat = np.concatenate([part for text in texts for part in ([1, 1, 1], text)])
+            at = np.arange(sizes.sum()) + np.repeat(3 * np.arange(1, sizes.size + 1), sizes)
+            full, doc = flat[at], np.repeat(np.arange(sizes.size), sizes)
+            word, one, two, three = (narrow(flat[at - k]) for k in range(4))
+            often, before, first = (sliced[np.where(w < _HASHED, w, 0)] for w in (one, two, three))
+            ids, trained = np.array([[head[1] or 0, head[3]] for head in heads]).T
+            # After two very frequent words the one before them decides too, after three the document does.
+            pair = np.minimum(often, before)
+            stretch = (at - np.repeat(np.cumsum(sizes) - sizes, sizes)) // _STRETCH
+            whole = mixed(ids[doc], stretch) % np.minimum(pair, first).astype(np.uint64)
+            piece = (mixed(two, mixed(three, whole) % pair.astype(np.uint64)) % often.astype(np.uint64)).astype(np.int64)
+            piece += often * whole.astype(np.int64)
             part = (mixed(one, piece) % np.uint64(parts)).astype(np.int64)
-            row = np.repeat([2 * head[0] + head[2] for head in heads], sizes)[at]
-            order = np.argsort(part, kind="stable")
-            found, first = np.unique(part[order], return_index=True)
-            cuts = np.split(order, first[1:])
-            blobs = [_packed([c[cut] for c in (word, one, two, pair << 32 | piece, row)]) for cut in cuts]
-            about = _packed([np.array(c) for c in zip(*((r, d or 0, d is None, t, n) for r, d, t, n in heads), strict=True)])
-            return pd.DataFrame({"part": found, "tokens": blobs, "heads": [about, *[b""] * (len(found) - 1)]})
-
-        heads, words, sizes = [], [], []
+            doc_and_use = 2 * doc + trained[doc]
+            sent = []
+            for key, cut in _cut(part):
+                blob = _packed(*(c[cut].astype(t) for c, t in zip((word, one, two, piece, doc_and_use), _TOKENS, strict=True)))
+                sent.append((key, _CONTEXTS, cut.size, blob))
+            rare = full >= _HASHED
+            unheld, its_doc = full[rare], doc_and_use[rare]
+            for key, cut in _cut((mixed(unheld & places) % np.uint64(parts)).astype(np.int64)):
+                sent.append((-1 - key, _RARE, cut.size, _packed(unheld[cut], its_doc[cut].astype(np.uint32))))
+            seen = np.where(rare, 0, counts[np.where(rare, 0, full)])
+            about = (
+                ids, np.array([head[2] for head in heads]), sizes, np.bincount(doc, ~rare & (seen > 0), sizes.size).astype(np.int64),
+                np.bincount(doc, np.log10(seen + 1), sizes.size), np.array([2 * (head[1] is None) + head[3] for head in heads], dtype=np.int8),
+            )
+            sent.append((sent[0][0], _ABOUT, sizes.size, _packed(*about)))
+            part, kind, size, blob = zip(*sent, strict=True)
+            return pd.DataFrame({"part": part, "stretch": heads[0][0], "kind": kind, "size": size, "blob": blob})
+
+        heads, texts, waiting = [], [], 0
         for batch in batches:
             ids = [None if pd.isna(d) else int(d) for d in batch["doc_id"]]
-            for row, doc_id, trained_on, n_bytes, text in zip(batch["row"], ids, batch["trained_on"], batch["n_bytes"], batch["text"], strict=True):
-                heads.append((row, doc_id, bool(trained_on), n_bytes))
-                found = [numbers.get(word) or hashed(word) for word in tokens_of(text)]
-                words += [1, 1, 1, *found]
-                sizes.append(len(found) + 3)
-                if len(words) >= _DEALT:
-                    yield dealt(heads, words, sizes)
-                    heads, words, sizes = [], [], []
+            for *head, text in zip(batch["row"], ids, batch["n_bytes"], batch["trained_on"], batch["text"], strict=True):
+                heads.append(tuple(head))
+                texts.append(np.array([numbers[word] for word in tokens_of(text)], dtype=np.int64))
+                waiting += texts[-1].size
+                if waiting >= _DEALT or len(heads) >= _DEALT_DOCS:
+                    yield dealt(heads, texts)
+                    heads, texts, waiting = [], [], 0
         if heads:
-            yield dealt(heads, words, sizes)
+            yield dealt(heads, texts)
 
-    def score(part: pd.DataFrame) -> pd.DataFrame:
-        _, counts, coded, _ = shared.value
-        word, one, two, piece, row = np.concatenate([_unpacked(data, 5) for data in part["tokens"]], axis=1)
+    def after_contexts(sent: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        """Documents of the tokens, and the log10 chance of each token's code."""
+        word, one, two, piece, doc = (c.astype(np.int64) for c in _unpacked(sent["blob"], sent["size"], *_TOKENS))
+        contexts = mixed(one, piece), mixed(one, two, piece)
         # An order that does not depend on how the tokens arrived.
-        order = np.argsort(mixed(word, one, two, piece))
-        word, one, two, piece, row = (c[order] for c in (word, one, two, piece, row))
-        contexts = [mixed(one, piece & 0xFFFFFFFF), mixed(one, two, piece)]
-        spent = context_scores(coded, word, contexts, row & 1 == 1)
-        own, owner = np.unique(row >> 1, return_inverse=True)
-        rare = word >= _HASHED
-        seen = np.where(rare, 0, counts[np.where(rare, 0, word)])
-        sums = pd.DataFrame({
-            "row": own, "word": -1 - own, "n_tokens": np.bincount(owner), "known": np.bincount(owner, seen > 0).astype(np.int64),
-            "logs": np.bincount(owner, np.log10(seen + 1)), "spent": np.bincount(owner, spent),
-        })
-        about = [_unpacked(data, 5) for data in part["heads"] if data]
-        heads = pd.DataFrame(np.concatenate(about, axis=1).T if about else np.zeros((0, 5), dtype=np.int64), columns=["row", "doc_id", "no_id", "trained_on", "n_bytes"])
-        heads["doc_id"] = heads["doc_id"].astype("Int64").mask(heads.pop("no_id") == 1)
-        out = pd.concat([sums, pd.DataFrame({"row": row[rare] >> 1, "word": word[rare]}), heads.assign(word=-1 - heads["row"])])
-        return out.reindex(columns=names).astype({c: "Int64" for c in names if c not in ("logs", "spent")})
-
-    fields = "row long, word long, n_tokens long, known long, logs double, spent double, doc_id long, trained_on long, n_bytes long"
-    names = [field.split()[0] for field in fields.split(", ")]
-    dealt = rows.select("row", "doc_id", "trained_on", "n_bytes", "text").mapInPandas(deal, "part long, tokens binary, heads binary")
-    found = dealt.groupBy("part").applyInPandas(score, fields)
-
-    # Words that are not held share the last place of their code with those of equal hash bits.
-    last_word, last_held = next(reversed(held.items()), (_END, 0))
-    others = words.where((F.col("n") < last_held) | ((F.col("n") == last_held) & (F.col("word") > F.lit(last_word))))
-    others = others.select(
-        (F.conv(F.substring(F.md5("word"), 1, 15), 16, 10).cast("long") + _HASHED).alias("number"), "n"
-    )
-    low = (1 << rest_bits) - 1
-    places = others.groupBy(F.col("number").bitwiseAND(F.lit(low)).alias("place")).agg(
-        F.map_from_entries(F.collect_list(F.struct("number", "n"))).alias("counts"), F.sum(F.col("n") + 1).alias("mass")
-    )
-    place = F.when(F.col("word") < 0, F.col("word")).otherwise(F.col("word").bitwiseAND(F.lit(low)))
-    joined = found.withColumn("place", place).join(places, "place", "left")
-    n = F.coalesce(F.try_element_at("counts", "word"), F.lit(0))
-    log = F.log10(n + 1)
-    sums = joined.groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.max("n_bytes").alias("n_bytes"), (F.max("trained_on") == 1).alias("trained_on"),
-        F.sum("n_tokens").alias("n_tokens"), F.sum(F.coalesce("known", (n > 0).cast("long"))).alias("n_known"),
-        F.sum(F.coalesce("logs", F.lit(0.0)) + log).alias("logs"),
-        F.sum(F.coalesce("spent", F.lit(0.0)) + log - F.when(F.col("word") >= 0, F.log10(F.coalesce("mass", F.lit(0)) + 1)).otherwise(0)).alias("score"),
+        order = np.argsort(mixed(word, two, contexts[0]))
+        spent = np.empty(word.size)
+        spent[order] = context_scores(shared.value[2], word[order], [c[order] for c in contexts], doc[order] & 1 == 1)
+        return doc >> 1, spent[:, None]
+
+    def of_rare_words(sent: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        """Documents of the tokens, and what each adds to the score, to the logarithms of counts and to the known tokens."""
+        word, doc = _unpacked(sent["blob"], sent["size"], *_RARE_TOKENS)
+        own, of = np.unique(word, return_inverse=True)
+        n = np.bincount(of, doc & 1, own.size)
+        # Words in the same place of the code share its chance by their counts.
+        _, place = np.unique(own & places, return_inverse=True)
+        room = np.log10(np.bincount(place, np.where(n > 0, n + 1, 0)) + 1)[place]
+        logs = np.log10(n + 1)
+        return (doc >> 1).astype(np.int64), np.stack([logs - room, logs, n > 0], axis=1)[of]
+
+    def score(sent: pd.DataFrame) -> pd.DataFrame:
+        about = sent["kind"] == _ABOUT
+        tokens = sent[~about].reset_index(drop=True)
+        doc, values = (of_rare_words if tokens["kind"].iloc[0] == _RARE else after_contexts)(tokens)
+        blob = np.repeat(np.arange(len(tokens)), tokens["size"])
+        pairs, of = np.unique(blob << 32 | doc, return_inverse=True)
+        sums = [np.bincount(of, column) for column in values.T]
+        if len(sums) == 1:
+            sums = [sums[0].astype(np.float32)]
+        cuts = np.searchsorted(pairs, np.arange(len(tokens) + 1) << 32)
+        back = [
+            _packed((pairs[low:high] & 0xFFFFFFFF).astype(np.uint32), *(s[low:high] for s in sums))
+            for low, high in zip(cuts[:-1], cuts[1:], strict=True)
+        ]
+        # A row of sums has as many columns as its kind says.
+        summed = tokens.assign(kind=_SUMS + len(sums), size=np.diff(cuts), blob=back)
+        return pd.concat([sent[about], summed])
+
+    def gathered(sent: pd.DataFrame) -> pd.DataFrame:
+        about = sent[sent["kind"] == _ABOUT]
+        doc_id, n_bytes, n_tokens, n_known, logs, flags = _unpacked(about["blob"], about["size"], *_HEAD)
+        spent, known = np.zeros((2, doc_id.size))
+        for columns, (given, base, seen) in ((1, (spent, None, None)), (3, (spent, logs, known))):
+            back = sent[sent["kind"] == _SUMS + columns]
+            if len(back):
+                doc, *values = _unpacked(back["blob"], back["size"], np.uint32, *[np.float32 if columns == 1 else np.float64] * columns)
+                for total, value in zip((given, base, seen), values, strict=False):
+                    total += np.bincount(doc, value, doc_id.size)
+        return pd.DataFrame({
+            "doc_id": pd.array(doc_id, dtype="Int64"), "n_bytes": n_bytes, "trained_on": flags & 1 == 1, "n_tokens": n_tokens,
+            "n_known": n_known + known.astype(np.int64), "logs": logs, "score": spent,
+        }).assign(doc_id=lambda out: out["doc_id"].mask(flags > 1))
+
+    dealt = rows.select("row", "doc_id", "n_bytes", "trained_on", "text").mapInPandas(deal, _SENT)
+    sums = dealt.groupBy("part").applyInPandas(score, _SENT)
+    found = sums.groupBy("stretch").applyInPandas(
+        gathered, "doc_id long, n_bytes long, trained_on boolean, n_tokens long, n_known long, logs double, score double"
     )
-    return sums.select(
+    return found.select(
         "doc_id", "n_bytes", "trained_on", "n_tokens", "n_known", F.lit(int(total)).cast("long").alias("train_tokens"),
         (F.col("logs") - F.col("n_tokens") * float(np.log10(mass))).alias("base_score"), "score",
     )
