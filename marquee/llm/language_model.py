@@ -104,6 +104,8 @@ class Codes:
             on = np.flatnonzero(self.lengths > depth)
             here, below = self.under[on, depth], self.under[on, depth + 1]
             self.alone[on, depth] = np.log(below / np.maximum(here - below, 1e-3)) * (2 * (self.bits[on] >> depth & 1) - 1)
+        # By place first, as all tokens are at the same place at a time.
+        self.alone = np.ascontiguousarray(self.alone.T)
         self.rest_bits = rest_bits
 
     def of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -121,27 +123,33 @@ class Mixer:
         self.weights = np.full((3, _GATES), 0.4, dtype=np.float32)
         self.outcomes = np.zeros((2, _GATES * _STEPS))
 
-    def mix(self, inputs: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def mix(self, inputs: list[np.ndarray], seen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """First chance of a one-bit, the gates used and the place in the corrections."""
-        gates = np.clip(np.log2(seen + np.float32(0.2)), 0, _GATES - 1).astype(np.int64)
-        mix = np.clip((self.weights[:, gates] * inputs).sum(axis=0), -8, 8)
-        return 1 / (1 + np.exp(-mix)), gates, gates * _STEPS + np.rint(2 * mix + 16).astype(np.int64)
+        gates = np.clip(np.log2(seen + np.float32(0.2)), 0, _GATES - 1).astype(np.int32)
+        mix = sum(weights.take(gates) * values for weights, values in zip(self.weights, inputs, strict=True))
+        np.clip(mix, -8, 8, out=mix)
+        return 1 / (1 + np.exp(-mix)), gates, gates * _STEPS + np.rint(2 * mix + 16).astype(np.int32)
 
-    def learn(self, inputs: np.ndarray, seen: np.ndarray, bit: np.ndarray) -> None:
+    def learn(self, inputs: list[np.ndarray], seen: np.ndarray, bit: np.ndarray, times: np.ndarray) -> None:
         """Move weights and corrections towards what the bits were, block by block."""
-        for at in range(0, bit.size, _BLOCK):
-            part, ones = inputs[:, at : at + _BLOCK], bit[at : at + _BLOCK]
-            first, gates, steps = self.mix(part, seen[at : at + _BLOCK])
-            often = np.bincount(gates, minlength=_GATES) + 1000
-            for k in range(3):
-                self.weights[k] += _RATE * np.bincount(gates, (ones - first) * part[k], _GATES) / often
-            self.outcomes += np.bincount(2 * steps + ones, minlength=self.outcomes.size).reshape(-1, 2).T
-
-    def predict(self, inputs: np.ndarray, seen: np.ndarray) -> np.ndarray:
+        blocks = -(-bit.size // _BLOCK)
+        for block in range(blocks):
+            # Every block takes its share of all contexts.
+            own = slice(block, None, blocks)
+            part, ones, often = [values[own] for values in inputs], bit[own], times[own]
+            first, gates, steps = self.mix(part, seen[own])
+            met = np.bincount(gates, often, _GATES) + 1000
+            missed = (ones - first) * often
+            for weights, values in zip(self.weights, part, strict=True):
+                weights += _RATE * np.bincount(gates, missed * values, _GATES) / met
+            self.outcomes += np.bincount(2 * steps + ones, often, self.outcomes.size).reshape(-1, 2).T
+
+    def predict(self, inputs: list[np.ndarray], seen: np.ndarray) -> np.ndarray:
         """Chance of a one-bit."""
         first, _, steps = self.mix(inputs, seen)
         # The correction starts as the chance itself and gives way to what was observed.
-        corrected = (self.outcomes[1][steps] + 20 * first) / (self.outcomes.sum(axis=0)[steps] + 20)
+        ones, both = (x.astype(np.float32) for x in (self.outcomes[1], self.outcomes.sum(axis=0) + 20))
+        corrected = (ones.take(steps) + 20 * first) / both.take(steps)
         return np.clip((first + corrected) / 2, 1e-6, 1 - 1e-6)
 
 
@@ -151,44 +159,57 @@ def context_scores(codes: Codes, words: np.ndarray, contexts: list[np.ndarray],
     ``trained`` marks the tokens to learn from.  While learning, a token's own count
     is left out of what it is predicted from.
     """
+    # Tokens with the same contexts stand together; equal ones are scored once, by how often they came.
+    high = np.uint64(32)
+    both = contexts[0] >> high << high | contexts[1] >> high
+    order = np.lexsort((words, both))
+    words, both = words[order], both[order]
+    first = np.flatnonzero((np.diff(words, prepend=-1) != 0) | (np.diff(both, prepend=both[:1]) != 0))
+    of = np.empty(words.size, dtype=np.int64)
+    of[order] = np.repeat(np.arange(first.size), np.diff(first, append=words.size))
+    times = np.bincount(of, trained, first.size).astype(np.float32)
+    words, both = words[first], both[first]
+    groups = [np.cumsum(np.diff(key, prepend=key[:1]) != 0, dtype=np.int32) for key in (both >> high, both)]
+
     symbol, bits, length = codes.of(words)
+    symbol, length = symbol.astype(np.int32), length.astype(np.int32)
     spent, mixer = np.zeros(words.size), Mixer()
-    groups = [np.unique(context, return_inverse=True)[1] for context in contexts]
-    at, depth = np.arange(words.size), 0
+    at, depth = np.arange(words.size, dtype=np.int32), 0
     while at.size:
-        bit = bits[at] >> depth & 1
-        alone = codes.alone[symbol[at], min(depth, codes.alone.shape[1] - 1)]
-        learning = trained[at]
-        pairs, nexts = [], []
-        for k, group in enumerate(groups):
+        symbols, lengths = symbol.take(at), length.take(at)
+        bit = (bits.take(at) >> depth & 1).astype(np.int32)
+        side = (2 * bit - 1).astype(np.float32)
+        inputs = [codes.alone[min(depth, len(codes.alone) - 1)].take(symbols)]
+        learning, nexts, pairs = np.flatnonzero(times), [], []
+        shown = [inputs[0].take(learning)]
+        for group in groups:
             key = 2 * group + bit
-            count = np.bincount(key, learning, 2 * int(group.max()) + 2).astype(np.float32)
-            pairs.append((count[key], count[key ^ 1]))
+            count = np.bincount(key, times, 2 * int(group.max()) + 2).astype(np.float32)
+            own, other = count.take(key), count.take(key ^ 1)
+            pairs.append((own, other))
+            logs = np.log(other + np.float32(0.4))
+            inputs.append((np.log(own + np.float32(0.4)) - logs) * side)
+            shown.append((np.log(own.take(learning) - np.float32(0.6)) - logs.take(learning)) * side.take(learning))
             # Branches that nothing was learned from share one number after all others.
-            number = np.cumsum(count > 0) - 1
-            nexts.append(np.where(count > 0, number, number[-1] + 1)[key])
-
-        def inputs(rows: np.ndarray | slice, less: int) -> tuple[np.ndarray, np.ndarray]:
-            side = (2 * bit[rows] - 1).astype(np.float32)
-            found = [np.log((own[rows] - less + np.float32(0.4)) / (other[rows] + np.float32(0.4))) * side for own, other in pairs]
-            return np.stack([alone[rows], *found]), pairs[1][0][rows] + pairs[1][1][rows] - less
-
-        rows = np.flatnonzero(learning)
-        mixer.learn(*inputs(rows, 1), bit[rows])
-        chance = mixer.predict(*inputs(slice(None), 0))
-        spent[at] += np.log10(np.where(bit == 1, chance, 1 - chance))
+            number = np.cumsum(count > 0, dtype=np.int32) - 1
+            number[count == 0] = number[-1] + 1
+            nexts.append(number.take(key))
+        seen = pairs[1][0] + pairs[1][1]
+        mixer.learn(shown, seen.take(learning) - 1, bit.take(learning), times.take(learning))
+        chance = mixer.predict(inputs, seen)
+        spent[at] += np.log10(np.abs(1 - bit - chance))
         depth += 1
         # Where the last word's context ends, the rest of the code costs its share of all words.
-        more = length[at] > depth
+        more = lengths > depth
         ends = more & (pairs[0][0] == 0)
         left = at[ends]
         node = np.minimum(depth, codes.lengths[symbol[left]])
         share = codes.under[symbol[left], codes.lengths[symbol[left]]] / codes.under[symbol[left], node]
         hash_bits = length[left] - np.maximum(depth, codes.lengths[symbol[left]])
         spent[left] += np.log10(share) - hash_bits * np.log10(2)
-        stay = more & ~ends
-        at, groups = at[stay], [group[stay] for group in nexts]
-    return spent
+        stay = np.flatnonzero(more & ~ends)
+        at, times, groups = at.take(stay), times.take(stay), [group.take(stay) for group in nexts]
+    return spent.take(of)
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -321,12 +342,8 @@ def scored(docs: DataFrame, trains: str) -> DataFrame:
     def after_contexts(sent: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
         """Documents of the tokens, and the log10 chance of each token's code."""
         word, one, two, piece, doc = (c.astype(np.int64) for c in _unpacked(sent["blob"], sent["size"], *_TOKENS))
-        contexts = mixed(one, piece), mixed(one, two, piece)
-        # An order that does not depend on how the tokens arrived.
-        order = np.argsort(mixed(word, two, contexts[0]))
-        spent = np.empty(word.size)
-        spent[order] = context_scores(shared.value[2], word[order], [c[order] for c in contexts], doc[order] & 1 == 1)
-        return doc >> 1, spent[:, None]
+        contexts = [mixed(one, piece), mixed(one, two, piece)]
+        return doc >> 1, context_scores(shared.value[2], word, contexts, doc & 1 == 1)[:, None]
 
     def of_rare_words(sent: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
         """Documents of the tokens, and what each adds to the score, to the logarithms of counts and to the known tokens."""
