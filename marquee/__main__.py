@@ -17,6 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.plans import (
+    backfill,
     catalog,
     daily,
     detail_stats,
@@ -107,6 +108,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         incremental.silver_incremental_build,
         listing.chart_stays,
         daily.medallion_daily_run,
+        backfill.medallion_backfill,
         daily.search_bronze_land,
         daily.daily_run_resume,
         daily.details_daily_run,

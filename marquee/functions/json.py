@@ -14,20 +14,25 @@ from pyspark.sql import types as T
 
 _CORRUPT = "_corrupt_record"
 _OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"}
-
+_EDGE = "__edge__"
 
 
 def _alone(body: Column, fields: list[T.StructField]) -> tuple[Column, Column]:
     """``(object, clean)``: the body as the only item of a list, and whether all of it parsed.
 
     Inside a list, text before or after the object is an error; on its own the
-    parser would stop at the end of the object and ignore the rest.
+    parser would stop at the end of the object and ignore the rest.  A marked item on
+    either side shows that the body did not close the list itself.
     """
-    listed = T.StructType([T.StructField("items", T.ArrayType(T.StructType(fields))), T.StructField(_CORRUPT, T.StringType())])
-    parsed = F.from_json(F.concat(F.lit('{"items":['), body, F.lit("]}")), listed, _OPTIONS)
-    only = F.when(F.size(parsed["items"]) == 1, F.get(parsed["items"], F.lit(0)))
+    item = T.StructType([*fields, T.StructField(_EDGE, T.IntegerType())])
+    listed = T.StructType([T.StructField("items", T.ArrayType(item)), T.StructField(_CORRUPT, T.StringType())])
+    first, last = (F.lit(text) for text in (f'{{"items":[{{"{_EDGE}":1}},', f',{{"{_EDGE}":2}}]}}'))
+    parsed = F.from_json(F.concat(first, body, last), listed, _OPTIONS)
+    items = [F.get(parsed["items"], F.lit(i)) for i in range(3)]
+    only = F.when((F.size(parsed["items"]) == 3) & (items[0][_EDGE] == 1) & (items[2][_EDGE] == 2), items[1])
     return only, parsed[_CORRUPT].isNull()
 
+
 def _with_open_text(kind: T.DataType) -> T.DataType:
     """The type with text read as VARIANT, which remembers what JSON type a value had."""
     if isinstance(kind, T.StringType):
@@ -72,7 +77,5 @@ def json_object(body: Column | str, schema: T.StructType) -> tuple[Column, Colum
 
 def status_message(body: Column | str, fallback: str = "Unknown error") -> Column:
     """The ``status_message`` of an error body when it is a JSON string, else ``fallback``."""
-    body = F.col(body) if isinstance(body, str) else body
-    value = F.try_variant_get(F.try_parse_json(body), "$.status_message", "variant")
-    is_text = F.coalesce(F.schema_of_variant(value) == F.lit("STRING"), F.lit(False))
-    return F.when(is_text, F.variant_get(value, "$", "string")).otherwise(F.lit(fallback))
+    fields, _ = json_object(body, T.StructType([T.StructField("status_message", T.StringType())]))
+    return F.coalesce(fields["status_message"], F.lit(fallback))

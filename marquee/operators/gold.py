@@ -39,6 +39,16 @@ def versions(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("n"))
 
 
+def preference(extra: Sequence[str] = ()) -> Column:
+    """What winners are chosen by: the smallest value wins."""
+    return F.struct(
+        (-F.col("vote_count")).alias("neg_votes"),
+        (-F.col("popularity")).alias("neg_popularity"),
+        *[F.col(c) for c in TIE_BREAK],
+        *[F.col(c) for c in extra],
+    )
+
+
 def winners(rows: DataFrame, extra: Sequence[str] = (), per: Sequence[str] = ()) -> DataFrame:
     """One row per id (and value of the ``per`` columns): highest vote count, then highest popularity, then smallest remaining columns.
 
@@ -47,12 +57,7 @@ def winners(rows: DataFrame, extra: Sequence[str] = (), per: Sequence[str] = ())
     the gold columns.  The choice is a ``min`` over a struct, combined per
     partition before the shuffle, so a hot id cannot overload one task.
     """
-    key = F.struct(
-        (-F.col("vote_count")).alias("neg_votes"),
-        (-F.col("popularity")).alias("neg_popularity"),
-        *[F.col(c) for c in TIE_BREAK],
-        *[F.col(c) for c in extra],
-    )
+    key = preference(extra)
     carried = F.struct(F.col("vote_count"), F.col("popularity"))
     best = rows.groupBy("id", *per).agg(F.min(F.struct(key.alias("k"), carried.alias("c"))).alias("w"))
     return best.select(

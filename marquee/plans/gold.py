@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,6 +28,7 @@ from marquee.operators.gold import (
     winners,
 )
 from marquee.plans.silver import read_bronze, silver_from_bronze
+from marquee.sinks.bucketed import BucketedTable
 from marquee.sinks.files import append_collection, newest_version, read_newest, read_or_empty, write_version
 from marquee.sinks.jdbc import run_statement
 from marquee.sources.files import read_table, table_path
@@ -75,10 +76,14 @@ class GoldTables:
         rows = self._read(spark, self.base_genres, "movie_genres", schemas.GOLD_MOVIE_GENRES)
         return rows.select(*schemas.GOLD_MOVIE_GENRES.fieldNames(), *extra)
 
-    def append_movies(self, rows: DataFrame, batch: str, pinned: bool = False) -> int:
+    def unloaded(self, rows: DataFrame) -> DataFrame:
+        """Rows whose ``id`` gold does not hold."""
+        return rows.join(self.movies(rows.sparkSession).select("id").distinct(), "id", "left_anti")
+
+    def append_movies(self, rows: DataFrame, batch: str | Column, pinned: bool = False) -> int:
         return append_collection(rows.select(*GOLD, F.lit(batch).alias("batch")), f"{self.folder}/movies", pinned)
 
-    def append_genres(self, rows: DataFrame, batch: str, pinned: bool = False) -> int:
+    def append_genres(self, rows: DataFrame, batch: str | Column, pinned: bool = False) -> int:
         pairs = rows.select("movie_id", "genre_id", F.lit(batch).alias("batch"))
         return append_collection(pairs, f"{self.folder}/movie_genres", pinned)
 
@@ -91,6 +96,33 @@ class GoldTables:
         return spark.read.parquet(newest_version(spark, f"{self.folder}/{name}_rejects/batch={batch}"))
 
 
+@dataclass(frozen=True)
+class BucketedGoldTables(GoldTables):
+    """Gold whose movies lie in buckets by id, so that a batch is checked without moving them.
+
+    The movies as first loaded are copied into the buckets before their first use.
+    """
+
+    buckets: int = 16
+
+    def _table(self, spark: SparkSession) -> BucketedTable:
+        schema = T.StructType([*schemas.GOLD_MOVIES.fields, T.StructField("batch", T.StringType())])
+        table = BucketedTable(spark, f"{self.folder}/movies", schema, "id", self.buckets)
+        if self.base_movies is not None and not table.started():
+            table.append(spark.read.schema(schema).parquet(self.base_movies))
+        return table
+
+    def movies(self, spark: SparkSession, *extra: str) -> DataFrame:
+        return self._table(spark).read().select(*GOLD, *extra)
+
+    def append_movies(self, rows: DataFrame, batch: str | Column, pinned: bool = False) -> int:
+        rows = rows if pinned else materialize(rows)
+        added = rows.count()
+        if added:
+            self._table(rows.sparkSession).append(rows.select(*GOLD, F.lit(batch).alias("batch")))
+        return added
+
+
 def gold_versions(silver: DataFrame) -> DataFrame:
     """Distinct silver versions over the gold columns plus genre ids, with multiplicity ``n``."""
     return versions(silver, [*GOLD, GENRES])

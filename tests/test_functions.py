@@ -97,3 +97,22 @@ def test_text_fields_hold_only_json_strings(spark):
     assert [r.title for r in rows] == ["x", None, None]
     assert [g.name for g in rows[0].genres] == ["a", None]
     assert (rows[0].budget, rows[0].part.name, rows[1].part.name, rows[2].part) == (5, "p", None, None)
+
+
+def test_error_messages_are_read_as_other_fields_are(spark):
+    # Error bodies made up for the test.
+    bodies = {
+        '{"status_message":"x","a":NaN}': "x",
+        '{"status_message":"x","a":1,"a":2}': "x",
+        '{"status_message":"x"} tail': "Unknown error",
+        '{"status_message":"x"}],"more":[1': "Unknown error",
+    }
+    got = [r[0] for r in one_column(spark, list(bodies)).select(status_message("v")).collect()]
+    assert got == list(bodies.values())
+
+
+def test_text_that_closes_its_own_list_is_no_object(spark):
+    bodies = ['{"page":1}],"x":[1', '{"page":1}],"items":[{"page":2}', '{"page":1},{"page":2}', '{"page":1}']
+    fields, is_object = json_object("v", T.StructType([T.StructField("page", T.IntegerType())]))
+    got = one_column(spark, bodies).select(is_object.alias("o"), fields["page"].alias("p")).collect()
+    assert [(bool(r.o), r.p) for r in got] == [(False, None)] * 3 + [(True, 1)]
