@@ -88,6 +88,7 @@ def expected_queries() -> dict[str, str]:
         "incomplete_detail_drop": _compose("complete_detail_rows", _LATEST_DETAIL, _LANDED, _TYPED, _CLEANED),
         "collection_entries": _compose("collection_map_entries", _LATEST_DETAIL, _LANDED, _TYPED, _CLEANED),
         "detail_records_typed": _compose("typed_detail_records", _OK_200, _TYPED),
+        "gold_genres_waiting": _raw_bronze_ctes() + f"\nSELECT * FROM (\n{_sql('genre_pairs_by_load_day')}\n)",
         "detail_refetch_ids": _compose("details_to_fetch_again", _LATEST_DETAIL),
         "details_daily_run": _compose(
             "cleaned_detail_rows",
