@@ -30,9 +30,11 @@ from marquee.plans import (
     models,
     recommend,
     registry,
+    schema_log,
     search,
     silver,
     similar,
+    waiting,
 )
 from marquee.streaming import jobs as streaming
 
@@ -109,6 +111,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         listing.chart_stays,
         daily.medallion_daily_run,
         backfill.medallion_backfill,
+        waiting.gold_genres_waiting,
+        schema_log.detail_schema_versions,
         daily.search_bronze_land,
         daily.daily_run_resume,
         daily.details_daily_run,
