@@ -8,6 +8,8 @@ what they are.  All of it is built from Spark's own functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from pyspark.sql import functions as F
 THRESHOLD = 0.6
 #: Characters on either side of a span that are searched for context words.
 CONTEXT_CHARS = 40
+#: Fewest characters that any pattern matches, and numbers that are summed together.
+_SHORTEST, _SUMMED = 3, 256
 
 # Possessive quantifiers and look-behinds start each attempt at the beginning of a run of
 # characters, so texts of any length are scanned once.  They do not change what matches.
@@ -97,37 +101,72 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 _SPAN = "array<struct<start:int,rank:int,kind:string,stop:int,score:double>>"
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running_sums(sizes: Column) -> Column:
+    """For each place in an array of numbers, the sum of all before it.
+
+    Sums are taken over blocks first, as an array can only grow by being copied.
+    """
+
+    def sums(values: Column, start: Column) -> Column:
+        nothing = F.struct(start.cast("long").alias("at"), F.array().cast("array<bigint>").alias("sums"))
+        return F.aggregate(
+            values, nothing,
+            lambda s, x: F.struct((s["at"] + x).alias("at"), F.concat(s["sums"], F.array(s["at"])).alias("sums")), lambda s: s["sums"],
+        )
+
+    def in_blocks(values: Column) -> Column:
+        last = F.floor((F.size(values) - 1) / _SUMMED).cast("int")
+        blocks = F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(values, i * _SUMMED + 1, F.lit(_SUMMED)))
+        totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0).cast("long"), lambda a, x: a + x))
+        return F.flatten(F.zip_with(blocks, sums(totals, F.lit(0)), sums))
+
+    return F.when(F.size(sizes) > 0, _with(sizes, in_blocks))
+
+
 def _spans(text: Column, rank: int, kind: str) -> Column:
     """Confirmed spans of one kind, in code points, from what lies between and in the matches."""
     pattern, hint, check, score, words = KINDS[kind]
-    matches = F.arrays_zip(
+    pieces = F.arrays_zip(
         F.split(text, pattern).alias("before"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match")
     )
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,match:string>>").alias("found"))
-
-    def place(state: Column, piece: Column) -> Column:
-        begin = state["at"] + F.length(piece["before"])
-        here = F.struct(begin.alias("start"), piece["match"].alias("match"))
-        return F.struct(
-            (begin + F.coalesce(F.length(piece["match"]), F.lit(0))).alias("at"),
-            F.when(piece["match"].isNull(), state["found"]).otherwise(F.concat(state["found"], F.array(here))).alias("found"),
-        )
-
-    found = F.aggregate(matches, start, place, lambda state: state["found"])
-    if check is not None:
-        found = F.filter(found, lambda m: check(m["match"]))
 
-    def scored(m: Column) -> Column:
-        stop = m["start"] + F.length(m["match"])
-        before = F.substr(text, F.greatest(m["start"] - CONTEXT_CHARS, F.lit(0)) + 1, F.least(m["start"], F.lit(CONTEXT_CHARS)))
-        around = F.concat_ws(" ", before, F.substr(text, stop + 1, F.lit(CONTEXT_CHARS)))
-        bonus = F.when(around.rlike(rf"(?i)\b(?:{words})"), 0.3).otherwise(0.0)
+    def ends(piece: Column) -> Column:
+        """A piece with its lengths, and only as much text as context can reach."""
+        between, match = piece["before"], F.coalesce(piece["match"], F.lit(""))
         return F.struct(
-            m["start"].alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), stop.alias("stop"),
-            F.least(F.lit(1.0), F.lit(score) + bonus).alias("score"),
+            F.length(between).alias("skip"), F.length(match).alias("size"), piece["match"].alias("match"),
+            F.concat(F.left(between, F.lit(CONTEXT_CHARS)), F.when(F.length(between) < CONTEXT_CHARS, F.left(match, F.lit(CONTEXT_CHARS))).otherwise("")).alias("head"),
+            F.concat(F.right(between, F.lit(CONTEXT_CHARS)), F.right(match, F.lit(CONTEXT_CHARS))).alias("tail"),
+            F.right(between, F.lit(CONTEXT_CHARS)).alias("near"),
         )
 
-    likely = F.filter(F.transform(found, scored), lambda s: s["score"] >= THRESHOLD)
+    def located(rows: Column) -> Column:
+        def place(row: Column, at: Column, i: Column) -> Column:
+            # Matches are at least _SHORTEST long, so context never reaches further than these pieces.
+            reach = CONTEXT_CHARS // _SHORTEST + 1
+            first = F.greatest(i - reach, F.lit(0))
+            before = F.concat(F.array_join(F.transform(F.slice(rows, first + 1, i - first), lambda r: r["tail"]), ""), row["near"])
+            after = F.array_join(F.transform(F.slice(rows, i + 2, F.lit(reach)), lambda r: r["head"]), "")
+            around = F.concat_ws(" ", F.right(before, F.lit(CONTEXT_CHARS)), F.left(after, F.lit(CONTEXT_CHARS)))
+            bonus = F.when(around.rlike(rf"(?i)\b(?:{words})"), 0.3).otherwise(0.0)
+            start = (at + row["skip"]).cast("int")
+            return F.struct(
+                start.alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), (start + row["size"]).alias("stop"),
+                F.least(F.lit(1.0), F.lit(score) + bonus).alias("score"),
+            )
+
+        starts = running_sums(F.transform(rows, lambda r: r["skip"] + r["size"]))
+        numbered = F.transform(F.arrays_zip(rows.alias("row"), starts.alias("at")), lambda x, i: F.struct(x["row"].alias("row"), x["at"].alias("at"), i.alias("i")))
+        valid = F.filter(numbered, lambda x: x["row"]["match"].isNotNull() & (F.lit(True) if check is None else check(x["row"]["match"])))
+        return F.transform(valid, lambda x: place(x["row"], x["at"], x["i"]))
+
+    found = _with(F.transform(pieces, ends), located)
+    likely = F.filter(found, lambda s: s["score"] >= THRESHOLD)
     return F.when(text.rlike(hint), likely.cast(_SPAN)).otherwise(F.array().cast(_SPAN))
 
 
