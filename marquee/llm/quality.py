@@ -1,7 +1,8 @@
 """Text quality rules, per document and per host.
 
-A document fails when it is short or repeats itself.  A host whose documents fail
-too often takes its other documents with it.  Hosts differ in size, so failure
+A document fails when it is short or repeats itself.  One that is full of symbols or
+repeated lines may still be useful and only counts against its host.  A host whose
+documents fail too often, in either way, takes its other documents with it.  Hosts differ in size, so failure
 rates are shrunk towards the rate of all hosts with a beta prior fitted to the
 hosts themselves: a small host needs more evidence to be rejected.
 """
@@ -15,12 +16,14 @@ from marquee import workspace
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
+#: Symbols in a hundred words, and repeated lines in a hundred, beyond which a document counts against its host.
+MAX_SYMBOL_PERCENT, MAX_DUP_LINE_PERCENT = 10, 30
 #: Parts into which each host's documents are dealt when verdicts are joined to them.
 HOST_PARTS = 64
 #: Shrunk share of failing documents from which a host is rejected.
 MAX_HOST_FAILURES = 0.8
 _SPACE = r"[\x20\x09-\x0D]+"
-_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
 
 
 def once(value: Column, use) -> Column:
@@ -71,7 +74,8 @@ def measures(text: Column) -> Column:
         return F.char_length(F.translate(text, chars, ""))
 
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    return F.struct(
+    counts = once(lines, lambda found: F.struct(F.size(found).alias("all"), F.size(F.array_distinct(found)).alias("different")))
+    return once(counts, lambda n_lines: F.struct(
         *(
             value.cast("long").alias(name)
             for name, value in zip(
@@ -80,13 +84,14 @@ def measures(text: Column) -> Column:
                     F.size(words_of(text)),
                     without(" \t\n\x0b\x0c\r"),
                     F.char_length(text) - without("#*$%&|<>"),
-                    once(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
+                    n_lines["all"] - n_lines["different"],
                     once(words_of(text), repeated_words),
+                    n_lines["all"],
                 ),
                 strict=True,
             )
         )
-    )
+    ))
 
 
 def measured(docs: DataFrame, *carry: str | Column) -> DataFrame:
@@ -95,7 +100,10 @@ def measured(docs: DataFrame, *carry: str | Column) -> DataFrame:
     failed = (F.col("measures.n_words") < MIN_WORDS) | (
         100 * F.col("measures.n_repeat_words") > MAX_REPEAT_PERCENT * F.col("measures.n_words")
     )
-    return rows.withColumn("base_failed", failed)
+    noisy = (100 * F.col("measures.n_symbols") > MAX_SYMBOL_PERCENT * F.col("measures.n_words")) | (
+        100 * F.col("measures.n_dup_lines") > MAX_DUP_LINE_PERCENT * F.col("measures.n_lines")
+    )
+    return rows.withColumns({"base_failed": failed, "counts_against_host": failed | noisy})
 
 
 def host_verdicts(rows: DataFrame, max_failures: float = MAX_HOST_FAILURES) -> DataFrame:
@@ -105,7 +113,7 @@ def host_verdicts(rows: DataFrame, max_failures: float = MAX_HOST_FAILURES) -> D
     host belong to none.
     """
     hosts = rows.where("host IS NOT NULL").groupBy("host").agg(
-        F.count("*").alias("n"), F.count_if("base_failed").alias("failed")
+        F.count("*").alias("n"), F.count_if("counts_against_host").alias("failed")
     )
     rate = F.col("failed") / F.col("n")
     prior = hosts.agg(F.avg(rate).alias("mean"), F.var_pop(rate).alias("variance")).withColumn(
@@ -145,4 +153,4 @@ def good_documents(docs: DataFrame) -> DataFrame:
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Measures and verdict of every document."""
     rows = judged(spark.read.parquet(f"{tables}/documents.parquet"), "doc_id")
-    return rows.select("doc_id", "measures.*", "base_failed", "kept")
+    return rows.select("doc_id", *(f"measures.{m}" for m in _MEASURES[:5]), "base_failed", "kept", "measures.n_lines")

@@ -51,3 +51,15 @@ def test_documents_keep_their_columns(spark):
     assert quality.good_documents(docs).columns == docs.columns
     assert quality.good_documents(docs).count() == 2
     assert quality.good_documents(documents(spark, [])).count() == 0
+
+
+def test_hosts_full_of_noise_are_rejected_and_clean_ones_stay(spark):
+    menu = "\n".join(["home about contact help"] * 3 + [prose(2, 60)])
+    kinds = {
+        "symbols": lambda i: prose(i, 60) + " <b>" * 6, "menus": lambda i: f"{menu} {i}", "clean": lambda i: prose(i, 60),
+        "mixed": lambda i: prose(i, 60) + " ###" * (5 * (i % 2)),
+    }
+    rows = [(i, text(i), host) for host, text in kinds.items() for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert not quality.measured(docs).where("base_failed").count()
+    assert Counter(r.source for r in quality.good_documents(docs).collect()) == {"clean": 40, "mixed": 40}
