@@ -14,15 +14,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee import schemas
+from marquee.functions.dates import parse_iso_date
 from marquee.operators.reshape import explode_results
-from marquee.plans.silver import clean_movies, read_bronze, silver_from_bronze
+from marquee.plans.silver import clean_movies, read_bronze
 from marquee.sinks.keyed import KeyedTable
 from marquee.sinks.versioned import PartitionVersions
-from marquee.workspace import fresh_folder
+from marquee.workspace import fresh_folder, materialize
 
 DAYS = T.StructType(
     [T.StructField("crawl_date", T.DateType()), T.StructField("parts", T.ArrayType(T.IntegerType()))]
 )
+ROWS = T.StructType([T.StructField("crawl_date", T.DateType()), *schemas.MOVIE.fields])
 
 
 def month_part() -> Column:
@@ -30,36 +32,49 @@ def month_part() -> Column:
     return F.coalesce(F.col("release_year") * 100 + F.col("release_month"), F.lit(-1)).cast("int")
 
 
-def parts_by_day(bronze: DataFrame) -> DataFrame:
-    """``(crawl_date, parts)``: the release months in which each crawl date gives silver rows."""
+def _part() -> Column:
+    """The same for a row as it was landed."""
+    day = parse_iso_date("release_date")
+    return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(-1)).cast("int")
+
+
+def raw_rows(bronze: DataFrame) -> DataFrame:
+    """Result rows that reach silver, as landed, with their crawl date and part."""
     movies = explode_results(bronze.select("crawl_date", "movie_results"), "movie_results", alias="movie")
-    silver = clean_movies(movies.select("crawl_date", "movie.*"), keep=("crawl_date",))
-    return silver.groupBy("crawl_date").agg(F.collect_set(month_part()).alias("parts"))
+    rows = movies.select("crawl_date", "movie.*").where(F.col("title").isNotNull() & F.col("release_date").isNotNull())
+    return rows.withColumn("part", _part())
+
+
+def parts_by_day(rows: DataFrame) -> DataFrame:
+    """``(crawl_date, parts)``: the release months in which each crawl date has rows."""
+    return rows.groupBy("crawl_date").agg(F.collect_set("part").alias("parts"))
 
 
 def bring_in(bronze: DataFrame, folder: str, new: Column) -> set[int]:
     """Bring the ``new`` crawl dates of bronze into the silver under ``folder``; returns the parts they touch.
 
-    Parts that an earlier landing of the same dates touched are rebuilt too, so rows
-    that only the replaced landing gave disappear.  Crawl dates later than any that
-    silver holds stay out.
+    Landed rows are kept by release month beside silver, so a month is rebuilt from its
+    own rows and bronze of other dates is not read again.  Parts that an earlier landing
+    of the same dates touched are rebuilt too, so rows that only it gave disappear.
     """
     spark = bronze.sparkSession
     days = KeyedTable(spark, f"{folder}/days", ["crawl_date"], DAYS)
+    store = PartitionVersions(spark, f"{folder}/rows", ROWS)
     silver = PartitionVersions(spark, f"{folder}/silver", schemas.SILVER)
+    fresh = materialize(raw_rows(bronze.where(new)))
     # One short row per crawl date.
-    landed = parts_by_day(bronze.where(new)).collect()
-    held = days.read().collect()
-    touched = {part for row in landed for part in row.parts}
-    replaced = {part for row in days.read().where(new).collect() for part in row.parts}
-    last = max((row.crawl_date for row in [*landed, *held]), default=None)
-    if touched | replaced:
-        rows = silver_from_bronze(bronze.where(F.col("crawl_date") <= F.lit(last)))
-        rebuilt = rows.where(month_part().isin(sorted(touched | replaced)))
-        silver.write(rebuilt, month_part(), touched | replaced, silver.next_version())
-        # Recorded last: a run that stopped before is simply done again.
-        days.upsert(spark.createDataFrame(landed, DAYS))
+    landed = {row.crawl_date: set(row.parts) for row in parts_by_day(fresh).collect()}
+    before = {row.crawl_date: set(row.parts) for row in days.read().where(new).collect()}
+    touched, changed = set().union(*landed.values()), set().union(*landed.values(), *before.values())
+    if changed:
+        # Recorded first: should this run stop, the next one rebuilds all that it may have written.
+        both = [(day, sorted(parts | before.get(day, set()))) for day, parts in landed.items()]
+        days.upsert(spark.createDataFrame(both, DAYS))
         days.compact(after=30)
+        others = store.read(parts=changed).where(~new)
+        rows = materialize(others.select(*ROWS.fieldNames()).unionByName(fresh.drop("part")))
+        store.write(rows, _part(), changed, store.next_version())
+        silver.write(clean_movies(rows.drop("crawl_date")), month_part(), changed, silver.next_version())
     return touched
 
 
@@ -74,7 +89,7 @@ def silver_incremental_build(
     bronze = read_bronze(spark, root)
     day = datetime.date.fromisoformat(crawl_date) if crawl_date else bronze.agg(F.max("crawl_date")).first()[0]
     silver = PartitionVersions(spark, f"{folder}/silver", schemas.SILVER)
-    if not silver.attempts():
+    if not PartitionVersions(spark, f"{folder}/rows", ROWS).attempts():
         bring_in(bronze, folder, F.col("crawl_date") < F.lit(day))
     touched = bring_in(bronze, folder, F.col("crawl_date") == F.lit(day))
     return silver.read(parts=touched).select(*schemas.SILVER_FIELDS)

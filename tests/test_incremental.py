@@ -5,7 +5,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from marquee import schemas
-from marquee.plans.incremental import bring_in, month_part, parts_by_day, silver_incremental_build
+from marquee.plans.incremental import bring_in, month_part, parts_by_day, raw_rows, silver_incremental_build
 from marquee.plans.silver import read_bronze, silver_from_bronze
 from marquee.sinks.versioned import PartitionVersions
 from rows import frame_rows
@@ -24,7 +24,7 @@ def test_days_a_rerun_and_a_replaced_day_equal_the_full_build(spark, sf0001):
         out = frame_rows(silver_incremental_build(spark, sf0001, day, folder))
         full = silver_from_bronze(bronze.where(F.col("crawl_date") <= day))
         assert whole() == frame_rows(full)
-        touched = parts_by_day(bronze.where(F.col("crawl_date") == day)).first().parts
+        touched = parts_by_day(raw_rows(bronze.where(F.col("crawl_date") == day))).first().parts
         assert out == frame_rows(full.where(month_part().isin(touched)))
     newest = silver.manifests()[max(silver.attempts())]
     assert sorted(newest) == sorted(touched) and len(touched) < len(silver._newest(None))
@@ -39,6 +39,20 @@ def test_days_a_rerun_and_a_replaced_day_equal_the_full_build(spark, sf0001):
     assert whole() == frame_rows(silver_from_bronze(fewer.where("crawl_date IS NOT NULL")))
 
 
+def test_only_the_new_day_of_bronze_is_needed(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    bronze = read_bronze(spark, sf0001).where("crawl_date IS NOT NULL")
+    last = F.col("crawl_date") == bronze.agg(F.max("crawl_date")).first()[0]
+    bring_in(bronze.where(~last), folder, F.lit(True))
+    # The other days are not there to be read.
+    bring_in(bronze.where(last), folder, last)
+    silver = PartitionVersions(spark, f"{folder}/silver", schemas.SILVER)
+    assert frame_rows(silver.read().select(*schemas.SILVER_FIELDS)) == frame_rows(silver_from_bronze(bronze))
+    rows = PartitionVersions(spark, f"{folder}/rows", schemas.SILVER)
+    newest = rows.manifests()[max(rows.attempts())]
+    assert 0 < len(newest) < len(rows._newest(None))
+
+
 def test_empty_bronze(spark, sf0001):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     assert bring_in(read_bronze(spark, sf0001).limit(0), folder, F.lit(True)) == set()
