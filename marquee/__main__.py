@@ -22,6 +22,7 @@ from marquee.plans import (
     daily,
     detail_stats,
     details,
+    details_gold,
     feed,
     gold,
     history,
@@ -112,6 +113,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         daily.medallion_daily_run,
         backfill.medallion_backfill,
         waiting.gold_genres_waiting,
+        details_gold.details_gold_load,
         schema_log.detail_schema_versions,
         daily.search_bronze_land,
         daily.daily_run_resume,

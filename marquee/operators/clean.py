@@ -32,18 +32,20 @@ def _is_missing(field: T.StructField) -> Column:
     return c.isNull()
 
 
-def drop_incomplete_rows(df: DataFrame) -> DataFrame:
-    """Keep rows with no NULL and no NaN in any top-level column.
+def incomplete(df: DataFrame) -> Column:
+    """Whether a row has a NULL or NaN in any top-level column of ``df``.
 
     NULLs nested inside arrays, structs or maps do not count.
     """
-    missing = [_is_missing(f) for f in df.schema.fields]
-    if not missing:
-        return df
-    any_missing = missing[0]
-    for m in missing[1:]:
-        any_missing = any_missing | m
-    return df.where(~any_missing)
+    any_missing = F.lit(False)
+    for field in df.schema.fields:
+        any_missing = any_missing | _is_missing(field)
+    return any_missing
+
+
+def drop_incomplete_rows(df: DataFrame) -> DataFrame:
+    """Keep rows with no NULL and no NaN in any top-level column."""
+    return df.where(~incomplete(df))
 
 
 def fill_by_type(df: DataFrame) -> DataFrame:

@@ -104,6 +104,9 @@ def expected_queries() -> dict[str, str]:
         "details_current": _compose(
             "current_detail_rows", ("candidates", "latest_good_detail_per_id"), _TYPED, _CLEANED
         ),
+        "details_gold_load": _compose(
+            "accepted_detail_movies", ("candidates", "latest_good_detail_per_id"), _TYPED, _CLEANED, ("complete", "complete_detail_rows")
+        ),
         "similar_movies": _compose(
             "most_similar_movies", ("candidates", "latest_good_detail_per_id"), _TYPED, _CLEANED
         ),
