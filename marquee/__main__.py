@@ -28,6 +28,7 @@ from marquee.plans import (
     history,
     incremental,
     listing,
+    lookup,
     models,
     recommend,
     registry,
@@ -35,6 +36,7 @@ from marquee.plans import (
     search,
     silver,
     similar,
+    trends,
     waiting,
 )
 from marquee.streaming import jobs as streaming
@@ -100,6 +102,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         catalog.distinct_movies_approx,
         catalog.new_movies_per_crawl,
         catalog.movie_change_log,
+        trends.weekly_vote_gains,
+        lookup.catalogue_search,
         models.genre_from_overview_model,
         models.vote_average_model,
         recommend.similar_movies,
