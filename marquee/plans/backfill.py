@@ -117,7 +117,7 @@ def run_period(spark: SparkSession, lake: Lake, first: str, last: str) -> DataFr
     # The first run finds all earlier results but those of its own day, which it replaces.
     store = bronze_store(spark, lake)
     epoch = datetime.date(1970, 1, 1)
-    landed_before = {epoch + datetime.timedelta(day) for covered in store.manifests().values() for day in covered}
+    landed_before = {epoch + datetime.timedelta(day) for day in store.parts()}
     earlier = read_bronze(spark, lake.root).where(F.coalesce(~_on(landed_before | {min(done)}), F.lit(True))).select("movie_results")
     stored = store.read({(day - epoch).days for day in landed_before - done}).select("movie_results")
     results = lookups.where(_on(done)).select("crawl_date", "name", F.col("results").alias("movie_results"))

@@ -89,7 +89,7 @@ def silver_incremental_build(
     bronze = read_bronze(spark, root)
     day = datetime.date.fromisoformat(crawl_date) if crawl_date else bronze.agg(F.max("crawl_date")).first()[0]
     silver = PartitionVersions(spark, f"{folder}/silver", schemas.SILVER)
-    if not PartitionVersions(spark, f"{folder}/rows", ROWS).attempts():
+    if not PartitionVersions(spark, f"{folder}/rows", ROWS).manifests():
         bring_in(bronze, folder, F.col("crawl_date") < F.lit(day))
     touched = bring_in(bronze, folder, F.col("crawl_date") == F.lit(day))
     return silver.read(parts=touched).select(*schemas.SILVER_FIELDS)

@@ -1,7 +1,8 @@
 """Continuous versions of the catalogue jobs.
 
 Each job reads a landed table as a stream of Parquet files, keeps its running
-result in Spark's state store (an aggregation in update mode), and upserts the
+result in Spark's state store (an aggregation in update mode; continuous silver
+keeps it in its own tables), and upserts the
 changed keys of every micro-batch into a keyed table.  The micro-batch id is
 the table version written, so a batch retried after a failure rewrites the
 same version instead of applying twice; a restarted job resumes from its
@@ -20,7 +21,7 @@ from pyspark.sql import types as T
 from marquee import schemas
 from marquee.functions.dates import parse_iso_date, registry_date
 from marquee.functions.json import json_object
-from marquee.plans.search import with_results
+from marquee.plans.search import latest_lookups, with_results
 from marquee.plans.silver import clean_movies
 from marquee.sinks.files import read_newest, write_version
 from marquee.sinks.keyed import KeyedTable
@@ -123,12 +124,6 @@ def name_registry_stream_dedup(
     return table.read()
 
 
-def latest_lookups_stream(stream: DataFrame) -> DataFrame:
-    """Per lookup (crawl date, query), its latest response so far."""
-    best = F.max(F.struct("fetched_at", "request_id", "status", "body")).alias("_b")
-    return stream.groupBy("crawl_date", "query").agg(best).select("crawl_date", "query", "_b.*")
-
-
 LOOKUP_KEY = ["crawl_date", "query"]
 #: Sub-parts per release month for continuous silver: more spreads a busy month
 #: over more, smaller rewrites; fewer means fewer files for small tables.
@@ -148,6 +143,24 @@ def row_part(buckets: int = ROW_BUCKETS) -> Column:
     return (month * buckets + bucket).cast("int")
 
 
+def same_lookup(left: DataFrame, right: DataFrame) -> Column:
+    """Rows of one lookup; a missing date or name equals another missing one."""
+    same = [left[c].eqNullSafe(right[c]) for c in LOOKUP_KEY]
+    return same[0] & same[1]
+
+
+def newer_answers(batch: DataFrame, known: DataFrame) -> DataFrame:
+    """Each lookup's latest response of the batch, if it is newer than the one ``known`` of it.
+
+    Responses of one lookup with the same time and request id are taken to be copies.
+    """
+    latest = latest_lookups(batch)
+    joined = latest.join(known, same_lookup(latest, known), "left")
+    newer = F.struct(latest["fetched_at"], latest["request_id"]) > F.struct(known["fetched_at"], known["request_id"])
+    # A lookup not known yet has no parts; one whose answer held nothing has an empty list.
+    return joined.where(known["parts"].isNull() | newer).select(*[latest[c] for c in latest.columns])
+
+
 def movie_rows(lookups: DataFrame, buckets: int = ROW_BUCKETS) -> DataFrame:
     """Raw result rows of answered lookups, keyed by lookup, with their silver part.
 
@@ -172,18 +185,21 @@ def search_stream_silver(
     (deduplication is by whole row), so each micro-batch rebuilds just the
     parts that the changed lookups' old and new results fall in:
 
-    1. the new latest answers are exploded into raw rows with their parts;
+    1. answers newer than those in the lookup table are exploded into raw rows
+       with their parts;
     2. the parts the same lookups occupied before come from the lookup table;
     3. those parts of the raw-row store are rewritten without the changed
        lookups' old rows and with their new ones;
     4. the same parts of silver are rebuilt from the store;
     5. the lookup table records each changed lookup's new parts.
 
+    The lookup table is the job's only memory of past answers, so no bodies are
+    kept in a state store.
     Every write is versioned by the micro-batch id, so a retried batch redoes
     the same versions and a restarted stream resumes from its checkpoint.
     """
     folder = folder or fresh_folder(spark, "search-stream")
-    changes = latest_lookups_stream(stream_table(spark, root, "search_responses", files_per_batch))
+    responses = stream_table(spark, root, "search_responses", files_per_batch)
     row_schema = T.StructType(
         [T.StructField("crawl_date", T.DateType()), T.StructField("query", T.StringType())] + list(schemas.MOVIE.fields)
     )
@@ -208,29 +224,31 @@ def search_stream_silver(
     silver = PartitionVersions(spark, f"{folder}/silver", schemas.SILVER)
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        # Pinned, so that the steps below do not run the stateful part again.
-        batch = materialize(batch)
+        before = materialize(lookups.lookup(batch.select(*LOOKUP_KEY), before=epoch))
+        batch = materialize(newer_answers(batch, before))
         fresh = materialize(movie_rows(batch, row_buckets))
-        keys = batch.select(*LOOKUP_KEY).distinct()
-        before = lookups.lookup(keys, before=epoch)
+        keys = batch.select(*LOOKUP_KEY)
+        before = before.join(keys, same_lookup(before, keys), "left_semi")
         # Part numbers are bounded by release months times ROW_BUCKETS.
         old_parts = {r[0] for r in before.select(F.explode("parts")).distinct().collect()}
         new_parts = {r[0] for r in fresh.select("part").distinct().collect()}
         touched = old_parts | new_parts
         if touched:
-            kept = store.read(parts=touched, before=epoch).join(keys, LOOKUP_KEY, "left_anti")
+            kept = store.read(parts=touched, before=epoch)
+            kept = kept.join(keys, same_lookup(kept, keys), "left_anti")
             rows = materialize(kept.withColumn("part", row_part(row_buckets)).unionByName(fresh))
             store.write(rows, F.col("part"), touched, epoch)
             rebuilt = clean_movies(rows.drop(*LOOKUP_KEY), keep=("part",))
             silver.write(rebuilt, F.col("part"), touched, epoch)
         parts = fresh.groupBy(*LOOKUP_KEY).agg(F.collect_set("part").alias("parts"))
-        update = batch.select(*LOOKUP_KEY, "fetched_at", "request_id", "status").join(parts, LOOKUP_KEY, "left")
-        update = update.withColumn("parts", F.coalesce("parts", F.array().cast("array<int>")))
+        update = batch.join(parts, same_lookup(batch, parts), "left").select(
+            *[batch[c] for c in (*LOOKUP_KEY, "fetched_at", "request_id", "status")],
+            F.coalesce("parts", F.array().cast("array<int>")).alias("parts"),
+        )
         lookups.upsert(update, version=epoch)
 
     query = (
-        changes.writeStream.outputMode("update")
-        .foreachBatch(apply)
+        responses.writeStream.foreachBatch(apply)
         .option("checkpointLocation", f"{folder}/_checkpoint")
         .trigger(availableNow=True)
         .start()

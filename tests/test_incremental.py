@@ -11,6 +11,11 @@ from marquee.sinks.versioned import PartitionVersions
 from rows import frame_rows
 
 
+def newest_parts(table):
+    newest = f"version={table.next_version() - 1}/"
+    return [part for part, (folder, _) in table.parts().items() if folder.startswith(newest)]
+
+
 def test_days_a_rerun_and_a_replaced_day_equal_the_full_build(spark, sf0001):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     bronze = read_bronze(spark, sf0001)
@@ -26,8 +31,7 @@ def test_days_a_rerun_and_a_replaced_day_equal_the_full_build(spark, sf0001):
         assert whole() == frame_rows(full)
         touched = parts_by_day(raw_rows(bronze.where(F.col("crawl_date") == day))).first().parts
         assert out == frame_rows(full.where(month_part().isin(touched)))
-    newest = silver.manifests()[max(silver.attempts())]
-    assert sorted(newest) == sorted(touched) and len(touched) < len(silver._newest(None))
+    assert sorted(newest_parts(silver)) == sorted(touched) and len(touched) < len(silver.parts())
     before = whole()
     silver_incremental_build(spark, sf0001, days[-1], folder)
     assert whole() == before
@@ -49,8 +53,7 @@ def test_only_the_new_day_of_bronze_is_needed(spark, sf0001):
     silver = PartitionVersions(spark, f"{folder}/silver", schemas.SILVER)
     assert frame_rows(silver.read().select(*schemas.SILVER_FIELDS)) == frame_rows(silver_from_bronze(bronze))
     rows = PartitionVersions(spark, f"{folder}/rows", schemas.SILVER)
-    newest = rows.manifests()[max(rows.attempts())]
-    assert 0 < len(newest) < len(rows._newest(None))
+    assert 0 < len(newest_parts(rows)) < len(rows.parts())
 
 
 def test_empty_bronze(spark, sf0001):

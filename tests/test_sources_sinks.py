@@ -83,3 +83,23 @@ def test_a_failed_attempt_is_ignored_and_kept(spark):
     store.write(rows, rows.k, {1, 2}, version=0)
     assert sorted(tuple(r) for r in store.read().collect()) == [(1, "a"), (2, "b")]
     assert os.path.isdir(f"{store.path}/version=0/attempt=0-crashed")
+
+
+def test_many_small_versions_open_few_manifests(spark, monkeypatch):
+    from marquee.sinks import versioned
+
+    monkeypatch.setattr(versioned, "SUMMARY_EVERY", 3)
+    store = versioned.PartitionVersions(spark, folder() + "/parts", spark.createDataFrame([], "k int, v int").schema)
+    expected = {}
+    for version in range(12):
+        # Part 5 is written once and must stay known; part 0 is emptied at the end.
+        part = 5 if version == 0 else version % 3
+        rows = spark.createDataFrame([] if version == 9 else [(part, version)], "k int, v int")
+        store.write(rows, rows.k, {part}, version)
+        expected[part] = version
+        assert len(store.manifests()) <= 4
+    del expected[0]
+    assert {r.k: r.v for r in store.read().collect()} == expected
+    assert store.parts()[0][1] is False
+    assert {r.k: r.v for r in store.read(before=5).collect()} == {5: 0, 1: 4, 2: 2, 0: 3}
+    assert store.next_version() == 12

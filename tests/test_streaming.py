@@ -77,3 +77,11 @@ def test_search_silver_restart_drops_rows_of_superseded_answers(spark, sf001):
     # Another number of parts than the folder began with must not lose or repeat rows.
     resumed = frame_rows(search_stream_silver(spark, root, folder=out, row_buckets=5))
     assert resumed == frame_rows(silver_from_search_responses(spark, sf001))
+
+
+def test_search_silver_in_any_arrival_order_with_missing_names(spark, sf0001):
+    responses = read_table(spark, sf0001, "search_responses")
+    some = responses.limit(60).withColumn("query", F.lit(None).cast("string"))
+    copies = responses.limit(40)
+    root = split_into_files(spark, sf0001, "search_responses", 5, extra=some.unionByName(copies))
+    assert frame_rows(search_stream_silver(spark, root)) == frame_rows(silver_from_search_responses(spark, root))
