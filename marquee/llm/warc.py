@@ -1,16 +1,17 @@
 """Write web pages as WARC archives, read them back, and order their captures.
 
 Pages with the same payload are stored once; the others become revisit records
-that name the stored one.  Reading an archive gives its captures as a run sorted
-by URL key and time.  The runs are dealt out by key range and merged with a loser
-tree, which yields every URL's captures in order across all archives.
+that name the stored one.  Every record is compressed by itself, so one can be read
+from its position alone.  Reading an archive gives its captures as a run sorted by
+URL key and time.  The runs are dealt out by key range and merged with a loser tree,
+which yields every URL's captures in order across all archives.
 """
 
 from __future__ import annotations
 
 import gzip
 import hashlib
-import io
+import zlib
 from collections.abc import Iterable, Iterator
 from urllib.parse import urlsplit
 
@@ -23,9 +24,12 @@ from marquee.shipping import ship_by_value
 
 #: Payloads below this size are stored each time.
 MIN_REVISIT_BYTES = 100
-#: Keeps an archive small enough for one task to read.
-RECORDS_PER_ARCHIVE = 5000
-_END = "\r\n\r\n"
+#: An archive of several records is no larger, so that one task can hold it.
+ARCHIVE_BYTES = 32 << 20
+#: Compressed bytes inflated at a time.
+_CHUNK = 1 << 13
+_END = b"\r\n\r\n"
+_EMPTY = gzip.compress(b"", mtime=0)
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CAPTURES = (
     "url_key string, captured string, page_id long, record_type string, refers_to long, payload_bytes long, "
@@ -91,9 +95,28 @@ def records(pages: DataFrame, captured: Column) -> DataFrame:
     )
 
 
-def write_archives(pages: DataFrame, folder: str, captured: Column, per_archive: int = RECORDS_PER_ARCHIVE) -> None:
-    """Write pages as gzipped WARC files of at most ``per_archive`` records."""
-    records(pages, captured).write.option("maxRecordsPerFile", per_archive).text(folder, compression="gzip", lineSep=_END)
+def write_archives(pages: DataFrame, folder: str, captured: Column, archive_bytes: int = ARCHIVE_BYTES) -> None:
+    """Write pages as WARC files of at most ``archive_bytes``, each record a gzip member.
+
+    A larger record gets an archive of its own.
+    """
+
+    def volumes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        volume, size = 0, 0
+        for batch in batches:
+            rows = []
+            for record in batch["value"]:
+                member = gzip.compress(record.encode() + _END, 6, mtime=0)
+                # Spark ends each row with a zero byte.  So does a member, but for those of 16 MB and more.
+                member = member[:-1] if member.endswith(b"\0") else member + _EMPTY[:-1]
+                if size and size + len(member) + 1 > archive_bytes:
+                    volume, size = volume + 1, 0
+                size += len(member) + 1
+                rows.append((volume, member))
+            yield pd.DataFrame(rows, columns=["volume", "value"])
+
+    members = records(pages, captured).mapInPandas(volumes, "volume int, value binary")
+    members.select("volume", F.col("value").cast("string")).write.partitionBy("volume").text(folder, lineSep="\0")
 
 
 def url_key(url: str) -> str:
@@ -107,31 +130,39 @@ def url_key(url: str) -> str:
     return f"{','.join(reversed(host.split('.')))}){parts.path or '/'}{query}"
 
 
-def parsed(archive: io.BufferedIOBase, name: str) -> Iterator[tuple]:
-    """The captures in an open archive, in its order.
+def members(archive: bytes, position: int = 0) -> Iterator[tuple[int, bytes]]:
+    """``(position, record)`` of each record from ``position`` on."""
+    view = memoryview(archive)
+    while position < len(view):
+        start, parts, inflate = position, [], zlib.decompressobj(31)
+        while not inflate.eof:
+            if position >= len(view):
+                raise EOFError("the archive ends within a record")
+            chunk = view[position : position + _CHUNK]
+            parts.append(inflate.decompress(chunk))
+            position += len(chunk)
+        position -= len(inflate.unused_data)
+        if record := b"".join(parts):
+            yield start, record
+
+
+def capture(record: bytes) -> tuple:
+    """What a record tells of its page, in the order of ``CAPTURES``, without its archive and position.
 
     A response's digest and size are those of the payload read; a revisit has
     none, so its headers tell them.
     """
-    position = 0
-    while first := archive.readline():
-        size, headers = len(first) + 2, {}
-        while (header := archive.readline()).strip():
-            key, _, value = header.decode().partition(":")
-            headers[key.lower()] = value.strip()
-            size += len(header)
-        block = archive.read(int(headers["content-length"]))
-        http, _, payload = block.partition(b"\r\n\r\n")
-        archive.read(4)
-        revisit = headers["warc-type"] == "revisit"
-        yield (
-            url_key(headers["warc-target-uri"]), headers["warc-date"], _page_number(headers["warc-record-id"]), headers["warc-type"],
-            _page_number(headers.get("warc-refers-to")),
-            int(http.rpartition(b"Content-Length: ")[2]) if revisit else len(payload),
-            headers["warc-payload-digest"][7:] if revisit else hashlib.sha256(payload).hexdigest(),
-            name, position,
-        )
-        position += size + len(block) + 4
+    head, _, rest = record.partition(b"\r\n\r\n")
+    named = (header.partition(":") for header in head.decode().split("\r\n")[1:])
+    headers = {name.lower(): value.strip() for name, _, value in named}
+    http, _, payload = rest[: int(headers["content-length"])].partition(b"\r\n\r\n")
+    revisit = headers["warc-type"] == "revisit"
+    return (
+        url_key(headers["warc-target-uri"]), headers["warc-date"], _page_number(headers["warc-record-id"]), headers["warc-type"],
+        _page_number(headers.get("warc-refers-to")),
+        int(http.rpartition(b"Content-Length: ")[2]) if revisit else len(payload),
+        headers["warc-payload-digest"][7:] if revisit else hashlib.sha256(payload).hexdigest(),
+    )
 
 
 def merged(runs: list[Iterable[tuple]]) -> Iterator[tuple]:
@@ -157,6 +188,12 @@ def merged(runs: list[Iterable[tuple]]) -> Iterator[tuple]:
             node //= 2
 
 
+def ascending(rows: list[tuple]) -> list[list[tuple]]:
+    """Cut rows into runs: a new one begins wherever the order breaks."""
+    breaks = [i for i in range(1, len(rows)) if rows[i] < rows[i - 1]]
+    return [rows[a:b] for a, b in zip([0, *breaks], [*breaks, len(rows)], strict=True)]
+
+
 def captures(spark: SparkSession, folder: str) -> DataFrame:
     """All captures in a folder of archives, ordered by URL key, time and page."""
     names = [field.split()[0] for field in CAPTURES.split(", ")]
@@ -165,22 +202,20 @@ def captures(spark: SparkSession, folder: str) -> DataFrame:
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"], strict=True):
-                with gzip.open(io.BytesIO(content)) as archive:
-                    run = pd.DataFrame(parsed(archive, path.rpartition("/")[2]), columns=names)
-                yield run.astype({"page_id": "Int64", "refers_to": "Int64"}).sort_values(order)
+                archive = "/".join(path.split("/")[-2:])
+                run = pd.DataFrame([(*capture(record), archive, at) for at, record in members(content)], columns=names)
+                yield run.astype({"page_id": "Int64", "refers_to": "Int64"}).sort_values(order, na_position="first")
 
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        dealt = pd.concat([pd.DataFrame(columns=names), *batches])
+        dealt = pd.concat([pd.DataFrame(columns=names), *batches], ignore_index=True)
         keys = dealt[order].astype({"page_id": "Int64"}).fillna({"page_id": -1})
-        # Rows of a run may arrive in several pieces; each run is in order once they are together.
-        by_run = [
-            sorted(zip(*(part[c].tolist() for c in order), part.index.tolist(), strict=True)) for _, part in
-            keys.reset_index(drop=True).groupby("archive", sort=False)
-        ]
-        yield dealt.iloc[[row[-1] for row in merged(by_run)]]
-
-    archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(folder).select("path", "content")
-    return archives.mapInPandas(runs, CAPTURES).repartitionByRange(*order).mapInPandas(merge, CAPTURES)
+        # Runs stay in order on their way here; one that came in pieces would only make more runs.
+        rows = list(zip(*(keys[c].tolist() for c in order), range(len(keys)), strict=True))
+        yield dealt.iloc[[row[-1] for row in merged(ascending(rows))]]
+
+    archives = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "part-*").load(folder)
+    found = archives.select("path", "content").mapInPandas(runs, CAPTURES)
+    return found.repartitionByRange(*order).mapInPandas(merge, CAPTURES)
 
 
 def archived_pages(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:

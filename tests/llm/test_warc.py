@@ -1,3 +1,4 @@
+import gzip
 import hashlib
 import random
 
@@ -40,13 +41,35 @@ def test_captures_are_globally_ordered(spark, tmp_path):
     pages = [(i, f"http://h{i * 7 % 11}.example.com/{i % 3}", f"page {i}") for i in range(300)]
     table = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(6)
     captured = warc.F.timestamp_seconds(1000 - warc.F.col("page_id"))
-    warc.write_archives(table, f"{tmp_path}/w", captured, per_archive=20)
+    warc.write_archives(table, f"{tmp_path}/w", captured, archive_bytes=5000)
     rows = [(r.url_key, r.captured) for r in warc.captures(spark, f"{tmp_path}/w").collect()]
     assert rows == sorted(rows)
     assert len(rows) == 300
     assert rows[0][0] == "com,example,h0)/0"
 
 
+def test_archives_are_bounded_and_records_are_read_by_position(spark, tmp_path):
+    # Made-up pages; the last one is larger than an archive may be, and than a gzip member that ends in a zero byte.
+    noise = random.Random(5)
+    pages = [(i, f"http://a.example.com/{i}", noise.randbytes(400).hex()) for i in range(100)]
+    pages.append((100, "http://a.example.com/large", "large page " * 1_600_000))
+    table = spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(2)
+    warc.write_archives(table.withColumn("volume", warc.F.lit("x")), f"{tmp_path}/w", warc.F.current_timestamp(), archive_bytes=9000)
+    found = warc.captures(spark, f"{tmp_path}/w").collect()
+    assert len(found) == 101
+    for row in found:
+        archive = (tmp_path / "w" / row.archive).read_bytes()
+        _, record = next(warc.members(archive, row.position))
+        assert pages[row.page_id][2].encode() in record
+        assert len(archive) <= 9000 or row.page_id == 100
+        assert gzip.decompress(archive).count(b"WARC/1.1") == sum(r.archive == row.archive for r in found)
+
+
+def test_rows_are_cut_into_runs_where_their_order_breaks():
+    assert warc.ascending([]) == [[]]
+    assert warc.ascending([(1,), (1,), (3,), (2,), (5,), (0,)]) == [[(1,), (1,), (3,)], [(2,), (5,)], [(0,)]]
+
+
 def test_repeated_rows_missing_ids_and_empty_tables(spark, tmp_path):
     rows = [(1, "u", LONG), (1, "u", LONG), (None, "u", LONG), (2, "u", LONG)]
     found = warc.archived_pages(spark, write(spark, tmp_path / "a", rows)).collect()
