@@ -28,7 +28,7 @@ WINDOW = 100
 GRAM = 24
 #: Bytes of a text that are hashed at a time.
 _PART = 1 << 20
-#: Suffixes that share a gram and are compared by one task; more are shared out by window.
+#: Suffixes that share a gram and are compared by one task; of more, each window is looked up by its hash.
 _CROWD = 20_000
 _FACTOR = 0x9E3779B97F4A7C15
 
@@ -140,30 +140,51 @@ def _cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["key", "doc_id", "first", "bytes"])
 
 
+def _hashes(first: int, data: bytes) -> Iterator[tuple[int, bytes]]:
+    for at in range(len(data) - WINDOW + 1):
+        yield first + at, xxhash.xxh3_128_digest(data[at : at + WINDOW])
+
+
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Windows that an earlier text of the same key and share has; texts come in order."""
+    """Windows that an earlier text of the same key has; texts come in order."""
     current, seen, before = None, set(), None
     for batch in batches:
         found = []
-        for key, shares, share, doc_id, first, data in batch.itertuples(index=False):
-            if (key, share) != current:
-                current, seen, before = (key, share), set(), None
+        for key, doc_id, first, data in batch.itertuples(index=False):
+            if key != current:
+                current, seen, before = key, set(), None
             # A repeated row is no earlier text.
             if (doc_id, first) == before:
                 continue
             before, own = (doc_id, first), set()
-            for at in range(len(data) - WINDOW + 1):
-                window = xxhash.xxh3_128_intdigest(data[at : at + WINDOW])
-                if window % shares != share:
-                    continue
+            for start, window in _hashes(first, data):
                 if window in seen:
-                    found.append((doc_id, (first + at) << 32 | (first + at)))
+                    found.append((doc_id, start << 32 | start))
                 else:
                     own.add(window)
             seen |= own
         yield pd.DataFrame(found, columns=["doc_id", "span"], dtype="int64")
 
 
+def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        rows = [
+            (window, doc_id, start)
+            for doc_id, first, data in zip(batch["doc_id"].tolist(), batch["first"].tolist(), batch["bytes"], strict=True)
+            for start, window in _hashes(first, data)
+        ]
+        yield pd.DataFrame(rows, columns=["window", "doc_id", "start"])
+
+
+def _repeated_windows(pieces: DataFrame) -> DataFrame:
+    """Windows that stand earlier in any of the pieces; no task needs all pieces of one gram."""
+    windows = workspace.materialize(pieces.mapInPandas(_windows, "window binary, doc_id long, start long"))
+    place = F.struct("doc_id", "start")
+    earliest = windows.groupBy("window").agg(F.min(place).alias("earliest"), F.max(place).alias("latest"))
+    later = windows.join(earliest.where("latest > earliest"), "window").where(place > F.col("earliest"))
+    return later.select("doc_id", F.expr("shiftleft(start, 32) | start").alias("span"))
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``(doc_id, spans)``: starts of the windows that occur earlier, as packed first and last start."""
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
@@ -178,16 +199,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     pieces = workspace.materialize(
         holding.mapInPandas(_cut_out, "key long, doc_id long, first long, bytes binary")
     )
-    crowded = unsure.groupBy("key").count().where(F.col("count") > _CROWD)
-    shares = F.coalesce(F.ceil(F.col("count") / _CROWD), F.lit(1)).cast("long")
-    dealt = (
-        pieces.join(crowded, "key", "left")
-        .select("key", shares.alias("shares"), "doc_id", "first", "bytes")
-        .select("key", "shares", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share"), "doc_id", "first", "bytes")
-        .repartition("key", "share")
-        .sortWithinPartitions("key", "share", "doc_id", "first")
-    )
-    compared = dealt.mapInPandas(_compare, "doc_id long, span long")
+    crowded = workspace.materialize(unsure.groupBy("key").count().where(F.col("count") > _CROWD).select("key"))
+    few = pieces.join(crowded, "key", "left_anti").select("key", "doc_id", "first", "bytes")
+    compared = few.repartition("key").sortWithinPartitions("key", "doc_id", "first").mapInPandas(_compare, "doc_id long, span long")
+    compared = compared.union(_repeated_windows(pieces.join(crowded, "key", "left_semi")))
     return told.where("sure").select("doc_id", "span").union(compared).groupBy("doc_id").agg(F.collect_set("span").alias("spans"))
 
 
