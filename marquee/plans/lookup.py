@@ -1,27 +1,21 @@
 """Search the own catalogue by name, without asking the movie service.
 
 A title is as good a match as the weight of the words it shares with the name, over
-that of all words of the two; rare words weigh more.  Titles that share a rare word
-with a name are compared with it directly.  A common word would pair far too many,
-so of the titles holding it only those with the least other words are taken: the
-rest can't be among the best.  They might be if they share further words, so the
-same is asked of each common word together with every other, and so on until a set
-of words is rare or no title has more.
+that of all words of the two; rare words weigh more.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.text import casefold
+from marquee.operators import matching
 from marquee.sources.files import read_table
 from marquee.workspace import materialize
 
 #: Movies on a page of results.
 PAGE = 20
-#: A set of words in more titles than this is common.
-COMMON_FROM = 1000
 
 
 def words(text: Column | str) -> Column:
@@ -29,103 +23,38 @@ def words(text: Column | str) -> Column:
     return F.array_distinct(F.regexp_extract_all(casefold(text), F.lit(r"([\p{L}\p{M}\p{Nd}]+)"), F.lit(1)))
 
 
-def _first(rows: DataFrame, group: str, count: int, *order: Column) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
-    return rows.withColumn("rank", place).where(F.col("rank") <= count)
-
-
 def _word_sets(texts: DataFrame, holding: DataFrame, movies: int) -> DataFrame:
-    """``(text, words, weight)``: words as ``(n, word, weight)``, from the rarest on."""
-    listed = texts.select("text", F.explode("words").alias("word")).join(holding, "word", "left")
+    """``(text, items)``: a text's words with the number of movies that have them, and their weight."""
+    listed = texts.select("text", F.explode("words").alias("item")).join(holding, "item", "left")
     n = F.coalesce("n", F.lit(0))
     weight = F.log1p(F.lit(float(movies)) / (n + 1))
-    sets = listed.groupBy("text").agg(F.array_sort(F.collect_list(F.struct(n.alias("n"), "word", weight.alias("weight")))).alias("words"))
-    return sets.withColumn("weight", _total(F.col("words")))
-
-
-def _total(found: Column) -> Column:
-    return F.aggregate(found, F.lit(0.0), lambda total, w: total + w["weight"])
-
-
-def _named(found: str) -> Column:
-    """A set of words as one text, which tells it from all others."""
-    return F.array_join(F.col(f"{found}.word"), " ")
-
-
-def _opened(sets: DataFrame, number: str) -> DataFrame:
-    """Each set of words under each of its words: ``key``, its last word's place ``at``, its weight ``shared``."""
-    return sets.select(number, "words", "weight", F.posexplode("words").alias("at", "w")).select(
-        number, "words", "weight", "at", F.array("w.word").alias("key")
-    )
-
+    items = F.array_sort(F.collect_list(F.struct(n.alias("n"), "item", weight.alias("weight"))))
+    return listed.groupBy("text").agg(items.alias("items"))
 
-def _longer(opened: DataFrame) -> DataFrame:
-    """Each key with one more of the later words."""
-    later = opened.select("*", F.posexplode("words").alias("next", "w")).where("next > at")
-    return later.withColumns({"at": F.col("next"), "key": F.array_append("key", F.col("w.word"))}).drop("next", "w")
 
-
-def best_matches(names: DataFrame, movies: DataFrame, page: int = PAGE, common_from: int = COMMON_FROM) -> DataFrame:
+def best_matches(names: DataFrame, movies: DataFrame, page: int = PAGE, common_from: int = matching.COMMON_FROM) -> DataFrame:
     """``(name, rank, id, score)``: the ``page`` best movies for each distinct name.
 
     ``movies`` has ``id``, ``title``, ``original_title`` and ``vote_count``; the better
     title counts.  Equal scores go to the higher vote count, then to the smaller id.
-    Names and titles without words match nothing.  ``common_from`` decides how matches
-    are found, not which.
+    Names and titles without words match nothing.
     """
     movies = materialize(
         movies.select("id", "vote_count", "title", "original_title", words("title").alias("a"), words("original_title").alias("b"))
     )
     either = F.array_distinct(F.concat(F.coalesce("a", F.array()), F.coalesce("b", F.array())))
-    holding = materialize(movies.select(F.explode(either).alias("word")).groupBy("word").agg(F.count("*").alias("n")))
+    holding = materialize(movies.select(F.explode(either).alias("item")).groupBy("item").agg(F.count("*").alias("n")))
     count = movies.count()
 
     titled = movies.select("id", "vote_count", F.col("title").alias("text"), F.col("a").alias("words")).union(
         movies.select("id", "vote_count", "original_title", "b")
     )
+    titles = _word_sets(titled.select("text", "words").distinct(), holding, count)
+    owned = materialize(titled.select("id", "vote_count", "text").join(titles, "text"))
     named = names.select(F.col("name").alias("text")).where("text IS NOT NULL").distinct()
-    title_sets = materialize(_word_sets(titled.select("text", "words").distinct(), holding, count))
-    name_sets = materialize(_word_sets(named.select("text", words("text").alias("words")), holding, count))
-
-    # Names and titles of the same words match alike, so only distinct sets are compared.
-    def distinct_sets(sets: DataFrame, number: str) -> DataFrame:
-        return materialize(sets.select("words", "weight").distinct().withColumn(number, _named("words")))
-
-    popular = (F.col("vote_count").desc_nulls_last(), F.col("id").asc())
-    carried = titled.select("id", "vote_count", "text").join(title_sets.select("text", _named("words").alias("title")), "text")
-    carried = carried.groupBy("title", "id").agg(F.max("vote_count").alias("vote_count"))
-    carried = materialize(_first(carried, "title", page, *popular).drop("rank"))
-
-    asked, titles = distinct_sets(name_sets, "asked"), distinct_sets(title_sets, "title")
-    left, right = _opened(asked, "asked"), _opened(titles, "title")
-    pairs = None
-    while True:
-        right = materialize(right)
-        common = materialize(right.groupBy("key").count().select("key", (F.col("count") > common_from).alias("common")))
-        left, right = materialize(left.join(common, "key")), right.join(common, "key")
-        close = left.where("NOT common").select("asked", "key").join(right.where("NOT common").select("title", "key"), "key")
-        pairs = close.drop("key") if pairs is None else pairs.union(close.drop("key"))
-        if common.where("common").isEmpty():
-            break
-        left, right = left.where("common").drop("common"), right.where("common").drop("common")
-        # Of the titles with these words, those of the movies with the least other words.
-        holders = right.select("key", "title", F.round("weight", 10).alias("weight")).join(carried, "title")
-        holders = holders.groupBy("key", "id").agg(
-            F.min(F.struct("weight", "title")).alias("t"), F.max("vote_count").alias("vote_count")
-        )
-        leading = _first(holders, "key", page, F.col("t.weight").asc(), *popular).select("key", "t.title")
-        pairs = pairs.union(left.select("asked", "key").join(leading.distinct(), "key").drop("key"))
-        left, right = _longer(left), _longer(right)
-
-    other = titles.select("title", F.col("words").alias("other_words"), F.col("weight").alias("other_weight"))
-    judged = pairs.distinct().join(asked, "asked").join(other, "title")
-    shared = _total(F.array_intersect("words", "other_words"))
-    scored = judged.select("asked", "title", (shared / (F.col("weight") + F.col("other_weight") - shared)).alias("score"))
-    found = scored.join(carried, "title").groupBy("asked", "id").agg(F.max("score").alias("score"), F.max("vote_count").alias("vote_count"))
-    best = _first(found, "asked", page, F.round("score", 9).desc(), *popular)
-    return name_sets.select(F.col("text").alias("name"), _named("words").alias("asked")).join(best, "asked").select(
-        "name", "rank", "id", "score"
-    )
+    asked = materialize(_word_sets(named.select("text", words("text").alias("words")), holding, count))
+    best = matching.best_matches(asked, owned, page, common_from)
+    return asked.select(F.col("text").alias("name"), matching.name_of("items").alias("asked")).join(best, "asked").drop("asked")
 
 
 def catalogue_search(spark: SparkSession, root: str) -> DataFrame:

@@ -1,26 +1,17 @@
-"""Movies like a given one, by shared genres, production companies and collection.
-
-Movies that share a rare feature are paired directly.  A common feature, such as a
-genre of a third of all movies, would pair far too many.  Seen only by their common
-features, though, many movies look alike: those with the same common features and
-the same number of features in all form a class.  Two classes have one similarity,
-so only a class's first few movies can ever be recommended for it, and the classes
-are compared instead of the movies.
-"""
+"""Movies like a given one, by shared genres, production companies and collection."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators import matching
 from marquee.plans.details import current_good_details
 from marquee.sources.files import read_table
 from marquee.workspace import materialize
 
 #: Movies recommended for each movie.
 TOP = 10
-#: A feature of more movies than this is common.
-COMMON_FROM = 1000
 
 
 def movie_features(details: DataFrame) -> DataFrame:
@@ -36,56 +27,22 @@ def movie_features(details: DataFrame) -> DataFrame:
     return details.select("id", "vote_count", F.array_distinct(features).alias("features")).where(F.size("features") > 0)
 
 
-def _first(rows: DataFrame, group: str | list[str], count: int, *order) -> DataFrame:
-    """The first ``count`` rows of each group, with their ``rank``."""
-    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(group).orderBy(*order)))
-    return ranked.where(F.col("rank") <= count)
-
-
-def _similarity(shared, size, other_size) -> F.Column:
-    return shared / (size + other_size - shared)
-
-
-def most_similar(movies: DataFrame, top: int = TOP, common_from: int = COMMON_FROM) -> DataFrame:
+def most_similar(movies: DataFrame, top: int = TOP, common_from: int = matching.COMMON_FROM) -> DataFrame:
     """``(id, rank, similar_id, similarity)``: the ``top`` movies that share most features with each movie.
 
     Similarity is the number of shared features over that of all features of the
     two.  Ties go to the higher vote count, then to the smaller id.  ``common_from``
-    decides how pairs are found, not which.
+    decides how matches are found, not which.
     """
-    movies = materialize(movies)
-    listed = movies.select("id", F.size("features").alias("size"), F.explode("features").alias("feature"))
-    counts = listed.groupBy("feature").agg((F.count("*") > common_from).alias("common"))
-    marked = materialize(listed.join(counts, "feature"))
-
-    rare = marked.where("NOT common").select("feature", "id")
-    close = rare.join(rare.withColumnRenamed("id", "similar_id"), "feature").select("id", "similar_id")
-
-    # One movie more than asked for, as a movie may stand in the list of its own class.
-    kept = top + 1
-    common = marked.where("common").groupBy("id", "size").agg(F.array_sort(F.collect_set("feature")).alias("seen"))
-    members = materialize(common.select("id", F.struct("seen", "size").alias("class")).join(movies.select("id", "vote_count"), "id"))
-    leaders = materialize(_first(members, "class", kept, F.desc("vote_count"), "id").drop("rank"))
-    classes = leaders.select("class").distinct().select("class", F.explode("class.seen").alias("feature"))
-    alike = classes.join(classes.withColumnRenamed("class", "other"), "feature").groupBy("class", "other").agg(
-        F.count("*").alias("shared")
-    )
-    offered = alike.join(leaders.withColumnRenamed("class", "other").withColumnRenamed("id", "similar_id"), "other").withColumn(
-        "similarity", _similarity(F.col("shared"), F.col("class.size"), F.col("other.size"))
-    )
-    best = _first(offered, "class", kept, F.desc("similarity"), F.desc("vote_count"), "similar_id")
-    distant = members.select("id", "class").join(best.select("class", "similar_id"), "class").select("id", "similar_id")
-
-    pairs = close.union(distant).where("id <> similar_id").distinct()
-    others = movies.select(F.col("id").alias("similar_id"), "vote_count", F.col("features").alias("other_features"))
-    shared = F.size(F.array_intersect("features", "other_features"))
-    compared = pairs.join(movies.select("id", "features"), "id").join(others, "similar_id").select(
-        "id", "similar_id", "vote_count",
-        _similarity(shared, F.size("features"), F.size("other_features")).alias("similarity"),
-    )
-    return _first(compared, "id", top, F.desc("similarity"), F.desc("vote_count"), "similar_id").select(
-        "id", "rank", "similar_id", "similarity"
-    )
+    listed = materialize(movies.select("id", "vote_count", F.explode("features").alias("item")))
+    counts = listed.groupBy("item").agg(F.count("*").alias("n"))
+    items = F.array_sort(F.collect_list(F.struct("n", "item", F.lit(1.0).alias("weight"))))
+    owned = materialize(listed.join(counts, "item").groupBy("id", "vote_count").agg(items.alias("items")))
+    # One movie more than asked for, as each also matches itself.
+    best = matching.best_matches(owned, owned, top + 1, common_from)
+    found = best.select("asked", F.col("rank").alias("place"), F.col("id").alias("similar_id"), F.col("score").alias("similarity"))
+    others = owned.select("id", matching.name_of("items").alias("asked")).join(found, "asked").where("id <> similar_id")
+    return matching.first(others, "id", top, F.col("place").asc()).select("id", "rank", "similar_id", "similarity")
 
 
 def similar_movies(spark: SparkSession, root: str) -> DataFrame:
