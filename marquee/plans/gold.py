@@ -168,10 +168,12 @@ def plan_movie_load(
     loaded = target.select("id").distinct().withColumn("_loaded", F.lit(True))
     accepted = best.join(loaded, "id", "left_anti")
 
-    marked = null_safe_join(vers, best.withColumn("_winner", F.lit(True)), [*GOLD, GENRES])
+    # One winner per id: only ids meet, and the other columns are compared afterwards.
+    whole = F.struct(*GOLD, GENRES)
+    marked = null_safe_join(vers, best.select("id", whole.alias("_winner")), ["id"])
     marked = marked.join(loaded, "id", "left")
     is_loaded = F.coalesce(F.col("_loaded"), F.lit(False))
-    takes_one = F.coalesce(F.col("_winner"), F.lit(False)) & ~is_loaded
+    takes_one = F.col("_winner").isNotNull() & whole.eqNullSafe(F.col("_winner")) & ~is_loaded
     reason = (
         F.when(~language_ok(), F.lit("language_too_long"))
         .when(is_loaded, F.lit("already_loaded"))
