@@ -200,12 +200,13 @@ def near_duplicates(
     return rows.join(components, "fingerprint").select("doc_id", "fingerprint", "component_id", "root")
 
 
-def one_per_group(docs: DataFrame) -> DataFrame:
+def one_per_group(docs: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """One document of each near-duplicate group, the one with the smallest id, with its own columns.
 
+    ``segments`` is that of ``fingerprint_links``: it decides how links are found, not which.
     Of rows that repeat that id one stays.  A group of rows without ids keeps one of them.
     """
-    groups = workspace.materialize(near_duplicates(docs))
+    groups = workspace.materialize(near_duplicates(docs, segments=segments))
     chosen = groups.where("doc_id = component_id").select("doc_id").distinct()
     named = docs.where("doc_id IS NOT NULL").join(chosen, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     nameless = groups.where("component_id IS NULL").select(F.col("root").alias("fingerprint")).distinct()
@@ -214,10 +215,10 @@ def one_per_group(docs: DataFrame) -> DataFrame:
     return named.select(docs.columns).union(unnamed)
 
 
-def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """Each document's fingerprint in hexadecimal and its near-duplicate group."""
+def near_duplicate_documents(spark: SparkSession, tables: str, segments: int = SEGMENTS) -> DataFrame:
+    """Each document's fingerprint in hexadecimal and its near-duplicate group; ``segments`` as in ``one_per_group``."""
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
-    return near_duplicates(docs).select(
+    return near_duplicates(docs, segments=segments).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 

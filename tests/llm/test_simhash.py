@@ -40,10 +40,12 @@ def test_matches_plain_python(spark, tmp_path):
         if i % 2:
             words[i] = "changed"
         texts.append(" ".join(words))
-    rows = simhash.near_duplicate_documents(spark, write_documents(spark, tmp_path, texts)).collect()
+    folder = write_documents(spark, tmp_path, texts)
     prints = [plain_fingerprint(t) for t in texts]
     groups = components(range(len(texts)), prints)
-    assert {r[0]: tuple(r)[1:] for r in rows} == {i: (f"{prints[i]:016x}", groups[i]) for i in range(len(texts))}
+    for segments in (3, 2):
+        rows = simhash.near_duplicate_documents(spark, folder, segments).collect()
+        assert {r[0]: tuple(r)[1:] for r in rows} == {i: (f"{prints[i]:016x}", groups[i]) for i in range(len(texts))}
 
 
 def near_crowds(count, seed=5):
