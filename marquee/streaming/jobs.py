@@ -93,7 +93,7 @@ def status_counts_stream(stream: DataFrame) -> DataFrame:
 
 
 def detail_stream_status_counts(
-    spark: SparkSession, root: str, folder: str | None = None, files_per_batch: int = 1
+    spark: SparkSession, root: str, folder: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream detail responses into hourly counts per status; no row is dropped as late."""
     folder = folder or fresh_folder(spark, "status-stream")

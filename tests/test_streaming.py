@@ -1,7 +1,9 @@
 """Streaming jobs equal their batch counterparts whatever the file split, and resume from checkpoints."""
 
+import glob
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from marquee.plans.search import silver_from_search_responses
@@ -28,8 +30,8 @@ def split_into_files(spark, root, name, parts, extra=None):
 def test_latest_details_stream_resumes_without_double_applying(spark, sf001):
     root = split_into_files(spark, sf001, "detail_responses", 3)
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/job"
-    first = frame_rows(detail_stream_latest(spark, root, folder=out))
-    again = frame_rows(detail_stream_latest(spark, root, folder=out))
+    first = frame_rows(detail_stream_latest(spark, root, folder=out, files_per_batch=1))
+    again = frame_rows(detail_stream_latest(spark, root, folder=out, files_per_batch=1))
     single = frame_rows(detail_stream_latest(spark, sf001))
     assert first == again == single
 
@@ -37,18 +39,18 @@ def test_latest_details_stream_resumes_without_double_applying(spark, sf001):
 def test_status_counts_ignore_rows_landed_twice(spark, sf001):
     copies = read_table(spark, sf001, "detail_responses").limit(50)
     root = split_into_files(spark, sf001, "detail_responses", 4, extra=copies)
-    streamed = frame_rows(detail_stream_status_counts(spark, root))
+    streamed = frame_rows(detail_stream_status_counts(spark, root, files_per_batch=1))
     assert streamed == frame_rows(detail_stream_status_counts(spark, sf001))
 
 
 def test_registry_stream_matches_single_pass(spark, sf001):
     root = split_into_files(spark, sf001, "name_registry", 3)
-    assert frame_rows(name_registry_stream_dedup(spark, root)) == frame_rows(name_registry_stream_dedup(spark, sf001))
+    assert frame_rows(name_registry_stream_dedup(spark, root, files_per_batch=1)) == frame_rows(name_registry_stream_dedup(spark, sf001))
 
 
 def test_search_stream_silver_equals_batch_silver(spark, sf001):
     root = split_into_files(spark, sf001, "search_responses", 3)
-    assert frame_rows(search_stream_silver(spark, root)) == frame_rows(silver_from_search_responses(spark, sf001))
+    assert frame_rows(search_stream_silver(spark, root, files_per_batch=1)) == frame_rows(silver_from_search_responses(spark, sf001))
 
 
 def test_restart_picks_up_new_files_without_double_counting(spark, sf001):
@@ -58,10 +60,10 @@ def test_restart_picks_up_new_files_without_double_counting(spark, sf001):
     table = f"{root}/detail_responses.parquet"
     first.write.parquet(table)
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/job"
-    detail_stream_status_counts(spark, root, folder=out)
+    detail_stream_status_counts(spark, root, folder=out, files_per_batch=1)
     # The second landing repeats some rows of the first (landed twice).
     second.unionByName(first.limit(40)).write.mode("append").parquet(table)
-    resumed = frame_rows(detail_stream_status_counts(spark, root, folder=out))
+    resumed = frame_rows(detail_stream_status_counts(spark, root, folder=out, files_per_batch=1))
     assert resumed == frame_rows(detail_stream_status_counts(spark, sf001))
 
 
@@ -72,10 +74,10 @@ def test_search_silver_restart_drops_rows_of_superseded_answers(spark, sf001):
     table = f"{root}/search_responses.parquet"
     ordered.where(~F.col("_late")).drop("_late").write.parquet(table)
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/job"
-    search_stream_silver(spark, root, folder=out)
+    search_stream_silver(spark, root, folder=out, files_per_batch=1)
     ordered.where("_late").drop("_late").write.mode("append").parquet(table)
     # Another number of parts than the folder began with must not lose or repeat rows.
-    resumed = frame_rows(search_stream_silver(spark, root, folder=out, row_buckets=5))
+    resumed = frame_rows(search_stream_silver(spark, root, folder=out, files_per_batch=1, row_buckets=5))
     assert resumed == frame_rows(silver_from_search_responses(spark, sf001))
 
 
@@ -84,4 +86,17 @@ def test_search_silver_in_any_arrival_order_with_missing_names(spark, sf0001):
     some = responses.limit(60).withColumn("query", F.lit(None).cast("string"))
     copies = responses.limit(40)
     root = split_into_files(spark, sf0001, "search_responses", 5, extra=some.unionByName(copies))
-    assert frame_rows(search_stream_silver(spark, root)) == frame_rows(silver_from_search_responses(spark, root))
+    assert frame_rows(search_stream_silver(spark, root, files_per_batch=1)) == frame_rows(silver_from_search_responses(spark, root))
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (detail_stream_status_counts, "detail_responses"),
+    ],
+)
+def test_small_files_share_a_micro_batch(spark, sf0001, job, table):
+    root = split_into_files(spark, sf0001, table, 5)
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/job"
+    assert frame_rows(job(spark, root, folder=out)) == frame_rows(job(spark, sf0001))
+    assert len(glob.glob(f"{out}/_checkpoint/commits/[0-9]*")) == 1
