@@ -125,9 +125,10 @@ def name_registry_stream_dedup(
 
 
 LOOKUP_KEY = ["crawl_date", "query"]
-#: Sub-parts per release month for continuous silver: more spreads a busy month
-#: over more, smaller rewrites; fewer means fewer files for small tables.
-ROW_BUCKETS = 16
+#: Sub-parts per release month for continuous silver.  More of them make smaller
+#: rewrites if micro-batches hold few rows; large ones touch all of a month's anyway,
+#: and each costs files of its own.
+ROW_BUCKETS = 1
 BUCKETS = T.StructType([T.StructField("row_buckets", T.IntegerType())])
 
 
@@ -176,7 +177,7 @@ def search_stream_silver(
     spark: SparkSession,
     root: str,
     folder: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     row_buckets: int = ROW_BUCKETS,
 ) -> DataFrame:
     """Keep silver current from the stream of raw search responses, rewriting only touched parts.

@@ -95,6 +95,7 @@ def test_search_silver_in_any_arrival_order_with_missing_names(spark, sf0001):
         (detail_stream_status_counts, "detail_responses"),
         (detail_stream_latest, "detail_responses"),
         (name_registry_stream_dedup, "name_registry"),
+        (search_stream_silver, "search_responses"),
     ],
 )
 def test_small_files_share_a_micro_batch(spark, sf0001, job, table):
