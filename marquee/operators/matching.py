@@ -6,17 +6,22 @@ many, so of the sets holding it only those with the least weight are taken: the
 can't be among the best.  They might be if they share further items, so the same is
 asked of each common item together with every other, and so on until such a
 combination is rare or no set has more.
+
+What two sets share is found whole under the combination of its rarest items: only
+the items after those are compared, and they travel with the combination.
 """
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.workspace import materialize
 
 #: A combination of items in more sets than this is common.
-COMMON_FROM = 1000
+COMMON_FROM = 50
 #: Owners of equal matches stand in this order.
 _POPULAR = (F.desc_nulls_last, "vote_count"), (F.asc, "id")
 
@@ -36,17 +41,59 @@ def name_of(items: str) -> Column:
     return F.array_join(F.col(f"{items}.item"), "\x1f")
 
 
-def _opened(sets: DataFrame, name: str) -> DataFrame:
-    """Each set under each of its items: ``key``, and the place ``at`` of the key's last item."""
-    return sets.select(name, "items", "weight", F.posexplode("items").alias("at", "i")).select(
-        name, "items", "weight", "at", F.array("i.item").alias("key")
+def _longer(keys: DataFrame) -> DataFrame:
+    """Each key with one more of the items after it; ``gained`` is the key's weight, ``rest`` the items that are left."""
+    longer = keys.select("*", F.posexplode("rest").alias("at", "i")).withColumns(
+        {
+            "key": F.array_append("key", F.col("i.item")),
+            "gained": F.col("gained") + F.col("i.weight"),
+            "rest": F.slice("rest", F.col("at") + 2, F.size("rest")),
+        }
     )
+    return longer.drop("at", "i")
+
+
+def _opened(sets: DataFrame) -> DataFrame:
+    """Each set under each of its items."""
+    rest = F.transform("items", lambda i: F.struct(i["item"].alias("item"), i["weight"].alias("weight")))
+    start = {"key": F.array().cast("array<string>"), "gained": F.lit(0.0), "rest": rest}
+    return _longer(sets.withColumns(start).drop("items", "name"))
+
+
+def scored_pairs(wanted: DataFrame, others: DataFrame, owners: DataFrame, count: int, common_from: int) -> DataFrame:
+    """``(asked, other, leader, votes, score)``: pairs of sets, among them the best ``count`` of each set in ``wanted``.
 
+    A pair may come several times, but those among the best have their full score at least
+    once, and none has more.  ``leader`` is the first owner of the other set.
+    """
+    popular = [order(column) for order, column in _POPULAR]
+
+    # What is shared beyond the key is compared for rare keys only.
+    def scored(pairs: DataFrame, beyond: Column) -> DataFrame:
+        shared = F.aggregate(beyond, F.col("gained"), lambda sum, item: sum + item["weight"])
+        score = shared / (F.col("weight") + F.col("other_weight") - shared)
+        return pairs.select("asked", "other", "leader", "votes", score.alias("score"))
+
+    left, right, pairs = _opened(wanted), _opened(others), []
+    while True:
+        common = right.groupBy("key").count().join(left.select("key").distinct(), "key", "left_semi")
+        common = materialize(common.select("key", (F.col("count") > common_from).alias("common")))
+        left, right = materialize(left.join(common, "key")), materialize(right.join(common, "key"))
+        beside = right.select("key", "common", "other", "leader", "votes", F.col("weight").alias("other_weight"), F.col("rest").alias("other_rest"))
+        rare = left.where("NOT common").join(beside.where("NOT common").drop("common"), "key")
+        pairs.append(scored(rare, F.array_intersect("rest", "other_rest")))
+        if common.where("common").isEmpty():
+            break
+        left, right, beside = (sets.where("common").drop("common") for sets in (left, right, beside))
+        # Of the sets with these items, those of the owners with the least other items.
+        holders = beside.drop("other_rest").join(owners, "other")
+        least = F.struct(F.round("other_weight", 10).alias("rounded"), "other", "other_weight", "leader", "votes")
+        holders = holders.groupBy("key", "id").agg(F.min(least).alias("least"), F.max("vote_count").alias("vote_count"))
+        leading = first(holders, "key", count, F.col("least.rounded").asc(), *popular).select("key", "least.*").distinct()
+        pairs.append(scored(left.join(leading, "key"), F.slice("rest", 1, 0)))
+        left, right = _longer(left), _longer(right)
 
-def _longer(opened: DataFrame) -> DataFrame:
-    """Each key with one more of the later items."""
-    later = opened.select("*", F.posexplode("items").alias("next", "i")).where("next > at")
-    return later.withColumns({"at": F.col("next"), "key": F.array_append("key", F.col("i.item"))}).drop("next", "i")
+    return functools.reduce(DataFrame.union, pairs)
 
 
 def best_matches(asked: DataFrame, owned: DataFrame, count: int, common_from: int = COMMON_FROM) -> DataFrame:
@@ -61,37 +108,25 @@ def best_matches(asked: DataFrame, owned: DataFrame, count: int, common_from: in
     """
     popular = [order(column) for order, column in _POPULAR]
 
-    # Equal sets match alike, so only distinct ones are compared, and of each only the first owners matter.
-    def distinct_sets(sets: DataFrame, name: str) -> DataFrame:
-        return materialize(sets.select("items").distinct().select("items", total(F.col("items")).alias("weight"), name_of("items").alias(name)))
+    # Equal sets match alike, so only distinct ones are compared, by number, and of each only the first owners matter.
+    def distinct_sets(sets: DataFrame, number: str) -> DataFrame:
+        numbered = sets.select("items").distinct().withColumn(number, F.monotonically_increasing_id())
+        return materialize(numbered.withColumns({"name": name_of("items"), "weight": total(F.col("items"))}))
 
-    owners = owned.select(name_of("items").alias("other"), "id", "vote_count").groupBy("other", "id").agg(F.max("vote_count").alias("vote_count"))
-    owners = materialize(first(owners, "other", count, *popular).drop("rank"))
     wanted, others = distinct_sets(asked, "asked"), distinct_sets(owned, "other")
-
-    left, right, pairs = _opened(wanted, "asked"), _opened(others, "other"), []
-    while True:
-        right = materialize(right)
-        common = materialize(right.groupBy("key").count().select("key", (F.col("count") > common_from).alias("common")))
-        left, right = materialize(left.join(common, "key")), right.join(common, "key")
-        rare = left.where("NOT common").select("asked", "key").join(right.where("NOT common").select("other", "key"), "key")
-        pairs.append(rare.drop("key"))
-        if common.where("common").isEmpty():
-            break
-        left, right = left.where("common").drop("common"), right.where("common").drop("common")
-        # Of the sets with these items, those of the owners with the least other items.
-        holders = right.select("key", "other", F.round("weight", 10).alias("weight")).join(owners, "other")
-        holders = holders.groupBy("key", "id").agg(F.min(F.struct("weight", "other")).alias("least"), F.max("vote_count").alias("vote_count"))
-        leading = first(holders, "key", count, F.col("least.weight").asc(), *popular).select("key", "least.other").distinct()
-        pairs.append(left.select("asked", "key").join(leading, "key").drop("key"))
-        left, right = _longer(left), _longer(right)
-
-    candidates = pairs[0]
-    for more in pairs[1:]:
-        candidates = candidates.union(more)
-    beside = others.select("other", F.col("items").alias("other_items"), F.col("weight").alias("other_weight"))
-    compared = candidates.distinct().join(wanted, "asked").join(beside, "other")
-    shared = total(F.array_intersect("items", "other_items"))
-    scored = compared.select("asked", "other", (shared / (F.col("weight") + F.col("other_weight") - shared)).alias("score"))
-    found = scored.join(owners, "other").groupBy("asked", "id").agg(F.max("score").alias("score"), F.max("vote_count").alias("vote_count"))
-    return first(found, "asked", count, F.round("score", 9).desc(), *popular).select("asked", "rank", "id", "score")
+    owners = owned.select(name_of("items").alias("name"), "id", "vote_count").groupBy("name", "id").agg(F.max("vote_count").alias("vote_count"))
+    owners = materialize(first(owners, "name", count, *popular).join(others.select("name", "other"), "name").drop("name"))
+    leaders = owners.where("rank = 1").select("other", F.col("id").alias("leader"), F.col("vote_count").alias("votes"))
+    owners = owners.drop("rank")
+    candidates = scored_pairs(wanted, others.join(leaders, "other"), owners, count, common_from)
+    # All matches of a set meet once.  Those after `count` sets with different first owners are out.
+    found = candidates.repartition("asked").groupBy("asked", "other", "leader", "votes").agg(F.max("score").alias("score"))
+    found = found.withColumn("score_9", F.round("score", 9))
+    order = [F.col("score_9").desc(), F.desc_nulls_last("votes"), F.asc("leader"), F.asc("other")]
+    fresh = F.row_number().over(Window.partitionBy("asked", "leader").orderBy(*order)) == 1
+    ahead = F.sum(F.col("fresh").cast("int")).over(Window.partitionBy("asked").orderBy(*order))
+    found = found.withColumn("fresh", fresh).withColumn("ahead", ahead).where(F.col("ahead") <= count)
+    matched = found.select("asked", "other", "score").join(owners, "other")
+    matched = matched.groupBy("asked", "id").agg(F.max("score").alias("score"), F.max("vote_count").alias("vote_count"))
+    best = first(matched, "asked", count, F.round("score", 9).desc(), *popular)
+    return best.join(wanted.select("asked", "name"), "asked").select(F.col("name").alias("asked"), "rank", "id", "score")
