@@ -8,7 +8,8 @@ asked of each common item together with every other, and so on until such a
 combination is rare or no set has more.
 
 What two sets share is found whole under the combination of its rarest items: only
-the items after those are compared, and they travel with the combination.
+the items after those are compared.  They travel with a combination's first part, since
+a set of many items has far too many longer combinations to send each on its own.
 """
 
 from __future__ import annotations
@@ -22,6 +23,10 @@ from marquee.workspace import materialize
 
 #: A combination of items in more sets than this is common.
 COMMON_FROM = 50
+#: Longer keys that one task makes and compares, on average.
+KEYS_PER_PART = 200_000
+#: What is told of a set that was found.
+_FOUND = "other", "leader", "votes", "other_weight"
 #: Owners of equal matches stand in this order.
 _POPULAR = (F.desc_nulls_last, "vote_count"), (F.asc, "id")
 
@@ -60,6 +65,26 @@ def _opened(sets: DataFrame) -> DataFrame:
     return _longer(sets.withColumns(start).drop("items", "name"))
 
 
+def _meeting(left: DataFrame, right: DataFrame, common: DataFrame) -> DataFrame:
+    """Sets of both sides under the same longer key, where that is not ``common``.
+
+    A set of many items has far more longer keys than keys, each with its own rest.  So the
+    sets travel once under each key, their ``stem``, and longer ones are made where they meet.
+    """
+    ends = common.groupBy(F.slice("key", 1, F.size("key") - 1).alias("key")).agg(F.collect_list(F.element_at("key", -1)).alias("ends"))
+    sides = left.withColumn("found", F.lit(None)).unionByName(right.select("key", "gained", "rest", F.struct(*_FOUND).alias("found")), True)
+    # Sets with common longer keys only stay behind: under very common items that is nearly all.
+    known = F.array_intersect("rest.item", F.coalesce("ends", F.array().cast("array<string>")))
+    sides = sides.join(ends, "key", "left").withColumn("known", known).drop("ends").where("size(known) < size(rest)")
+    longer = sides.agg(F.sum(F.size("rest"))).first()[0] or 0
+    dealt = _longer(sides.withColumn("stem", F.col("key")).repartition(1 + longer // KEYS_PER_PART, "stem"))
+    dealt = dealt.where(~F.array_contains("known", F.element_at("key", -1)))
+    # At most as many as make a key common.  A join would deal both sides out anew by the longer key.
+    found = F.collect_list(F.when(F.col("found").isNotNull(), F.struct("found.*", F.col("rest").alias("other_rest"))))
+    met = dealt.withColumn("others", found.over(Window.partitionBy("stem", "key"))).where("asked IS NOT NULL")
+    return met.select("asked", "weight", "gained", "rest", F.inline("others"))
+
+
 def scored_pairs(wanted: DataFrame, others: DataFrame, owners: DataFrame, count: int, common_from: int) -> DataFrame:
     """``(asked, other, leader, votes, score)``: pairs of sets, among them the best ``count`` of each set in ``wanted``.
 
@@ -68,29 +93,33 @@ def scored_pairs(wanted: DataFrame, others: DataFrame, owners: DataFrame, count:
     """
     popular = [order(column) for order, column in _POPULAR]
 
-    # What is shared beyond the key is compared for rare keys only.
-    def scored(pairs: DataFrame, beyond: Column) -> DataFrame:
-        shared = F.aggregate(beyond, F.col("gained"), lambda sum, item: sum + item["weight"])
+    def scored(pairs: DataFrame, shared: Column) -> DataFrame:
         score = shared / (F.col("weight") + F.col("other_weight") - shared)
         return pairs.select("asked", "other", "leader", "votes", score.alias("score"))
 
-    left, right, pairs = _opened(wanted), _opened(others), []
+    # What is shared beyond the key is compared for rare keys only.
+    whole = F.aggregate(F.array_intersect("rest", "other_rest"), F.col("gained"), lambda sum, item: sum + item["weight"])
+    left, right, pairs = _opened(wanted), _opened(others.withColumnRenamed("weight", "other_weight")), []
+    shorter = None
     while True:
-        common = right.groupBy("key").count().join(left.select("key").distinct(), "key", "left_semi")
-        common = materialize(common.select("key", (F.col("count") > common_from).alias("common")))
-        left, right = materialize(left.join(common, "key")), materialize(right.join(common, "key"))
-        beside = right.select("key", "common", "other", "leader", "votes", F.col("weight").alias("other_weight"), F.col("rest").alias("other_rest"))
-        rare = left.where("NOT common").join(beside.where("NOT common").drop("common"), "key")
-        pairs.append(scored(rare, F.array_intersect("rest", "other_rest")))
-        if common.where("common").isEmpty():
+        common = materialize(right.groupBy("key").count().where(F.col("count") > common_from).select("key"))
+        if shorter:
+            met = _meeting(*shorter, common)
+        else:
+            beside = right.select("key", *_FOUND, F.col("rest").alias("other_rest")).join(common, "key", "left_anti")
+            met = left.join(common, "key", "left_anti").join(beside, "key")
+        pairs.append(scored(met, whole))
+        left = materialize(left.join(common, "key", "left_semi"))
+        if left.isEmpty():
             break
-        left, right, beside = (sets.where("common").drop("common") for sets in (left, right, beside))
+        right = materialize(right.join(left.select("key").distinct(), "key", "left_semi"))
         # Of the sets with these items, those of the owners with the least other items.
-        holders = beside.drop("other_rest").join(owners, "other")
+        holders = right.select("key", *_FOUND).join(owners, "other")
         least = F.struct(F.round("other_weight", 10).alias("rounded"), "other", "other_weight", "leader", "votes")
         holders = holders.groupBy("key", "id").agg(F.min(least).alias("least"), F.max("vote_count").alias("vote_count"))
         leading = first(holders, "key", count, F.col("least.rounded").asc(), *popular).select("key", "least.*").distinct()
-        pairs.append(scored(left.join(leading, "key"), F.slice("rest", 1, 0)))
+        pairs.append(scored(left.join(leading, "key"), F.col("gained")))
+        shorter = left, right
         left, right = _longer(left), _longer(right)
 
     return functools.reduce(DataFrame.union, pairs)
