Movie history: repeated rows no longer cost a shuffle of their own

Symptom: movie_history shuffled 262 MB for 0.04 GB of input, in four shuffles.
Evidence: 89 MB of it only removed repeated rows before each date's version was chosen by a minimum, which ignores repeats. Spark merges the two steps by itself, but the release date's parsing stood between them, since it named the text twice.
Fix: parse_iso_date names its text once. fill_by_type turns a negative zero into zero, as the grouping did, so values stay the same where Spark leaves the grouping out.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 489 -> 418 s, shuffle 2.66 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 214 -> 173 MB; at 6 GB of input CPU 1605 -> 1557 s, shuffle 17.06 -> 11.58 GB, spill 0.00 -> 0.00 GB, read 2.66 -> 2.66 GB, longest task 22 -> 27 s, peak JVM execution memory of a task 244 -> 240 MB; with hot keys, at 1 GB of input CPU 415 -> 430 s, shuffle 2.66 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 214 -> 173 MB.

@@ -16,8 +16,9 @@ def parse_iso_date(col: Column | str) -> Column:
     NULL without failing the job (ANSI mode stays on).
     """
     col = F.col(col) if isinstance(col, str) else col
-    well_formed = col.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
-    return F.when(well_formed, F.try_to_date(col, "yyyy-MM-dd"))
+    # The text is named only once, so that Spark can merge this step with those around it.
+    well_formed = F.get(F.regexp_extract_all(col, F.lit(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.lit(0)), F.lit(0))
+    return F.try_to_date(well_formed, "yyyy-MM-dd")
 
 
 def registry_date(col: Column | str) -> Column:

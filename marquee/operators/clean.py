@@ -51,6 +51,9 @@ def drop_incomplete_rows(df: DataFrame) -> DataFrame:
 def fill_by_type(df: DataFrame) -> DataFrame:
     """Fill NULLs by column type: text ``''``, float and double ``0.0`` (NaN too), int and bigint ``0``.
 
+    A negative zero becomes ``0.0``, as grouping makes it, so that rows come out alike
+    also where Spark leaves out a deduplication that a later step makes needless.
+
     Booleans, arrays, maps, structs, dates, small ints and decimals keep NULL.
     """
     exprs = []
@@ -59,7 +62,8 @@ def fill_by_type(df: DataFrame) -> DataFrame:
         if isinstance(f.dataType, T.StringType):
             c = F.coalesce(c, F.lit(""))
         elif isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-            c = F.when(c.isNull() | F.isnan(c), F.lit(0.0).cast(f.dataType)).otherwise(c)
+            zero = F.lit(0.0).cast(f.dataType)
+            c = F.when(c.isNull() | F.isnan(c), zero).otherwise(c + zero)
         elif isinstance(f.dataType, (T.IntegerType, T.LongType)):
             c = F.coalesce(c, F.lit(0).cast(f.dataType))
         exprs.append(c.alias(f.name))

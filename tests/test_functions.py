@@ -34,9 +34,9 @@ def test_percent_encoding_matches_query_string_rules(spark):
 
 
 def test_release_dates_parse_strictly(spark):
-    values = ["", "2020", "2020-1-5", "2020-02-30", "2020-01-05 x", " 2020-01-05", "2020-01-05", None]
+    values = ["", "2020", "2020-1-5", "2020-02-30", "2020-01-05 x", " 2020-01-05", "2020-01-05\n", "2020-01-05", None]
     got = [r[0] for r in one_column(spark, values).select(parse_iso_date("v")).collect()]
-    assert got == [None] * 6 + [datetime.date(2020, 1, 5), None]
+    assert got == [None] * 7 + [datetime.date(2020, 1, 5), None]
 
 
 def test_registry_dates_round_trip(spark):

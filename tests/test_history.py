@@ -36,6 +36,28 @@ def test_periods_end_when_a_value_changes_and_not_when_a_date_misses_the_movie(s
     assert [(r[0], r[1]) for r in got[2:]] == [(day(6), None)]
 
 
+def test_versions_are_chosen_without_a_shuffle_for_repeated_rows(spark, sf0001):
+    # One shuffle finds the latest answers, one the version of each date, one puts a movie's dates in order.
+    text = movie_history(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert text.count("Exchange hashpartitioning") == 3
+
+
+def test_periods_of_odd_rows(spark):
+    # Made-up sightings: repeated rows, a negative zero, missing values, a row without a title and one without an id.
+    full = {"id": 1, "title": "A", "release_date": "2024-01-01", "original_language": "en", "popularity": -0.0, "vote_count": 3}
+    seen = [(day(1), full), (day(1), full), (day(1), {**full, "title": None, "vote_count": 9}), (day(2), {**full, "popularity": 0.0}),
+            (day(3), {**full, "popularity": float("nan")}), (day(4), {**full, "release_date": ""}), (day(1), {"title": "B", "release_date": "soon"})]
+    columns = [f.name for f in schemas.MOVIE.fields]
+    rows = [(d, *(movie.get(c) for c in columns)) for d, movie in seen]
+    df = spark.createDataFrame(rows, "crawl_date date, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.MOVIE.fields))
+    got = sorted((r.id, r.valid_from, r.valid_to, r.title, r.release_date, str(r.popularity), r.overview) for r in movie_periods(df).collect())
+    assert got == [
+        (0, day(1), None, "B", None, "0.0", ""),
+        (1, day(1), day(4), "A", datetime.date(2024, 1, 1), "0.0", ""),
+        (1, day(4), None, "A", None, "0.0", ""),
+    ]
+
+
 def test_each_movie_has_one_open_period_and_no_gap(spark, sf0001):
     periods = {}
     for r in movie_history(spark, sf0001).collect():
