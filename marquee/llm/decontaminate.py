Decontamination: texts are no longer shuffled to find benchmark passages

Symptom: op5_benchmark_decontamination shuffled 589 MB for 0.51 GB of documents.
Evidence: 570 MB of it was the text of every document, moved for a join that kept the 3 % with a benchmark hash, whose windows were then computed a second time.
Fix: the windows are looked up in the pass that reads and hashes the texts, still by their winnowed gram first and then in full. The benchmark's hashes are broadcast: they do not grow with the documents.
Effect: at 0.6 GB of input CPU 579 -> 459 s, shuffle 0.72 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 0.63 GB, longest task 36 -> 29 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 3414 -> 3495 s, shuffle 7.23 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 14.52 -> 6.30 GB, longest task 70 -> 77 s, peak JVM execution memory of a task 110 -> 110 MB; with hot keys, at 0.6 GB of input CPU 274 -> 301 s, shuffle 0.23 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.20 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -2,8 +2,8 @@
 
 Both sides keep, of every window of words, only the smallest hash of the short
 word runs (grams) inside it.  Two texts that share a whole window of words choose
-the same gram from it, so a join on the kept hashes misses no shared window.  Each
-match is then extended to the windows around it and compared in full.
+the same gram from it, so a join on the kept hashes misses no shared window.  The
+windows of each match are then compared in full.
 
 Everything is built from Spark's own functions.
 """
@@ -21,6 +21,7 @@ WINDOW = 13
 #: Words per gram.  Each window holds ``WINDOW - GRAM + 1`` of them.
 GRAM = 5
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+_WINDOWS = "array<struct<at:int,size:int,kept:long,whole:long>>"
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Contaminated from this share of words that stand in benchmark passages, one in so many.
 ONE_IN = 20
@@ -44,7 +45,7 @@ def _runs(words: Column, length: int) -> Column:
 
 
 def windows(words: Column) -> Column:
-    """``(at, gram, whole)`` of each full window: its start, its kept gram hash and the hash of all its words.
+    """``(at, size, kept, whole)`` of each full window: its start and length, its kept gram hash and the hash of all its words.
 
     A window's words are those of three of its grams, which overlap by a word.
     """
@@ -55,12 +56,13 @@ def windows(words: Column) -> Column:
             F.sequence(F.lit(0), F.size(grams) - inside),
             lambda i: F.struct(
                 i.alias("at"),
-                F.array_min(F.slice(grams, i + 1, inside)).alias("gram"),
+                F.lit(WINDOW).alias("size"),
+                F.array_min(F.slice(grams, i + 1, inside)).alias("kept"),
                 F.xxhash64(F.get(grams, i), F.get(grams, i + GRAM - 1), F.get(grams, i + 2 * GRAM - 2)).alias("whole"),
             ),
         )
 
-    return F.when(F.size(words) >= WINDOW, once(_runs(words, GRAM), of))
+    return F.when(F.size(words) >= WINDOW, once(_runs(words, GRAM), of)).otherwise(F.array().cast(_WINDOWS))
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -72,31 +74,15 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(F.concat_ws(":", F.col("doc_id"), text_hash).alias("doc_key"), F.struct("*").alias("doc"))
 
 
-def _short_runs(words: Column, lengths: list[int]) -> Column:
-    """``(at, size, whole)`` of every run as long as one of the short items."""
-
-    def of(n: int) -> Column:
-        return F.transform(_runs(words, n), lambda h, i: F.struct(i.alias("at"), F.lit(n).alias("size"), h.alias("whole")))
-
-    runs = [of(n) for n in lengths]
-    return F.concat(*runs) if runs else F.array().cast("array<struct<at:int,size:int,whole:long>>")
-
-
-def _kept(words: Column, lengths: list[int]) -> Column:
-    """The hashes a text is looked up by: kept grams, and whole short runs where items are that short."""
-    grams = F.transform(windows(words), lambda w: w["gram"])
-    return F.array_distinct(
-        F.concat(F.coalesce(grams, F.array().cast("array<long>")), F.transform(_short_runs(words, lengths), lambda r: r["whole"]))
-    )
+def _all_windows(words: Column, lengths: list[int]) -> Column:
+    """All windows of a text, and all its runs as long as one of the short items, which are kept whole."""
 
+    def short(n: int) -> Column:
+        return F.transform(
+            _runs(words, n), lambda h, i: F.struct(i.alias("at"), F.lit(n).alias("size"), h.alias("kept"), h.alias("whole"))
+        )
 
-def _all_windows(words: Column, lengths: list[int]) -> Column:
-    """``(at, size, whole)`` of all windows and short runs of a text."""
-    full = F.transform(
-        windows(words), lambda w: F.struct(w["at"].alias("at"), F.lit(WINDOW).alias("size"), w["whole"].alias("whole"))
-    )
-    short = _short_runs(words, lengths)
-    return F.concat(F.coalesce(full, F.array().cast("array<struct<at:int,size:int,whole:long>>")), short)
+    return F.concat(windows(words), *(short(n) for n in lengths))
 
 
 def _covered(runs: Column) -> Column:
@@ -130,35 +116,42 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         once(F.col("words"), lambda w: _all_windows(w, lengths)),
         lambda run: run["size"] == F.least(F.size("words"), F.lit(WINDOW)),
     )
-    passages = workspace.materialize(items.select("item", F.explode(own).alias("run")).select("item", "run.size", "run.whole").distinct())
-    wanted = items.select(F.explode(once(F.col("words"), lambda w: _kept(w, lengths))).alias("kept")).distinct()
-
-    rows = keyed(docs)
-    prints = workspace.materialize(
-        rows.select(
-            "doc_key",
-            "doc.doc_id",
-            once(
-                words_of(F.col("doc.text")),
-                lambda w: F.struct(F.size(w).cast("long").alias("n_words"), _kept(w, lengths).alias("kept")),
-            ).alias("print"),
-        ).select("doc_key", "doc_id", "print.*")
+    passages = workspace.materialize(
+        items.select("item", F.explode(own).alias("run")).select("item", "run.size", "run.kept", "run.whole").distinct()
+    )
+    # The benchmark does not grow with the documents, so every executor can hold its kept hashes.
+    wanted = F.broadcast(passages.select("kept", F.lit(True).alias("known")).distinct())
+
+    # Windows are looked up where a text is read, so that no text is moved.  A NULL window stands for the document itself.
+    prints = keyed(docs).select(
+        "doc_key",
+        "doc.doc_id",
+        once(
+            words_of(F.col("doc.text")),
+            lambda w: F.struct(
+                F.size(w).cast("long").alias("n_words"),
+                F.concat(F.array(F.lit(None)).cast(_WINDOWS), _all_windows(w, lengths)).alias("windows"),
+            ),
+        ).alias("print"),
+    )
+    found = workspace.materialize(
+        prints.select("doc_key", "doc_id", "print.n_words", F.explode("print.windows").alias("run"))
+        .select("doc_key", "doc_id", "n_words", "run.*")
+        .join(wanted, "kept", "left")
+        .where("at IS NULL OR known")
+        .select("doc_key", "doc_id", "n_words", "at", "size", "whole")
     )
-    matched = prints.select("doc_key", F.explode("kept").alias("kept")).join(wanted, "kept", "left_semi")
-    near = rows.join(matched.select("doc_key").distinct(), "doc_key", "left_semi")
-    found = near.select(
-        "doc_key", F.explode(once(words_of(F.col("doc.text")), lambda w: _all_windows(w, lengths))).alias("run")
-    ).select("doc_key", "run.*")
-    hits = workspace.materialize(found.join(passages.select("size", "whole").distinct(), ["size", "whole"], "left_semi"))
+    near = found.where("at IS NOT NULL").select("doc_key", "at", "size", "whole")
+    hits = workspace.materialize(near.join(passages.select("size", "whole").distinct(), ["size", "whole"], "left_semi"))
     words_hit = hits.groupBy("doc_key").agg(
         _covered(F.array_sort(F.collect_set(F.struct("at", "size")))).alias("n_hit")
     )
     named = (
-        hits.select("doc_key", "size", "whole").distinct().join(passages, ["size", "whole"])
+        hits.select("doc_key", "size", "whole").distinct().join(passages.drop("kept"), ["size", "whole"])
         .groupBy("doc_key").agg(F.array_sort(F.collect_set("item")).alias("items"))
     )
     return (
-        prints.select("doc_key", "doc_id", "n_words")
+        found.where("at IS NULL").select("doc_key", "doc_id", "n_words")
         .join(words_hit.join(named, "doc_key"), "doc_key", "left")
         .select(
             "doc_key", "doc_id", "n_words",

@@ -3,6 +3,7 @@ import re
 
 from made_up import ODD_TEXTS, documents, prose, write_documents
 
+from marquee import workspace
 from marquee.llm import decontaminate
 
 UPPER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -57,6 +58,27 @@ def test_matches_plain_python(spark, tmp_path):
     assert {r.doc_id: tuple(r)[1:] for r in rows} == {i: expected(t) for i, t in enumerate(texts)}
 
 
+def test_texts_are_read_without_being_shuffled(spark, tmp_path, monkeypatch):
+    plans, write = [], workspace.materialize
+
+    def recorded(df):
+        if any("documents.parquet" in file for file in df.inputFiles()):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df)
+
+    monkeypatch.setattr(workspace, "materialize", recorded)
+    benchmark(spark).write.parquet(f"{tmp_path}/benchmark.parquet")
+    tables = write_documents(spark, tmp_path, passages())
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # No table counts as small here, as with many documents.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert decontaminate.document_contamination(spark, tables).where("contaminated").count() > 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(plans) == 1 and "SortMergeJoin" not in plans[0]
+
+
 def test_clean_documents_keep_their_columns_and_repeats(spark):
     dirty, clean = prose(50, 40), prose(7, 90)
     docs = documents(spark, [dirty, dirty, clean, clean, None, clean], [1, 1, 2, 2, None, None])
