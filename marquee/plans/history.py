Movie history: a movie's values are shuffled once, not twice, to put its dates in order

Symptom: movie_history still shuffled 177 MB for 0.04 GB of input.
Evidence: in the shuffle by movie each row held its 14 values twice: as columns, and as a struct that Spark computed early to compare successive versions.
Fix: the values travel as one struct column, which is compared and then unpacked.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 489 -> 418 s, shuffle 2.66 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 214 -> 173 MB; at 6 GB of input CPU 1605 -> 1557 s, shuffle 17.06 -> 11.58 GB, spill 0.00 -> 0.00 GB, read 2.66 -> 2.66 GB, longest task 22 -> 27 s, peak JVM execution memory of a task 244 -> 240 MB; with hot keys, at 1 GB of input CPU 415 -> 430 s, shuffle 2.66 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 214 -> 173 MB.

@@ -65,9 +65,10 @@ def movie_periods(movies: DataFrame) -> DataFrame:
     versions = winners(silver.where(language_ok()), per=["crawl_date"])
     # At most one row per crawl date, however often a date found the movie.
     order = Window.partitionBy("id").orderBy("crawl_date")
-    values = F.struct(*GOLD)
-    changed = versions.withColumn("same", values.eqNullSafe(F.lag(values).over(order))).where("NOT same")
-    return changed.select(*GOLD, F.col("crawl_date").alias("valid_from"), F.lead("crawl_date").over(order).alias("valid_to"))
+    # In one column, so that the ordering moves the values once and no copy of them for the comparison.
+    held = versions.select("id", "crawl_date", F.struct(*GOLD).alias("values"))
+    changed = held.withColumn("last", F.lag("values").over(order)).where(~F.col("values").eqNullSafe(F.col("last")))
+    return changed.select("values.*", F.col("crawl_date").alias("valid_from"), F.lead("crawl_date").over(order).alias("valid_to"))
 
 
 def movie_history(spark: SparkSession, root: str) -> DataFrame:

@@ -42,6 +42,11 @@ def test_versions_are_chosen_without_a_shuffle_for_repeated_rows(spark, sf0001):
     assert text.count("Exchange hashpartitioning") == 3
 
 
+def test_movie_values_are_put_in_order_once(spark, sf0001):
+    # Spark names a value _w0 that it computes for the ordering and shuffles beside the columns it came from.
+    assert "_w0" not in movie_history(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_periods_of_odd_rows(spark):
     # Made-up sightings: repeated rows, a negative zero, missing values, a row without a title and one without an id.
     full = {"id": 1, "title": "A", "release_date": "2024-01-01", "original_language": "en", "popularity": -0.0, "vote_count": 3}
